@@ -5,28 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sheaf.functions.text import ustrip
 
-# A plain decimal number with a point: optional sign, digits, optional fraction
-# and exponent.  Spark's own cast also accepts forms such as '1d' and 'NaN',
-# which reports never mean as numbers, so text is validated first.
-_DECIMAL_POINT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+# A plain decimal number with a point, surrounded by optional Unicode white
+# space: optional sign, digits, optional fraction and exponent.  Spark's own
+# cast also accepts forms such as '1d' and 'NaN', which reports never mean as
+# numbers, so the text is validated by one anchored pattern first.
+_DECIMAL_POINT = r"(?U)^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 # A French-locale number: optional minus, digits, optional comma and digits.
-_DECIMAL_COMMA = r"^-?\d+(,\d+)?$"
+_DECIMAL_COMMA = r"(?U)^\s*(-?[0-9]+(?:,[0-9]+)?)\s*$"
 
 
 def parse_number(c: Column | str) -> Column:
     """Text to double; anything that is not a plain decimal number gives NULL."""
     c = F.col(c) if isinstance(c, str) else c
-    s = ustrip(c)
-    return F.when(s.rlike(_DECIMAL_POINT), s.try_cast("double"))
+    m = F.regexp_extract(c, _DECIMAL_POINT, 1)
+    return F.when(m != "", m.try_cast("double"))
 
 
 def parse_decimal_comma(c: Column | str) -> Column:
     """French-locale text (``12,5``) to double; other text (``ND``, empty) gives NULL."""
     c = F.col(c) if isinstance(c, str) else c
-    s = ustrip(c)
-    return F.when(s.rlike(_DECIMAL_COMMA), F.regexp_replace(s, ",", ".").try_cast("double"))
+    m = F.regexp_extract(c, _DECIMAL_COMMA, 1)
+    return F.when(m != "", F.translate(m, ",", ".").try_cast("double"))
 
 
 def parse_decimal_comma_long(c: Column | str) -> Column:

@@ -40,10 +40,23 @@ def like_regex(pattern: str) -> str:
     return r"(?s)\A" + "".join(parts) + r"\z"
 
 
-def matches_wildcard(c: Column | str, pattern: str) -> Column:
-    """True when the whole text matches a ``%``/``_`` wildcard pattern; NULL never matches."""
+def matches_wildcard(c: Column | str, pattern: str, null_as_false: bool = True) -> Column:
+    """True when the whole text matches a ``%``/``_`` wildcard pattern; NULL never matches.
+
+    An exact text or a plain prefix (``L01%``) becomes an equality or a
+    ``startswith`` test, which Parquet scans can apply themselves.  As a
+    filter, pass ``null_as_false=False``: a NULL result drops the row anyway
+    and the bare predicate stays pushable.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(c.rlike(like_regex(pattern)), F.lit(False))
+    body = pattern.rstrip("%")
+    if "_" not in pattern and "%" not in pattern:
+        test = c == F.lit(pattern)
+    elif "_" not in body and "%" not in body and body:
+        test = c.startswith(body)
+    else:
+        test = c.rlike(like_regex(pattern))
+    return F.coalesce(test, F.lit(False)) if null_as_false else test
 
 
 def all_digits(c: Column | str) -> Column:

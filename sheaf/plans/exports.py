@@ -216,7 +216,7 @@ def labels_in_order(facts: DataFrame) -> DataFrame:
 
 def lines_matching(facts: DataFrame, pattern: str) -> DataFrame:
     """Lines whose whole code matches a ``%``/``_`` wildcard pattern (repeats kept)."""
-    return facts.where(matches_wildcard("code", pattern)) \
+    return facts.where(matches_wildcard("code", pattern, null_as_false=False)) \
         .select("export_file", "line_no", *FACT_COLUMNS)
 
 

@@ -85,10 +85,12 @@ def finisher_rows(pages: DataFrame) -> DataFrame:
     is_header = F.lit(True)
     for name in RESULTS_HEADER:
         is_header = is_header & F.array_contains("cells", name)
-    headers = (rows.where(is_header).groupBy("page_id")
-               .agg(F.min(F.struct("row_idx", "cells")).alias("_h"))
-               .select("page_id", F.col("_h.row_idx").alias("_hidx"), F.col("_h.cells").alias("_header")))
-    body = rows.join(headers, "page_id").where(
+    # the rows of one page come from one document, so a per-page window is bounded
+    first_header = F.min(F.when(is_header, F.struct("row_idx", "cells"))).over(Window.partitionBy("page_id"))
+    rows = rows.withColumn("_h", first_header).select(
+        "page_id", "url", "row_idx", "cells",
+        F.col("_h.row_idx").alias("_hidx"), F.col("_h.cells").alias("_header"))
+    body = rows.where(
         (F.col("row_idx") > F.col("_hidx")) & (F.size("cells") == F.size("_header")))
     temps = _field("Temps")
     typed = body.select(
@@ -124,8 +126,9 @@ def positional_results(pages: DataFrame, skip: int = BANNER_ROWS, keep_rows: int
     used = pages_in_use(pages).select("page_id", "url", "html")
     rows = extract_rows(used, drop_empty=True, keep=["url"]).where(
         F.col("row_idx").between(skip, skip + keep_rows - 1))
-    headers = rows.where(F.col("row_idx") == skip).select("page_id", F.col("cells").alias("_header"))
-    body = rows.where(F.col("row_idx") > skip).join(headers, "page_id")
+    header = F.max(F.when(F.col("row_idx") == skip, F.col("cells"))).over(Window.partitionBy("page_id"))
+    body = rows.withColumn("_header", header).where(
+        (F.col("row_idx") > skip) & F.col("_header").isNotNull())
     temps = _field("Temps")
     parts = F.split(temps, ":")
     valid = temps.rlike(r"^\d+:\d+:\d+$")
@@ -173,8 +176,8 @@ def html_rows_extract(spark: SparkSession, tables_dir: str, row_tag: str = "tr",
 
 def pad_rows(rows: DataFrame) -> DataFrame:
     """Pad each page's rows with NULLs to the page's longest row."""
-    widths = rows.groupBy("page_id").agg(F.max(F.size("cells")).cast("int").alias("width"))
-    return rows.join(widths, "page_id").select(
+    width = F.max(F.size("cells")).over(Window.partitionBy("page_id")).cast("int")
+    return rows.withColumn("width", width).select(
         "page_id", "row_idx", "width",
         F.concat(F.col("cells"), F.array_repeat(F.lit(None).cast("string"),
                                                 F.col("width") - F.size("cells"))).alias("padded"))

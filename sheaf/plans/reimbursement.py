@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from sheaf.functions.numbers import parse_number, round_half_even
 from sheaf.functions.text import all_digits, ustrip
 from sheaf.session import fresh_output_dir
-from sheaf.sources.tables import read_table
+from sheaf.sources.tables import read_table, spread_small
 
 HEADER_ROW = 5
 FIRST_DATA_ROW = HEADER_ROW + 1
@@ -91,12 +91,17 @@ def with_sheet_attributes(rows: DataFrame, sheet_pattern: str = SHEET_PATTERN) -
 
 
 def sheet_meta(rows: DataFrame) -> DataFrame:
-    """Per workbook and sheet: the header (row 5, NULL when absent) and the last row number."""
-    return rows.groupBy("workbook", "sheet").agg(
+    """Per workbook and sheet: the header (row 5, NULL when absent), the last row number
+    and ``slots``, the decoded measure headers (see :func:`measure_slots`).
+
+    Headers are decoded here, once per sheet, rather than once per data row.
+    """
+    meta = rows.groupBy("workbook", "sheet").agg(
         F.max(F.when(F.col("row_num") == HEADER_ROW, F.col("cells"))).alias("header"),
         F.max("row_num").alias("last_row"),
         F.count_if(F.col("row_num") > HEADER_ROW).alias("rows_after_header"),
     )
+    return meta.withColumn("slots", measure_slots(F.col("header")))
 
 
 def data_rows(rows: DataFrame, kinds: list[str] | None = None, years: list[int] | None = None) -> DataFrame:
@@ -110,6 +115,7 @@ def data_rows(rows: DataFrame, kinds: list[str] | None = None, years: list[int]
         r = r.where(F.col("kind").isin(*kinds))
     if years is not None:
         r = r.where(F.col("year").isin(*years))
+    r = spread_small(r)
     meta = sheet_meta(r.select("workbook", "sheet", "row_num", "cells"))
     body = r.where(F.col("row_num") > HEADER_ROW).join(meta, ["workbook", "sheet"])
     return body.where(F.col("row_num") < F.col("last_row")).withColumn(
@@ -134,24 +140,29 @@ def field(header: Column, cells: Column, name: str) -> Column:
     return F.when(pos > 0, F.try_element_at(cells, pos))
 
 
-def measure_cells(header: Column, cells: Column) -> Column:
-    """``array<struct<measure, month, text>>`` for every measure header of a row.
+def measure_slots(header: Column) -> Column:
+    """``array<struct<pos, measure, month>>`` for every measure header ``<measure> YYYY-MM``.
 
-    The header and the cells are zipped position by position; headers that are
-    not ``<measure> YYYY-MM`` with a valid month are left out.
+    ``pos`` is the 0-based header position; headers with another text or an
+    invalid month are left out.
     """
-    zipped = F.zip_with(header, cells, lambda h, c: F.struct(h.alias("h"), c.alias("c")))
-    decoded = F.transform(zipped, lambda z: F.struct(
-        F.regexp_extract(z["h"], MEASURE_HEADER, 1).alias("label"),
-        F.try_to_date(F.concat(F.regexp_extract(z["h"], MEASURE_HEADER, 2), F.lit("-"),
-                               F.regexp_extract(z["h"], MEASURE_HEADER, 3), F.lit("-01")),
+    decoded = F.transform(header, lambda h, i: F.struct(
+        i.alias("pos"),
+        F.regexp_extract(h, MEASURE_HEADER, 1).alias("label"),
+        F.try_to_date(F.concat(F.regexp_extract(h, MEASURE_HEADER, 2), F.lit("-"),
+                               F.regexp_extract(h, MEASURE_HEADER, 3), F.lit("-01")),
                       "yyyy-MM-dd").alias("month"),
-        z["c"].alias("text"),
     ))
-    kept = F.filter(decoded, lambda d: F.coalesce(d["label"] != "", F.lit(False))
-                    & d["month"].isNotNull())
+    kept = F.filter(decoded, lambda d: F.coalesce(d["label"] != "", F.lit(False)) & d["month"].isNotNull())
     return F.transform(kept, lambda d: F.struct(
-        _measure_name(d["label"]).alias("measure"), d["month"].alias("month"), d["text"].alias("text")))
+        d["pos"].alias("pos"), _measure_name(d["label"]).alias("measure"), d["month"].alias("month")))
+
+
+def measure_cells(slots: Column, cells: Column) -> Column:
+    """``array<struct<measure, month, text>>``: a row's cells under its sheet's measure headers."""
+    return F.transform(slots, lambda d: F.struct(
+        d["measure"].alias("measure"), d["month"].alias("month"),
+        F.try_element_at(cells, d["pos"] + 1).alias("text")))
 
 
 def _measure_name(label: Column) -> Column:
@@ -177,7 +188,7 @@ def _class_rows(rows: DataFrame, levels: list[str], years: list[int] | None) ->
         rate = F.when(is_lvl, rt) if rate is None else rate.when(is_lvl, rt)
     return d.select("fund", "year", F.col("kind").alias("level"), "half", "row_num", "pos",
                     code.alias("code"), label.alias("label"), rate.alias("rate"),
-                    measure_cells(F.col("header"), F.col("cells")).alias("measures"))
+                    measure_cells(F.col("slots"), F.col("cells")).alias("measures"))
 
 
 def paired_class_rows(rows: DataFrame, levels: list[str] = CLASS_LEVELS,
@@ -282,7 +293,7 @@ def product_rows(rows: DataFrame, years: list[int] | None = None) -> DataFrame:
     return d.select(
         "workbook", "sheet", "fund", "year", "half", "row_num", "pos", "cells", "header",
         *[field(F.col("header"), F.col("cells"), h).alias(n) for h, n in PRODUCT_KEYS],
-        measure_cells(F.col("header"), F.col("cells")).alias("measures"))
+        measure_cells(F.col("slots"), F.col("cells")).alias("measures"))
 
 
 def _wide_measures(measures: Column) -> Column:
@@ -397,7 +408,7 @@ def class_product_gaps(rows: DataFrame, tolerance: float = 0.01) -> DataFrame:
     cls = data_rows(rows, kinds=["atc5"])
     cls = cls.select("fund", ustrip(field(F.col("header"), F.col("cells"), "Code ATC5")).alias("code"),
                      field(F.col("header"), F.col("cells"), RATE_HEADER).alias("rate"),
-                     measure_cells(F.col("header"), F.col("cells")).alias("measures"))
+                     measure_cells(F.col("slots"), F.col("cells")).alias("measures"))
     cls = cls.where(F.col("code").isNotNull() & (F.length("code") == LEVEL_CODE_LENGTH["atc5"]))
     prod = product_rows(rows).select("fund", F.col("code_atc5").alias("code"), "rate", "measures")
 

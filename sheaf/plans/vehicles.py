@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from sheaf.functions.numbers import parse_decimal_comma, parse_decimal_comma_long
 from sheaf.operators import stats
 from sheaf.session import fresh_output_dir
-from sheaf.sources.tables import read_table
+from sheaf.sources.tables import read_table, spread_small
 
 TEXT_COLUMNS = ["cnit", "marque", "libelle_modele", "description_commerciale", "groupe",
                 "energie", "gamme", "type_de_boite", "bonus_malus"]
@@ -63,9 +63,10 @@ def read_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_update_date(c: Column) -> Column:
     """``YYYY-MM-DD`` or ``DD/MM/YYYY`` to a date; anything else (or an impossible date) is NULL."""
-    s = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
-    return (F.when(s.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(s, "yyyy-MM-dd"))
-            .when(s.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.try_to_date(s, "dd/MM/yyyy")))
+    pattern = r"(?U)^\s*(?:([0-9]{4}-[0-9]{2}-[0-9]{2})|([0-9]{2}/[0-9]{2}/[0-9]{4}))\s*$"
+    iso, french = F.regexp_extract(c, pattern, 1), F.regexp_extract(c, pattern, 2)
+    return (F.when(iso != "", F.try_to_date(iso, "yyyy-MM-dd"))
+            .when(french != "", F.try_to_date(french, "dd/MM/yyyy")))
 
 
 def typed(raw: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def typed(raw: DataFrame) -> DataFrame:
             cols.append(parse_update_date(F.col(name)).alias(name))
         else:
             cols.append(parse_decimal_comma(F.col(name)).alias(name))
-    return raw.select(*cols)
+    return spread_small(raw).select(*cols)
 
 
 def _text_fields(df: DataFrame) -> list[str]:
@@ -106,7 +107,7 @@ def low_null_columns(counts: dict[str, int], share: float = LOW_NULL_SHARE) -> l
 def clean_stages(typed_df: DataFrame) -> dict[int, DataFrame]:
     """The cleaning stages in order; ``result[k]`` is the table after stage k (4 to 10)."""
     s2 = typed_df.select(*KEPT_COLUMNS)
-    s3 = s2.select(*[F.regexp_replace(F.col(c), "[ -]", "_").alias(c) if c in _text_fields(s2)
+    s3 = s2.select(*[F.translate(F.col(c), " -", "__").alias(c) if c in _text_fields(s2)
                      else F.col(c) for c in s2.columns])
     s4 = s3.where(F.col("conso_vitesse_mixte_min").isNotNull() | (F.col("energie") == ELECTRIC))
     s5 = s4.where(~F.col("energie").eqNullSafe(ELECTRIC))

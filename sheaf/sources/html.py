@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from sheaf.sources.tables import spread_small
+
 # Output rows are handed back to Spark in chunks of this many rows.
 _CHUNK_ROWS = 4096
 
@@ -132,4 +134,4 @@ def extract_rows(pages: DataFrame, row_tag: str = "tr", cell_tag: str = "span",
             if acc["row_idx"]:
                 yield pd.DataFrame(acc, columns=names)
 
-    return pages.select(id_col, html_col, *keep).mapInPandas(run, out_schema)
+    return spread_small(pages.select(id_col, html_col, *keep)).mapInPandas(run, out_schema)

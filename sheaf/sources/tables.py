@@ -12,3 +12,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     select and filter instead of reading whole rows.
     """
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Round-robin repartition to the default parallelism when the plan has fewer partitions.
+
+    Used right before CPU-heavy narrow steps (page and text parsing, unpivots),
+    after filters and projections, so those still reach the scan.  A small
+    table stored as one row group scans as a single split; large tables
+    already scan as many splits and are left untouched (no extra shuffle).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
