@@ -15,6 +15,7 @@ narrow or a grouped aggregation.
 from __future__ import annotations
 
 import unicodedata
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -99,9 +100,13 @@ def null_counts(df: DataFrame, columns: list[str] | None = None) -> dict[str, in
 
 
 def low_null_columns(counts: dict[str, int], share: float = LOW_NULL_SHARE) -> list[str]:
-    """Columns whose NULL count is at most ``share`` of the rows (exactly the share counts as low)."""
+    """Columns whose NULL count is at most ``share`` of the rows (exactly the share counts as low).
+
+    The comparison is exact: the share is taken as the decimal it is written as.
+    """
     n = counts[""]
-    return [c for c, k in counts.items() if c and k <= n * share]
+    limit = Fraction(str(share)) * n
+    return [c for c, k in counts.items() if c and k <= limit]
 
 
 def clean_stages(typed_df: DataFrame) -> dict[int, DataFrame]:
@@ -417,3 +422,172 @@ def vehicle_header_map(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.count(F.lit(1)).over(w) > 1).alias("collides"),
         F.col("clean_name").isin(*KEPT_COLUMNS).alias("kept"),
         (F.col("raw_name") != F.col("clean_name")).alias("renamed"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the ``vehicle_specs`` table stating what the jobs
+# return; the select lists are generated from the column lists above.
+
+_WS = r"[\s\p{Z}\x{85}]"
+
+
+def _sql_trim(col: str) -> str:
+    return f"regexp_replace({col}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _sql_double(col: str) -> str:
+    t = _sql_trim(col)
+    return (f"CASE WHEN regexp_full_match({t}, '-?[0-9]+(,[0-9]+)?') "
+            f"THEN CAST(replace({t}, ',', '.') AS DOUBLE) END")
+
+
+def _sql_long(col: str) -> str:
+    d = _sql_double(col)
+    return f"CASE WHEN ({d}) = floor({d}) THEN CAST({d} AS BIGINT) END"
+
+
+def _sql_date(col: str) -> str:
+    t = _sql_trim(col)
+    return (f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN CAST(try_strptime({t}, '%Y-%m-%d') AS DATE) "
+            f"WHEN regexp_full_match({t}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') "
+            f"THEN CAST(try_strptime({t}, '%d/%m/%Y') AS DATE) END")
+
+
+def _typed_select() -> str:
+    out = []
+    for c in FILE_COLUMNS:
+        if c in TEXT_COLUMNS:
+            out.append(c)
+        elif c in LONG_COLUMNS:
+            out.append(f"{_sql_long(c)} AS {c}")
+        elif c in DATE_COLUMNS:
+            out.append(f"{_sql_date(c)} AS {c}")
+        else:
+            out.append(f"{_sql_double(c)} AS {c}")
+    return ",\n  ".join(out)
+
+
+_KEPT_TEXT = ["cnit", "marque", "libelle_modele", "energie"]
+_S6_COLUMNS = KEPT_COLUMNS
+_CLEAN_TEXT = _KEPT_TEXT
+
+
+def _stage_ctes() -> str:
+    s3 = ", ".join(f"replace(replace({c}, ' ', '_'), '-', '_') AS {c}" if c in _KEPT_TEXT else c
+                   for c in KEPT_COLUMNS)
+    counts = ", ".join(f"count(*) - count({c}) AS nn_{c}" for c in _S6_COLUMNS)
+    keep = " AND ".join(f"({c} IS NOT NULL OR nn_{c} * 20 > n)" for c in _S6_COLUMNS)
+    s8_cols = [c for c in KEPT_COLUMNS if c not in ("essai_hcnox", "essai_particules")]
+    s10 = ", ".join(f"CASE WHEN {c} = 'GAZ+ELEC_HNR' THEN 'ELEC+GAZOLE_HR' ELSE {c} END AS {c}"
+                    if c in _CLEAN_TEXT else c for c in s8_cols + ["PGR_CO2", "PGR_HC", "PGR_cumul"])
+    return f"""typed AS (SELECT
+  {_typed_select()}
+  FROM vehicle_specs),
+s3 AS (SELECT {s3} FROM typed),
+s4 AS (SELECT * FROM s3 WHERE conso_vitesse_mixte_min IS NOT NULL OR energie = 'ELECTRIC'),
+s5 AS (SELECT * FROM s4 WHERE energie IS DISTINCT FROM 'ELECTRIC'),
+s6a AS (SELECT * REPLACE (coalesce(essai_hc, essai_hcnox - essai_nox) AS essai_hc) FROM s5),
+s6 AS (SELECT * REPLACE (coalesce(essai_nox, essai_hcnox - essai_hc) AS essai_nox) FROM s6a),
+cnt AS (SELECT count(*) AS n, {counts} FROM s6),
+s7 AS (SELECT s6.* FROM s6, cnt WHERE {keep}),
+s8 AS (SELECT {", ".join(s8_cols)}, essai_co2_type_1 * 1.0 AS PGR_CO2, essai_hc * 25.0 AS PGR_HC,
+              essai_co2_type_1 * 1.0 + essai_hc * 25.0 AS PGR_cumul FROM s7),
+s9 AS (SELECT * FROM s8 WHERE energie IS DISTINCT FROM 'GAZ_NAT.VEH'),
+clean AS (SELECT {s10} FROM s9),
+seg AS (SELECT *, energie AS segment FROM clean
+        WHERE energie IN ({", ".join("'" + x + "'" for x in SEGMENTS)}) AND marque IS NOT NULL)"""
+
+
+def _unpivot(source: str, columns: list[str], figures: dict[str, str]) -> str:
+    parts = []
+    for c in columns:
+        vals = ", ".join(f"{expr.format(c=c)} AS {name}" for name, expr in figures.items())
+        parts.append(f"SELECT '{c}' AS \"column\", {vals} FROM {source}")
+    return "\nUNION ALL\n".join(parts)
+
+
+_CLEAN_NUMERIC = ["conso_vitesse_mixte_min", "conso_vitesse_mixte_max", "essai_co2_type_1", "essai_hc",
+                  "essai_nox", "prix_vehicule", "PGR_CO2", "PGR_HC", "PGR_cumul"]
+_S7_NUMERIC = ["conso_vitesse_mixte_min", "conso_vitesse_mixte_max", "essai_co2_type_1", "essai_hc",
+               "essai_nox", "essai_hcnox", "essai_particules", "prix_vehicule"]
+
+VEHICLES_TYPED_READ_SQL = f"SELECT\n  {_typed_select()}\nFROM vehicle_specs"
+
+VEHICLES_CLEAN_SQL = f"WITH {_stage_ctes()}\nSELECT * FROM clean"
+
+BRAND_VALUE_COUNTS_SQL = f"""WITH {_stage_ctes()}
+SELECT marque, n_vehicles, row_number() OVER (ORDER BY n_vehicles DESC, marque) AS rank
+FROM (SELECT marque, count(*) AS n_vehicles FROM clean WHERE marque IS NOT NULL GROUP BY marque)"""
+
+FUEL_VALUE_COUNTS_SQL = f"""WITH {_stage_ctes()}
+SELECT energie, n_vehicles, row_number() OVER (ORDER BY n_vehicles DESC, energie) AS rank
+FROM (SELECT energie, count(*) AS n_vehicles FROM s8 WHERE energie IS NOT NULL GROUP BY energie)"""
+
+FUEL_MEANS_SQL = f"""WITH {_stage_ctes()}
+SELECT energie, avg(PGR_cumul) AS mean_pgr_cumul, avg(essai_nox) AS mean_nox, count(*) AS n_vehicles
+FROM clean WHERE energie IS NOT NULL GROUP BY energie"""
+
+FUEL_BRAND_COUNTS_SQL = f"""WITH {_stage_ctes()}
+SELECT segment, marque, n_vehicles,
+       row_number() OVER (PARTITION BY segment ORDER BY n_vehicles DESC, marque) AS rank
+FROM (SELECT segment, marque, count(*) AS n_vehicles FROM seg GROUP BY segment, marque)"""
+
+SEGMENT_BRAND_SCORE_RANKING_SQL = f"""WITH {_stage_ctes()}
+SELECT segment, marque, mean_pgr_cumul,
+       row_number() OVER (PARTITION BY segment ORDER BY mean_pgr_cumul ASC NULLS LAST, marque) AS rank
+FROM (SELECT segment, marque, avg(PGR_cumul) AS mean_pgr_cumul FROM seg GROUP BY segment, marque)"""
+
+SEGMENT_MEAN_CI_SQL = f"""WITH {_stage_ctes()}
+SELECT segment, marque, n, mean,
+       CASE WHEN n >= 2 THEN mean - 1.96 * s / sqrt(n) END AS lo,
+       CASE WHEN n >= 2 THEN mean + 1.96 * s / sqrt(n) END AS hi
+FROM (SELECT segment, marque, count(PGR_cumul) AS n, avg(PGR_cumul) AS mean, stddev_samp(PGR_cumul) AS s
+      FROM seg GROUP BY segment, marque)"""
+
+SEGMENT_TOP_BRANDS_SQL = f"""WITH {_stage_ctes()}
+SELECT segment, marque, n_vehicles, mean_pgr_cumul,
+       row_number() OVER (PARTITION BY segment ORDER BY n_vehicles DESC, marque) <= 3 AS is_top
+FROM (SELECT segment, marque, count(*) AS n_vehicles, avg(PGR_cumul) AS mean_pgr_cumul
+      FROM seg GROUP BY segment, marque)"""
+
+POLLUTANT_MIN_MAX_SQL = f"""WITH {_stage_ctes()}
+""" + _unpivot("clean", _CLEAN_NUMERIC, {"min_value": "CAST(min({c}) AS DOUBLE)",
+                                          "max_value": "CAST(max({c}) AS DOUBLE)",
+                                          "n_non_null": "count({c})"})
+
+UNIMPUTED_NOX_ROWS_SQL = f"WITH {_stage_ctes()}\nSELECT * FROM s6 WHERE essai_nox IS NULL"
+
+ELECTRIC_COLUMN_COUNTS_SQL = f"""WITH {_stage_ctes()}
+""" + _unpivot("(SELECT * FROM s4 WHERE energie = 'ELECTRIC')", KEPT_COLUMNS,
+               {"n_non_null": "count({c})", "n_rows": "count(*)"})
+
+VEHICLE_DUPLICATES_SQL = f"""
+SELECT CAST(sum(k) AS BIGINT) AS n_rows, CAST(sum(k - 1) AS BIGINT) AS duplicate_rows,
+       count(DISTINCT cnit) AS n_cnit
+FROM (SELECT cnit, count(*) AS k FROM vehicle_specs GROUP BY {", ".join(FILE_COLUMNS)})"""
+
+VEHICLE_NULL_PERCENTAGES_SQL = f"""WITH typed AS (SELECT
+  {_typed_select()}
+  FROM vehicle_specs),
+per AS (""" + _unpivot("typed", FILE_COLUMNS, {"n_null": "count(*) - count({c})", "n": "count(*)"}) + """)
+SELECT "column", n_null, 100.0 * n_null / n AS pct,
+       row_number() OVER (ORDER BY 100.0 * n_null / n, "column") AS rank
+FROM per"""
+
+CLASSIFY_COLUMNS_BY_NULLS_SQL = f"""WITH {_stage_ctes()},
+b AS (""" + _unpivot("s6", KEPT_COLUMNS, {"n_null_before": "count(*) - count({c})", "n": "count(*)"}) + """),
+a AS (""" + _unpivot("s7", KEPT_COLUMNS, {"n_null_after": "count(*) - count({c})"}) + """)
+SELECT b."column", b.n_null_before, 0.05 * b.n AS threshold,
+       CASE WHEN b.n_null_before <= 0.05 * b.n THEN 'low' ELSE 'high' END AS class_before,
+       a.n_null_after,
+       CASE WHEN a.n_null_after <= 0.05 * b.n THEN 'low' ELSE 'high' END AS class_after
+FROM b JOIN a USING ("column")"""
+
+SPARSE_COLUMN_REPORT_SQL = f"""WITH {_stage_ctes()},
+per AS (""" + _unpivot("s7", _S7_NUMERIC, {"nulls": "count(*) - count({c})",
+                                            "zeros": "count(*) FILTER (WHERE {c} = 0)",
+                                            "present": "count({c})", "n": "count(*)"}) + """)
+SELECT "column", 100.0 * nulls / n AS pct_null, 100.0 * zeros / n AS pct_zero,
+       CASE WHEN present > 0 THEN 100.0 * zeros / present END AS pct_zero_of_present
+FROM per"""
