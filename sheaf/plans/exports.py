@@ -450,3 +450,25 @@ SELECT month, CAST(year(month) AS INTEGER) AS year, CAST(month(month) AS INTEGER
        strftime(month, '%B') AS month_name
 FROM (SELECT DISTINCT month FROM fact_exports WHERE month IS NOT NULL)
 """
+
+_AUDIT_NULL = "CAST(NULL AS VARCHAR)"
+
+REIMBURSEMENT_AUDIT_SQL = f"""
+SELECT 'duplicate_rows' AS "check", export_file, {_AUDIT_NULL} AS subject, CAST(duplicate_rows AS DOUBLE) AS value
+FROM ({DUPLICATE_COUNT_SQL})
+UNION ALL
+SELECT 'null_cells', export_file, "column", CAST(n_null AS DOUBLE) FROM ({NULL_COUNTS_SQL})
+UNION ALL
+SELECT 'total_amount', export_file, {_AUDIT_NULL}, total_amount FROM ({GLOBAL_SUM_SQL})
+UNION ALL
+SELECT 'invalid_codes', f.export_file, {_AUDIT_NULL}, CAST(coalesce(i.n, 0) AS DOUBLE)
+FROM (SELECT DISTINCT export_file FROM fact_exports) f
+LEFT JOIN (SELECT export_file, sum(n) AS n FROM ({INVALID_CODE_COUNTS_SQL}) GROUP BY export_file) i
+  USING (export_file)
+UNION ALL
+SELECT 'hierarchy_gap', fund, class, spread FROM ({RECONCILE_HIERARCHY_SQL}) WHERE spread <> 0
+UNION ALL
+SELECT 'version_rows', fund, {_AUDIT_NULL}, CAST(delta_rows AS DOUBLE) FROM ({COMPARE_VERSIONS_SQL})
+UNION ALL
+SELECT 'version_amount', fund, {_AUDIT_NULL}, delta_amount FROM ({COMPARE_VERSIONS_SQL})
+"""

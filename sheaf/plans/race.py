@@ -265,3 +265,15 @@ def category_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranked = fin.select("page_id", F.row_number().over(w).cast("long").alias("rank"),
                         "dossard", "classement")
     return ranked.withColumn("matches", F.coalesce(F.col("classement") == F.col("rank"), F.lit(False)))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statement over the ``race_pages`` table; page decoding has no SQL form.
+
+RACE_PAGE_LATEST_SQL = """
+SELECT url, CAST(latest.page_id AS BIGINT) AS page_id, latest.fetched_at AS fetched_at, n_fetches
+FROM (SELECT url, count(*) AS n_fetches,
+             max(CASE WHEN http_status = 200 THEN {'fetched_at': fetched_at, 'page_id': page_id} END) AS latest
+      FROM race_pages GROUP BY url)
+WHERE latest IS NOT NULL
+"""

@@ -861,3 +861,36 @@ FROM (SELECT workbook, sheet, row_num,
       FROM d WHERE kind = 'cip13')
 WHERE n_null >= 1
 """
+
+PRODUCT_JOIN_FANOUT_SQL = "WITH " + _SHEET_BASE_SQL + r"""
+SELECT fund, year, code_atc5, head_rows, tail_rows, head_rows * tail_rows AS pairs
+FROM (SELECT fund, year, cells[list_position(header, 'Code ATC5')] AS code_atc5,
+             count(*) FILTER (WHERE half = 'head') AS head_rows,
+             count(*) FILTER (WHERE half = 'tail') AS tail_rows
+      FROM d WHERE kind = 'cip13' GROUP BY ALL)
+"""
+
+PRODUCT_CLASS_RECONCILE_SQL = "WITH " + _SHEET_BASE_SQL + r""",
+c5 AS (SELECT fund, """ + _STRIP_CODE_SQL.replace("code", "cells[list_position(header, 'Code ATC5')]") + r""" AS code,
+              cells[list_position(header, 'Taux de remboursement')] AS rate, header, cells
+       FROM d WHERE kind = 'atc5'),
+cls_rows AS (SELECT * FROM c5 WHERE code IS NOT NULL AND length(code) = 7),
+prod_rows AS (SELECT fund, cells[list_position(header, 'Code ATC5')] AS code,
+                     cells[list_position(header, 'Taux de remboursement')] AS rate, header, cells
+              FROM d WHERE kind = 'cip13'),
+cls_long AS (""" + _MEASURE_EXPAND_SQL.replace("{src}", "cls_rows") + r"""),
+prod_long AS (""" + _MEASURE_EXPAND_SQL.replace("{src}", "prod_rows") + r"""),
+a AS (SELECT fund, month, code, rate, measure, sum(""" + _NUMBER_SQL + r""") AS class_value
+      FROM cls_long WHERE month IS NOT NULL GROUP BY ALL),
+b AS (SELECT fund, month, code, rate, measure, sum(""" + _NUMBER_SQL + r""") AS product_value
+      FROM prod_long WHERE month IS NOT NULL GROUP BY ALL),
+j AS (SELECT coalesce(a.fund, b.fund) AS fund, coalesce(a.month, b.month) AS month,
+             coalesce(a.code, b.code) AS code, coalesce(a.rate, b.rate) AS rate,
+             coalesce(a.measure, b.measure) AS measure, class_value, product_value
+      FROM a FULL OUTER JOIN b
+        ON a.fund IS NOT DISTINCT FROM b.fund AND a.month IS NOT DISTINCT FROM b.month
+       AND a.code IS NOT DISTINCT FROM b.code AND a.rate IS NOT DISTINCT FROM b.rate
+       AND a.measure IS NOT DISTINCT FROM b.measure)
+SELECT *, class_value - product_value AS diff FROM j
+WHERE (class_value IS NULL) <> (product_value IS NULL) OR abs(class_value - product_value) > 0.01
+"""

@@ -591,3 +591,20 @@ per AS (""" + _unpivot("s7", _S7_NUMERIC, {"nulls": "count(*) - count({c})",
 SELECT "column", 100.0 * nulls / n AS pct_null, 100.0 * zeros / n AS pct_zero,
        CASE WHEN present > 0 THEN 100.0 * zeros / present END AS pct_zero_of_present
 FROM per"""
+
+VEHICLE_CATALOG_UPSERT_SQL = f"""WITH typed AS (SELECT
+  {_typed_select()}
+  FROM vehicle_specs),
+latest AS (SELECT cnit, max(date_de_mise_a_jour) AS d FROM typed GROUP BY cnit)
+SELECT DISTINCT typed.* FROM typed JOIN latest USING (cnit)
+WHERE typed.date_de_mise_a_jour IS NOT DISTINCT FROM latest.d"""
+
+_DUCK_TYPE_NAMES = {c: ("string" if c in TEXT_COLUMNS else "bigint" if c in LONG_COLUMNS
+                        else "date" if c in DATE_COLUMNS else "double") for c in FILE_COLUMNS}
+
+TABLE_PROFILE_SQL = f"""WITH typed AS (SELECT
+  {_typed_select()}
+  FROM vehicle_specs)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", CAST({i} AS INTEGER) AS position, '{_DUCK_TYPE_NAMES[c]}' AS type, "
+    f"count({c}) AS n_non_null, count(*) AS n_rows FROM typed" for i, c in enumerate(FILE_COLUMNS))
