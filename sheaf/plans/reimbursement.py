@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from sheaf.functions.numbers import parse_number, round_half_even
 from sheaf.functions.text import all_digits, ustrip
 from sheaf.session import fresh_output_dir
+from sheaf.sources.csv import CSV_READ_OPTIONS, write_csv
 from sheaf.sources.tables import read_table, spread_small
 
 HEADER_ROW = 5
@@ -539,9 +540,6 @@ def csv_columns(n: str) -> list[tuple[str, str]]:
             ("boxes", "Nombre_de_boites_remboursées")]
 
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "emptyValue": '""', "nullValue": ""}
-
-
 def write_level_csv(facts: DataFrame, root: str, levels: list[str] = CLASS_LEVELS) -> None:
     """One CSV output per level, with a header row and the export's column names.
 
@@ -551,8 +549,8 @@ def write_level_csv(facts: DataFrame, root: str, levels: list[str] = CLASS_LEVEL
     """
     for lvl in levels:
         cols = [F.col(src).alias(dst) for src, dst in csv_columns(lvl[-1])]
-        (facts.where(F.col("level") == lvl).select("fund", *cols)
-         .write.mode("errorifexists").options(**CSV_OPTIONS).partitionBy("fund").csv(f"{root}/{lvl}"))
+        write_csv(facts.where(F.col("level") == lvl).select("fund", *cols), f"{root}/{lvl}",
+                  partition_by=["fund"])
 
 
 def read_level_csv(spark: SparkSession, root: str, levels: list[str] = CLASS_LEVELS) -> DataFrame:
@@ -562,7 +560,7 @@ def read_level_csv(spark: SparkSession, root: str, levels: list[str] = CLASS_LEV
         names = csv_columns(lvl[-1])
         schema = ", ".join(f"`{dst}` {'date' if src == 'month' else 'double' if src in ('base', 'amount', 'boxes') else 'string'}"
                            for src, dst in names)
-        df = (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
+        df = (spark.read.options(**CSV_READ_OPTIONS).option("multiLine", "true")
               .schema(schema + ", fund string").csv(f"{root}/{lvl}"))
         df = df.select("fund", F.lit(lvl).alias("level"), *[F.col(f"`{dst}`").alias(src) for src, dst in names])
         out = df if out is None else out.unionByName(df)
@@ -589,8 +587,7 @@ def product_wide_table(spark: SparkSession, tables_dir: str, output_dir: str | N
     target = output_dir or fresh_output_dir(spark, "product_wide_table")
     product_wide(read_sheet_rows(spark, tables_dir)).write.mode("errorifexists").parquet(f"{target}/table")
     table = spark.read.parquet(f"{target}/table")
-    (table.write.mode("errorifexists").options(**CSV_OPTIONS).partitionBy("year")
-     .csv(f"{target}/csv"))
+    write_csv(table, f"{target}/csv", partition_by=["year"])
     return table
 
 
