@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sheaf.functions.durations import HMS_PATTERN, hms_to_minutes, threshold_label
 from sheaf.operators import stats
 from sheaf.session import fresh_output_dir
 from sheaf.sources.html import extract_rows
@@ -100,13 +101,9 @@ def finisher_rows(pages: DataFrame) -> DataFrame:
                  F.coalesce(_field("Club"), F.lit(""))).alias("nom_prenom"),
         temps.alias("temps"),
         _to_long(_field("Dossard")).alias("dossard"),
-    ).where(F.col("temps").rlike(r"^\d+:\d+:\d+$"))
-    parts = F.split(F.col("temps"), ":")
-    minutes = (F.try_element_at(parts, F.lit(1)).try_cast("long") * F.lit(60)
-               + F.try_element_at(parts, F.lit(2)).try_cast("long"))
-    return typed.withColumn("temps_min", minutes).withColumn(
-        "groupe", F.when(F.col("temps_min") < FAST_LIMIT_MINUTES, F.lit(FAST_LABEL))
-        .otherwise(F.lit(SLOW_LABEL)))
+    ).where(F.col("temps").rlike(HMS_PATTERN))
+    return typed.withColumn("temps_min", hms_to_minutes("temps")).withColumn(
+        "groupe", threshold_label("temps_min", FAST_LIMIT_MINUTES, FAST_LABEL, SLOW_LABEL))
 
 
 def results(pages: DataFrame) -> DataFrame:
@@ -130,10 +127,7 @@ def positional_results(pages: DataFrame, skip: int = BANNER_ROWS, keep_rows: int
     body = rows.withColumn("_header", header).where(
         (F.col("row_idx") > skip) & F.col("_header").isNotNull())
     temps = _field("Temps")
-    parts = F.split(temps, ":")
-    valid = temps.rlike(r"^\d+:\d+:\d+$")
-    minutes = F.when(valid, F.try_element_at(parts, F.lit(1)).try_cast("long") * F.lit(60)
-                     + F.try_element_at(parts, F.lit(2)).try_cast("long"))
+    minutes = hms_to_minutes(temps)
     return body.select(
         "page_id", "url",
         (F.col("row_idx") - F.lit(skip)).alias("position"),
@@ -143,8 +137,7 @@ def positional_results(pages: DataFrame, skip: int = BANNER_ROWS, keep_rows: int
         temps.alias("temps"),
         F.coalesce(_to_long(_field("Dossard")), _to_long(_field("Categ."))).alias("dossard"),
         minutes.alias("temps_min"),
-    ).withColumn("groupe", F.when(F.col("temps_min") < FAST_LIMIT_MINUTES, F.lit(FAST_LABEL))
-                 .when(F.col("temps_min").isNotNull(), F.lit(SLOW_LABEL)))
+    ).withColumn("groupe", threshold_label("temps_min", FAST_LIMIT_MINUTES, FAST_LABEL, SLOW_LABEL))
 
 
 def quarantined(pages: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ narrow or a grouped aggregation.
 
 from __future__ import annotations
 
-import unicodedata
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,6 +22,7 @@ from pyspark.sql import types as T
 
 from sheaf.functions.numbers import parse_decimal_comma, parse_decimal_comma_long
 from sheaf.operators import stats
+from sheaf.operators.frame import ascii_fold
 from sheaf.session import fresh_output_dir
 from sheaf.sources.tables import read_table, spread_small
 
@@ -395,14 +395,6 @@ def _read_latest_version(spark: SparkSession, root: str) -> DataFrame | None:
 
 # ---------------------------------------------------------------- header map
 
-def ascii_fold(name: str) -> str:
-    """Remove accents (NFKD decomposition, combining marks dropped) and fold ligatures."""
-    extra = {"œ": "oe", "Œ": "OE", "æ": "ae", "Æ": "AE", "ß": "ss"}
-    name = "".join(extra.get(ch, ch) for ch in name)
-    decomposed = unicodedata.normalize("NFKD", name)
-    return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-
-
 def clean_header(name: str) -> str:
     """A header as the cleaning names it: spaces and ``-`` become ``_``, accents removed."""
     return ascii_fold(name.replace(" ", "_").replace("-", "_"))
