@@ -68,7 +68,7 @@ def test_durations_and_labels(spark):
 
 def test_text_helpers(spark):
     # made-up codes padded with a no-break space and a tab
-    df = spark.createDataFrame([(" L01 ",), ("\tL01A",), ("Total",), (None,)], "c string")
+    df = spark.createDataFrame([("\u00a0L01 ",), ("\tL01A\u2003",), ("Total",), (None,)], "c string")
     got = [r[0] for r in df.select(ustrip("c")).collect()]
     assert got == ["L01", "L01A", "Total", None]
     ids = spark.createDataFrame([("123",), ("12.0",), ("-1",), ("",), (None,), (" 123",)], "s string")
