@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from sheaf.functions.numbers import parse_decimal_comma, parse_decimal_comma_long
 from sheaf.operators import stats
 from sheaf.operators.frame import ascii_fold
-from sheaf.session import fresh_output_dir
+from sheaf.session import checkpoint_root, fresh_output_dir
 from sheaf.sources.tables import read_table, spread_small
 
 TEXT_COLUMNS = ["cnit", "marque", "libelle_modele", "description_commerciale", "groupe",
@@ -109,8 +109,16 @@ def low_null_columns(counts: dict[str, int], share: float = LOW_NULL_SHARE) -> l
     return [c for c, k in counts.items() if c and k <= limit]
 
 
-def clean_stages(typed_df: DataFrame) -> dict[int, DataFrame]:
-    """The cleaning stages in order; ``result[k]`` is the table after stage k (4 to 10)."""
+def clean_stages(typed_df: DataFrame, until: int = 10) -> dict[int, DataFrame]:
+    """The cleaning stages in order; ``result[k]`` is the table after stage k (4 to ``until``).
+
+    Stage 7 needs the NULL counts of the whole imputed table before it can
+    filter, so the imputed table (stage 6) is materialised there with a
+    reliable checkpoint in the shared checkpoint folder: the counts and every
+    later stage then read it instead of parsing the file again, and the
+    parsing is not repeated inside the filters Spark would push below it.
+    Stages before 7 stay lazy.
+    """
     s2 = typed_df.select(*KEPT_COLUMNS)
     s3 = s2.select(*[F.translate(F.col(c), " -", "__").alias(c) if c in _text_fields(s2)
                      else F.col(c) for c in s2.columns])
@@ -119,6 +127,10 @@ def clean_stages(typed_df: DataFrame) -> dict[int, DataFrame]:
     hc = F.coalesce(F.col("essai_hc"), F.col("essai_hcnox") - F.col("essai_nox"))
     s6 = s5.withColumn("essai_hc", hc).withColumn(
         "essai_nox", F.coalesce(F.col("essai_nox"), F.col("essai_hcnox") - F.col("essai_hc")))
+    if until < 7:
+        return {4: s4, 5: s5, 6: s6}
+    checkpoint_root(typed_df.sparkSession)
+    s6 = s6.checkpoint(eager=True)
     required = low_null_columns(null_counts(s6))
     s7 = s6.na.drop(how="any", subset=required) if required else s6
     s8 = s7.drop("essai_hcnox", "essai_particules")
@@ -264,7 +276,7 @@ def pollutant_min_max(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def electric_column_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s4 = clean_stages(vehicles_typed_read(spark, tables_dir))[4]
+    s4 = clean_stages(vehicles_typed_read(spark, tables_dir), until=4)[4]
     ev = s4.where(F.col("energie") == ELECTRIC)
     per = _per_column(ev, {"n_non_null": lambda c: F.count(F.col(c)),
                            "n_rows": lambda c: F.count(F.lit(1))}, s4.columns)
