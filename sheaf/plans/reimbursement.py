@@ -95,13 +95,18 @@ def sheet_meta(rows: DataFrame) -> DataFrame:
     """Per workbook and sheet: the header (row 5, NULL when absent), the last row number
     and ``slots``, the decoded measure headers (see :func:`measure_slots`).
 
-    Headers are decoded here, once per sheet, rather than once per data row.
+    The last row comes from a hash aggregation over row numbers only; headers
+    are the rows numbered 5, a filter the Parquet scan applies.  The cells of
+    the other rows never enter an aggregation.  Headers are decoded here, once
+    per sheet, rather than once per data row.
     """
-    meta = rows.groupBy("workbook", "sheet").agg(
-        F.max(F.when(F.col("row_num") == HEADER_ROW, F.col("cells"))).alias("header"),
+    last = rows.groupBy("workbook", "sheet").agg(
         F.max("row_num").alias("last_row"),
-        F.count_if(F.col("row_num") > HEADER_ROW).alias("rows_after_header"),
-    )
+        F.count_if(F.col("row_num") > HEADER_ROW).alias("rows_after_header"))
+    headers = (rows.where(F.col("row_num") == HEADER_ROW)
+               .select("workbook", "sheet", F.col("cells").alias("header"))
+               .dropDuplicates(["workbook", "sheet"]))
+    meta = last.join(headers, ["workbook", "sheet"], "left")
     return meta.withColumn("slots", measure_slots(F.col("header")))
 
 
