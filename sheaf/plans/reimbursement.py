@@ -436,9 +436,11 @@ def class_product_gaps(rows: DataFrame, tolerance: float = 0.01) -> DataFrame:
 
 def header_validation(rows: DataFrame) -> DataFrame:
     """Per sheet: kind, header length, measure headers found, other headers, and whether all is right."""
-    r = with_sheet_attributes(rows)
-    meta = r.groupBy("workbook", "sheet", "kind", "half", "year").agg(
-        F.max(F.when(F.col("row_num") == HEADER_ROW, F.col("cells"))).alias("header"))
+    sheets = with_sheet_attributes(rows.select("workbook", "sheet").distinct())
+    headers = (rows.where(F.col("row_num") == HEADER_ROW)
+               .select("workbook", "sheet", F.col("cells").alias("header"))
+               .dropDuplicates(["workbook", "sheet"]))
+    meta = sheets.join(headers, ["workbook", "sheet"], "left")
     h = F.coalesce(F.col("header"), F.array().cast("array<string>"))
     n_keys = F.when(F.col("kind") == "cip13", F.lit(len(PRODUCT_KEYS))).otherwise(F.lit(3))
     later = F.slice(h, n_keys + 1, F.greatest(F.size(h) - n_keys, F.lit(0)))
