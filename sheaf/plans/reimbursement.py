@@ -23,6 +23,8 @@ Design for size:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -554,11 +556,15 @@ def write_level_csv(facts: DataFrame, root: str, levels: list[str] = CLASS_LEVEL
     quote or line break is quoted with doubled quotes; NULL is an empty field
     and empty text is ``""``.
     """
-    for lvl in levels:
+    def write_level(lvl: str) -> None:
         cols = [F.col(src).alias(dst) for src, dst in csv_columns(lvl[-1])]
         write_csv(facts.where(F.col("level") == lvl).select("fund", *cols), f"{root}/{lvl}",
                   partition_by=["fund"])
 
+    # the levels are independent jobs over the same written facts; run them side by side
+    with ThreadPoolExecutor(max_workers=max(1, len(levels))) as pool:
+        list(pool.map(write_level, levels))
+
 
 def read_level_csv(spark: SparkSession, root: str, levels: list[str] = CLASS_LEVELS) -> DataFrame:
     """Read the per-level CSV outputs back into the fact columns."""
