@@ -27,6 +27,21 @@ BATCH_COL = "_batch"
 PLACEHOLDER_COL = "_placeholder"
 
 
+# Up to this many touched groups are spelled out as a partition filter.
+MAX_LISTED_GROUPS = 2000
+
+
+def _group_predicate(group_cols: list[str], touched: list[tuple]):
+    pred = None
+    for values in touched:
+        term = None
+        for col, val in zip(group_cols, values):
+            t = F.col(col).isNull() if val is None else (F.col(col) == F.lit(val))
+            term = t if term is None else term & t
+        pred = term if pred is None else pred | term
+    return pred
+
+
 def _dynamic(writer):
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
@@ -41,7 +56,12 @@ def upkeep_batch(batch: DataFrame, batch_id: int, landing_dir: str, target_dir:
     if not touched:
         return
     keys = spark.createDataFrame(touched, batch.select(*group_cols).schema)
-    rows = spark.read.parquet(landing_dir).join(F.broadcast(keys), group_cols, "left_semi")
+    landed_all = spark.read.parquet(landing_dir)
+    if len(touched) <= MAX_LISTED_GROUPS:
+        # a literal predicate on partition columns: only the touched groups' folders are listed and read
+        rows = landed_all.where(_group_predicate(group_cols, touched))
+    else:
+        rows = landed_all.join(F.broadcast(keys), group_cols, "left_semi")
     result = compute(rows)
     placeholders = keys
     for name, dtype in result.dtypes:
