@@ -146,6 +146,36 @@ def version_comparison(facts: DataFrame, old_name: str = "REMB_ATC2_2021_2024.cs
     )
 
 
+def version_line_diff(facts: DataFrame, old_name: str = "REMB_ATC2_2021_2024.csv",
+                      new_name: str = "REMB_ATC2_2021_2024_bis.csv", tolerance: float = 0.005) -> DataFrame:
+    """Fact keys whose lines differ between two export versions of a fund.
+
+    Per fund and key (code, label, rate, month; NULL equal to NULL), each
+    version's line count and amount sum (NULL when no amount) are compared:
+    ``added`` when only the new version has the key, ``removed`` when only the
+    old one has it, ``changed`` when the line counts differ or the amounts
+    differ by more than ``tolerance`` (or only one is NULL).  Both versions are
+    aggregated per key before the comparison, so repeated lines never multiply.
+    """
+    name = F.substring_index(F.col("export_file"), "/", -1)
+    keys = ["fund", "code", "label", "rate", "month"]
+    tagged = (facts.where(name.isin(old_name, new_name))
+              .select(fund_of(F.col("export_file")).alias("fund"), "code", "label", "rate", "month",
+                      "amount", (name == new_name).alias("_new")))
+    per_key = tagged.groupBy(*keys).agg(
+        F.count_if(~F.col("_new")).cast("long").alias("old_lines"),
+        F.count_if(F.col("_new")).cast("long").alias("new_lines"),
+        F.sum(F.when(~F.col("_new"), F.col("amount"))).alias("old_amount"),
+        F.sum(F.when(F.col("_new"), F.col("amount"))).alias("new_amount"))
+    amount_differs = (F.col("old_amount").isNull() != F.col("new_amount").isNull()) | \
+        (F.abs(F.col("old_amount") - F.col("new_amount")) > tolerance)
+    status = (F.when(F.col("old_lines") == 0, F.lit("added"))
+              .when(F.col("new_lines") == 0, F.lit("removed"))
+              .when((F.col("old_lines") != F.col("new_lines")) | F.coalesce(amount_differs, F.lit(False)),
+                    F.lit("changed")))
+    return per_key.withColumn("status", status).where(F.col("status").isNotNull())
+
+
 def malformed_code_counts(facts: DataFrame) -> DataFrame:
     """Lines per file, code and label whose code length differs from the level's."""
     df = with_file_attributes(facts)
@@ -288,6 +318,10 @@ def compare_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return version_comparison(read_exports(spark, tables_dir))
 
 
+def export_version_line_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return version_line_diff(read_exports(spark, tables_dir))
+
+
 def invalid_code_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return malformed_code_counts(read_exports(spark, tables_dir))
 
@@ -451,6 +485,25 @@ SELECT month, CAST(year(month) AS INTEGER) AS year, CAST(month(month) AS INTEGER
 FROM (SELECT DISTINCT month FROM fact_exports WHERE month IS NOT NULL)
 """
 
+EXPORT_VERSION_LINE_DIFF_SQL = """
+WITH t AS (
+  SELECT split_part(export_file, '/', 1) AS fund, code, label, rate, month, amount,
+         split_part(export_file, '/', -1) = 'REMB_ATC2_2021_2024_bis.csv' AS is_new
+  FROM fact_exports
+  WHERE split_part(export_file, '/', -1) IN ('REMB_ATC2_2021_2024.csv', 'REMB_ATC2_2021_2024_bis.csv')),
+k AS (
+  SELECT fund, code, label, rate, month,
+         count(*) FILTER (WHERE NOT is_new) AS old_lines, count(*) FILTER (WHERE is_new) AS new_lines,
+         sum(amount) FILTER (WHERE NOT is_new) AS old_amount, sum(amount) FILTER (WHERE is_new) AS new_amount
+  FROM t GROUP BY fund, code, label, rate, month)
+SELECT * FROM (
+  SELECT *, CASE WHEN old_lines = 0 THEN 'added' WHEN new_lines = 0 THEN 'removed'
+                 WHEN old_lines <> new_lines OR (old_amount IS NULL) <> (new_amount IS NULL)
+                      OR abs(old_amount - new_amount) > 0.005 THEN 'changed' END AS status
+  FROM k)
+WHERE status IS NOT NULL
+"""
+
 _AUDIT_NULL = "CAST(NULL AS VARCHAR)"
 
 REIMBURSEMENT_AUDIT_SQL = f"""

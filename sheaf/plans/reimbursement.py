@@ -293,6 +293,35 @@ def missing_halves(rows: DataFrame, kinds: list[str] = CLASS_LEVELS, years: list
     ).where(~(F.col("has_head") & F.col("has_tail")))
 
 
+def rejected_class_rows(rows: DataFrame, levels: list[str] = CLASS_LEVELS,
+                        years: list[int] | None = None) -> DataFrame:
+    """Class data rows that the monthly facts leave out, each with the first reason that applies.
+
+    Reasons: ``missing_half`` (the other half's sheet is absent), ``no_partner``
+    (no row at the same position in the other half), then for head rows the
+    key checks ``code_missing``, ``code_length``, ``label_missing`` and
+    ``rate_missing``.  Tail rows give their months but not their keys, so they
+    are only rejected for the first two reasons.
+    """
+    c = _class_rows(rows, levels, years).withColumn("code", ustrip(F.col("code")))
+    complete = complete_pairs(rows, levels, years).withColumnRenamed("kind", "level") \
+        .withColumn("_complete", F.lit(True))
+    c = c.join(complete, ["fund", "year", "level"], "left")
+    slots = c.select("fund", "year", "level", "pos", "half")
+    partner = slots.withColumn("half", F.when(F.col("half") == "head", "tail").otherwise("head")) \
+        .dropDuplicates().withColumn("_partner", F.lit(True))
+    c = c.join(partner, ["fund", "year", "level", "pos", "half"], "left")
+    is_head = F.col("half") == "head"
+    reason = (F.when(F.col("_complete").isNull(), F.lit("missing_half"))
+              .when(F.col("_partner").isNull(), F.lit("no_partner"))
+              .when(is_head & F.col("code").isNull(), F.lit("code_missing"))
+              .when(is_head & ~_valid_code(F.col("code"), F.col("level")), F.lit("code_length"))
+              .when(is_head & F.col("label").isNull(), F.lit("label_missing"))
+              .when(is_head & F.col("rate").isNull(), F.lit("rate_missing")))
+    return c.select("fund", F.col("year").cast("int").alias("year"), "level", "half", "row_num",
+                    "code", "label", "rate", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 # ---------------------------------------------------------------- products
 
 def product_rows(rows: DataFrame, years: list[int] | None = None) -> DataFrame:
@@ -616,6 +645,10 @@ def product_monthly_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return product_long(read_sheet_rows(spark, tables_dir))
 
 
+def class_rows_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rejected_class_rows(read_sheet_rows(spark, tables_dir))
+
+
 def product_join_fanout_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return product_join_fanout(read_sheet_rows(spark, tables_dir))
 
@@ -904,3 +937,27 @@ j AS (SELECT coalesce(a.fund, b.fund) AS fund, coalesce(a.month, b.month) AS mon
 SELECT *, class_value - product_value AS diff FROM j
 WHERE (class_value IS NULL) <> (product_value IS NULL) OR abs(class_value - product_value) > 0.01
 """
+
+CLASS_ROWS_REJECTED_SQL = "WITH " + _SHEET_BASE_SQL + r""",
+complete AS (
+  SELECT fund, year, kind FROM (SELECT DISTINCT fund, year, kind, half FROM r
+                                WHERE kind IN ('atc2', 'atc3', 'atc4', 'atc5'))
+  GROUP BY fund, year, kind HAVING count(*) FILTER (WHERE half = 'head') > 0
+                              AND count(*) FILTER (WHERE half = 'tail') > 0),
+c AS (SELECT cls.*, """ + _STRIP_CODE_SQL.replace("code", "cls.code") + r""" AS scode,
+             k.fund IS NOT NULL AS is_complete,
+             EXISTS (SELECT 1 FROM cls o WHERE o.fund = cls.fund AND o.year = cls.year
+                     AND o.level = cls.level AND o.pos = cls.pos AND o.half <> cls.half) AS has_partner
+      FROM cls LEFT JOIN complete k ON cls.fund = k.fund AND cls.year = k.year AND cls.level = k.kind)
+SELECT fund, year, level, half, row_num, scode AS code, label, rate, reason
+FROM (SELECT *, CASE
+        WHEN NOT is_complete THEN 'missing_half'
+        WHEN NOT has_partner THEN 'no_partner'
+        WHEN half = 'head' AND scode IS NULL THEN 'code_missing'
+        WHEN half = 'head' AND length(scode) <> CASE level WHEN 'atc2' THEN 3 WHEN 'atc3' THEN 4
+                                                        WHEN 'atc4' THEN 5 ELSE 7 END THEN 'code_length'
+        WHEN half = 'head' AND label IS NULL THEN 'label_missing'
+        WHEN half = 'head' AND rate IS NULL THEN 'rate_missing' END AS reason
+      FROM c)
+WHERE reason IS NOT NULL
+"""

@@ -316,6 +316,14 @@ def segment_mean_ci(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.normal_mean_ci(seg, ["segment", "marque"], "PGR_cumul")
 
 
+def segment_score_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median warming score per fuel segment and brand (linear interpolation), with the count."""
+    seg = segments(vehicles_clean(spark, tables_dir))
+    med = stats.group_quantiles(seg, ["segment", "marque"], "PGR_cumul", probs=(0.5,), names=("median",))
+    n = seg.groupBy("segment", "marque").agg(F.count("PGR_cumul").cast("long").alias("n"))
+    return n.join(med, ["segment", "marque"]).select("segment", "marque", "n", "median")
+
+
 def segment_mean_bootstrap_ci(spark: SparkSession, tables_dir: str, resamples: int = 1000,
                               seed: int = 0) -> DataFrame:
     seg = segments(vehicles_clean(spark, tables_dir))
@@ -612,3 +620,7 @@ TABLE_PROFILE_SQL = f"""WITH typed AS (SELECT
 """ + "\nUNION ALL\n".join(
     f"SELECT '{c}' AS \"column\", CAST({i} AS INTEGER) AS position, '{_DUCK_TYPE_NAMES[c]}' AS type, "
     f"count({c}) AS n_non_null, count(*) AS n_rows FROM typed" for i, c in enumerate(FILE_COLUMNS))
+
+SEGMENT_SCORE_MEDIAN_SQL = f"""WITH {_stage_ctes()}
+SELECT segment, marque, count(PGR_cumul) AS n, quantile_cont(PGR_cumul, 0.5) AS median
+FROM seg GROUP BY segment, marque"""

@@ -14,6 +14,9 @@ CASES = [
     ("reimbursement_audit", exports.reimbursement_audit, exports.REIMBURSEMENT_AUDIT_SQL),
     ("product_join_fanout", reimbursement.product_join_fanout_report, reimbursement.PRODUCT_JOIN_FANOUT_SQL),
     ("product_class_reconcile", reimbursement.product_class_reconcile, reimbursement.PRODUCT_CLASS_RECONCILE_SQL),
+    ("class_rows_rejected", reimbursement.class_rows_rejected, reimbursement.CLASS_ROWS_REJECTED_SQL),
+    ("segment_score_median", vehicles.segment_score_median, vehicles.SEGMENT_SCORE_MEDIAN_SQL),
+    ("export_version_line_diff", exports.export_version_line_diff, exports.EXPORT_VERSION_LINE_DIFF_SQL),
 ]
 
 
