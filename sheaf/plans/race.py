@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from sheaf.functions.durations import HMS_PATTERN, hms_to_minutes, threshold_label
 from sheaf.operators import stats
-from sheaf.session import fresh_output_dir
+from sheaf.session import fresh_output_dir, materialize
 from sheaf.sources.html import extract_rows
-from sheaf.sources.tables import read_table
+from sheaf.sources.tables import needs_spread, read_table
 
 # Header names that identify the results row of a page.
 RESULTS_HEADER = ["Class.", "Temps", "Nom", "Club", "Dossard"]
@@ -75,14 +75,15 @@ def _to_long(c: Column) -> Column:
     return F.when(c.rlike(r"^[+-]?\d+$"), c.try_cast("long"))
 
 
-def finisher_rows(pages: DataFrame) -> DataFrame:
+def finisher_rows(pages: DataFrame, spread: bool | None = None) -> DataFrame:
     """Typed finishers of the given pages, with their document position ``row_idx``.
 
     The header is the first row holding every name of ``RESULTS_HEADER``;
     fields are read by name from later rows with as many cells as the header.
     Finishers are rows whose time is ``h:m:s`` in digits.
     """
-    rows = extract_rows(pages.select("page_id", "url", "html"), drop_empty=False, keep=["url"])
+    rows = extract_rows(pages.select("page_id", "url", "html"), drop_empty=False, keep=["url"],
+                        spread=spread)
     is_header = F.lit(True)
     for name in RESULTS_HEADER:
         is_header = is_header & F.array_contains("cells", name)
@@ -108,7 +109,7 @@ def finisher_rows(pages: DataFrame) -> DataFrame:
 
 def results(pages: DataFrame) -> DataFrame:
     """Finishers of the latest successful fetch of every address."""
-    return finisher_rows(pages_in_use(pages)).select(*RESULT_COLUMNS)
+    return finisher_rows(pages_in_use(pages), needs_spread(pages)).select(*RESULT_COLUMNS)
 
 
 def positional_results(pages: DataFrame, skip: int = BANNER_ROWS, keep_rows: int = 86) -> DataFrame:
@@ -121,7 +122,7 @@ def positional_results(pages: DataFrame, skip: int = BANNER_ROWS, keep_rows: int
     ``Categ.``.  Rows whose time is not ``h:m:s`` keep NULL minutes.
     """
     used = pages_in_use(pages).select("page_id", "url", "html")
-    rows = extract_rows(used, drop_empty=True, keep=["url"]).where(
+    rows = extract_rows(used, drop_empty=True, keep=["url"], spread=needs_spread(pages)).where(
         F.col("row_idx").between(skip, skip + keep_rows - 1))
     header = F.max(F.when(F.col("row_idx") == skip, F.col("cells"))).over(Window.partitionBy("page_id"))
     body = rows.withColumn("_header", header).where(
@@ -144,7 +145,7 @@ def quarantined(pages: DataFrame) -> DataFrame:
     """Pages the results job does not use, with the first reason that applies."""
     latest = latest_successful_fetch(pages).select("page_id", F.lit(True).alias("_latest"))
     in_use = pages.join(latest.select("page_id"), "page_id", "left_semi").select("page_id", "html")
-    rows = extract_rows(in_use, drop_empty=False)
+    rows = extract_rows(in_use, drop_empty=False, spread=needs_spread(pages))
     is_header = F.lit(True)
     for name in RESULTS_HEADER:
         is_header = is_header & F.array_contains("cells", name)
@@ -233,19 +234,30 @@ def pace_group_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.group_quantiles(race_results_clean(spark, tables_dir), ["page_id", "groupe"], "temps_min")
 
 
+def results_checkpointed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed results written once as a table in the shared checkpoint folder.
+
+    Statistics that read the results in several branches (per-race figures
+    joined back to value counts) then read this small table instead of
+    decoding every page once per branch.
+    """
+    return materialize(race_results_clean(spark, tables_dir).select("page_id", "groupe", "temps_min"),
+                       "race_results")
+
+
 def finish_time_histogram(spark: SparkSession, tables_dir: str, width: float = 4.0) -> DataFrame:
-    return stats.fixed_width_histogram(race_results_clean(spark, tables_dir), ["page_id"],
+    return stats.fixed_width_histogram(results_checkpointed(spark, tables_dir), ["page_id"],
                                        "temps_min", width)
 
 
 def pace_group_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stats.shared_bin_histogram(race_results_clean(spark, tables_dir), ["page_id"],
+    return stats.shared_bin_histogram(results_checkpointed(spark, tables_dir), ["page_id"],
                                       "groupe", "temps_min")
 
 
 def finish_time_density(spark: SparkSession, tables_dir: str, points: int = 200) -> DataFrame:
     """Density per race over all finishers (group ``ALL``) and per pace group."""
-    res = race_results_clean(spark, tables_dir)
+    res = results_checkpointed(spark, tables_dir)
     subsets = res.select("page_id", "temps_min",
                          F.explode(F.array(F.lit("ALL"), F.col("groupe"))).alias("groupe"))
     return stats.gaussian_kde(subsets, ["page_id", "groupe"], "temps_min", points)
@@ -253,7 +265,8 @@ def finish_time_density(spark: SparkSession, tables_dir: str, points: int = 200)
 
 def category_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank from page order next to the printed rank of every finisher."""
-    fin = finisher_rows(pages_in_use(read_pages(spark, tables_dir)))
+    pages = read_pages(spark, tables_dir)
+    fin = finisher_rows(pages_in_use(pages), needs_spread(pages))
     w = Window.partitionBy("page_id").orderBy("row_idx")
     ranked = fin.select("page_id", F.row_number().over(w).cast("long").alias("rank"),
                         "dossard", "classement")

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from sheaf.functions.numbers import parse_decimal_comma, parse_decimal_comma_long
 from sheaf.operators import stats
 from sheaf.operators.frame import ascii_fold
-from sheaf.session import checkpoint_root, fresh_output_dir
+from sheaf.session import fresh_output_dir, materialize
 from sheaf.sources.tables import read_table, spread_small
 
 TEXT_COLUMNS = ["cnit", "marque", "libelle_modele", "description_commerciale", "groupe",
@@ -113,8 +113,8 @@ def clean_stages(typed_df: DataFrame, until: int = 10) -> dict[int, DataFrame]:
     """The cleaning stages in order; ``result[k]`` is the table after stage k (4 to ``until``).
 
     Stage 7 needs the NULL counts of the whole imputed table before it can
-    filter, so the imputed table (stage 6) is materialised there with a
-    reliable checkpoint in the shared checkpoint folder: the counts and every
+    filter, so the imputed table (stage 6) is written there once as a table
+    in the shared checkpoint folder: the counts and every
     later stage then read it instead of parsing the file again, and the
     parsing is not repeated inside the filters Spark would push below it.
     Stages before 7 stay lazy.
@@ -129,8 +129,7 @@ def clean_stages(typed_df: DataFrame, until: int = 10) -> dict[int, DataFrame]:
         "essai_nox", F.coalesce(F.col("essai_nox"), F.col("essai_hcnox") - F.col("essai_hc")))
     if until < 7:
         return {4: s4, 5: s5, 6: s6}
-    checkpoint_root(typed_df.sparkSession)
-    s6 = s6.checkpoint(eager=True)
+    s6 = materialize(s6, "vehicles_imputed")
     required = low_null_columns(null_counts(s6))
     s7 = s6.na.drop(how="any", subset=required) if required else s6
     s8 = s7.drop("essai_hcnox", "essai_particules")

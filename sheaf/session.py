@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast of small
 # shuffle outputs, skew-join splitting, partition coalescing) and UTC dates.
@@ -53,3 +53,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_output_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/sheaf-out/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the checkpoint root and return the written table.
+
+    This cuts the lineage like a reliable checkpoint, but computes the input a
+    single time (a checkpoint of a plan that is not persisted computes it once
+    for the count and again for the checkpoint files).  The folder is new for
+    every call.
+    """
+    path = fresh_output_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

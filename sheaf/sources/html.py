@@ -94,13 +94,15 @@ def parse_table_rows(html: str | None, row_tag: str = "tr", cell_tag: str = "spa
 
 def extract_rows(pages: DataFrame, row_tag: str = "tr", cell_tag: str = "span",
                  drop_empty: bool = True, id_col: str = "page_id", html_col: str = "html",
-                 keep: list[str] | None = None) -> DataFrame:
+                 keep: list[str] | None = None, spread: bool | None = None) -> DataFrame:
     """One row per row element of each page: ``(page_id, row_idx, cells, *keep)``.
 
     ``row_idx`` counts row elements from 0 in document order.  With
     ``drop_empty`` empty cells are removed, so later cells shift left; without
     it they stay as empty strings.  ``keep`` names page columns copied to every
     output row (for example the address), which saves a join afterwards.
+    ``spread`` says whether to spread the pages over the cores first (decide
+    it on the page table scan with ``needs_spread``).
     Filter and project the page table before calling this: Spark cannot push
     anything through the Python step.
     """
@@ -134,4 +136,4 @@ def extract_rows(pages: DataFrame, row_tag: str = "tr", cell_tag: str = "span",
             if acc["row_idx"]:
                 yield pd.DataFrame(acc, columns=names)
 
-    return spread_small(pages.select(id_col, html_col, *keep)).mapInPandas(run, out_schema)
+    return spread_small(pages.select(id_col, html_col, *keep), spread).mapInPandas(run, out_schema)
