@@ -20,10 +20,6 @@ QUARTILES = (0.25, 0.5, 0.75)
 QUARTILE_NAMES = ("q25", "q50", "q75")
 
 
-def _c(x: str | Column) -> Column:
-    return F.col(x) if isinstance(x, str) else x
-
-
 def value_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """``(keys, value, w)``: how often each non-NULL value occurs in each group."""
     return (df.where(F.col(value).isNotNull())

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from sheaf.functions.durations import hms_to_minutes, threshold_label
 from sheaf.functions.text import all_digits, matches_wildcard, ustrip

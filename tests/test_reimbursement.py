@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from sheaf.plans import reimbursement as rb
 from tests.compare import assert_same, duck
