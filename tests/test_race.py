@@ -219,3 +219,58 @@ def test_category_rank_counts_finishers_in_order(spark, data_root):
     for ranks in by_page.values():
         assert sorted(ranks) == list(range(1, len(ranks) + 1))
     assert all(r.matches == (r.classement == r.rank) for r in rows)
+
+
+def test_rows_padding_and_header_variants_match_plain_python(spark, data_root, odd_pages):
+    tables = f"{data_root}/odd"
+    rows = {(r.page_id, r.row_idx): r.cells for r in race.html_rows_extract(spark, tables).collect()}
+    want_rows = {(p["page_id"], i): cells for p in odd_pages
+                 for i, cells in enumerate(parse_table_rows(p["html"]))}
+    assert rows == want_rows
+    padded = race.ragged_to_columns(spark, tables).collect()
+    widths = {}
+    for (pid, _), cells in want_rows.items():
+        widths[pid] = max(widths.get(pid, 0), len(cells))
+    for r in padded:
+        cells = want_rows[(r.page_id, r.row_idx)]
+        assert r.width == widths[r.page_id]
+        assert r.padded == cells + [None] * (r.width - len(cells))
+    variants = {tuple(r.header): (r.n_pages, r.first_page_id)
+                for r in race.results_header_variants(spark, tables).collect()}
+    want = {}
+    for p in odd_pages:
+        if p["http_status"] != 200:
+            continue
+        parsed = parse_table_rows(p["html"])
+        if len(parsed) > race.BANNER_ROWS:
+            h = tuple(parsed[race.BANNER_ROWS])
+            n, first = want.get(h, (0, p["page_id"]))
+            want[h] = (n + 1, min(first, p["page_id"]))
+    assert variants == want
+
+
+def test_positional_parse_follows_the_fixed_layout(spark, data_root, odd_pages):
+    got = sorted((r.page_id, r.position, r.classement, r.nom_prenom, r.temps, r.dossard, r.temps_min)
+                 for r in race.race_results_positional(spark, f"{data_root}/odd").collect())
+    used = {r.page_id for r in race.race_page_latest(spark, f"{data_root}/odd").collect()}
+    want = []
+    for p in odd_pages:
+        if p["page_id"] not in used:
+            continue
+        rows = parse_table_rows(p["html"])[race.BANNER_ROWS:race.BANNER_ROWS + 86]
+        if not rows:
+            continue
+        header, body = rows[0], rows[1:]
+        for pos, cells in enumerate(body, start=1):
+            cell = lambda name: cells[header.index(name)] if name in header and header.index(name) < len(cells) else None
+            num = lambda v: int(v) if v is not None and _INT.match(v) else None
+            temps = cell("Temps")
+            minutes = None
+            if temps is not None and _TIME.match(temps):
+                h, m, _ = (int(x) for x in temps.split(":"))
+                minutes = 60 * h + m
+            bib = num(cell("Dossard"))
+            want.append((p["page_id"], pos, num(cell("Class.")),
+                         (cell("Nom") or "") + " " + (cell("Club") or ""), temps,
+                         bib if bib is not None else num(cell("Categ.")), minutes))
+    assert got == sorted(want)

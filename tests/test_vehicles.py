@@ -66,3 +66,15 @@ def test_catalog_merge_is_order_independent(spark, data_root):
     twice = v.merge_catalog(v.merge_catalog(None, b), a.unionByName(b))
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
     assert once.groupBy("cnit").count().where("count > 1").count() <= once.count()
+
+
+def test_header_map_flags(spark, data_root):
+    rows = v.vehicle_header_map(spark, f"{data_root}/odd").collect()
+    raw = v.read_specs(spark, f"{data_root}/odd").columns
+    assert [r.raw_name for r in sorted(rows, key=lambda r: r.position)] == raw
+    for r in rows:
+        assert r.clean_name == v.clean_header(r.raw_name)
+        assert r.kept == (r.clean_name in v.KEPT_COLUMNS)
+        assert r.collides == (sum(1 for x in rows if x.clean_name == r.clean_name) > 1)
+    # made-up headers: an accent and a space that fold onto an existing name
+    assert v.clean_header("Marqué à-b") == "Marque_a_b"
