@@ -76,5 +76,5 @@ def test_header_map_flags(spark, data_root):
         assert r.clean_name == v.clean_header(r.raw_name)
         assert r.kept == (r.clean_name in v.KEPT_COLUMNS)
         assert r.collides == (sum(1 for x in rows if x.clean_name == r.clean_name) > 1)
-    # made-up headers: an accent and a space that fold onto an existing name
+    # a made-up header with accents, a space and a dash
     assert v.clean_header("Marqué à-b") == "Marque_a_b"
