@@ -112,18 +112,21 @@ def sheet_meta(rows: DataFrame) -> DataFrame:
     return meta.withColumn("slots", measure_slots(F.col("header")))
 
 
-def data_rows(rows: DataFrame, kinds: list[str] | None = None, years: list[int] | None = None) -> DataFrame:
+def data_rows(rows: DataFrame, kinds: list[str] | None = None, years: list[int] | None = None,
+              spread: bool | None = None) -> DataFrame:
     """Data rows (after the header, footer excluded) with their sheet attributes and header.
 
     Adds ``pos``, the 0-based position among the sheet's data rows.  Filters on
-    kind and year are applied before the per-sheet aggregation.
+    kind and year are applied before the per-sheet aggregation.  ``spread``
+    overrides the check for a single-split scan (pass it when ``rows`` is not
+    a plain scan).
     """
     r = with_sheet_attributes(rows)
     if kinds is not None:
         r = r.where(F.col("kind").isin(*kinds))
     if years is not None:
         r = r.where(F.col("year").isin(*years))
-    r = spread_small(r)
+    r = spread_small(r, spread)
     meta = sheet_meta(r.select("workbook", "sheet", "row_num", "cells"))
     body = r.where(F.col("row_num") > HEADER_ROW).join(meta, ["workbook", "sheet"])
     return body.where(F.col("row_num") < F.col("last_row")).withColumn(
@@ -182,8 +185,9 @@ def _measure_name(label: Column) -> Column:
 
 # ---------------------------------------------------------------- class facts
 
-def _class_rows(rows: DataFrame, levels: list[str], years: list[int] | None) -> DataFrame:
-    d = data_rows(rows, kinds=levels, years=years)
+def _class_rows(rows: DataFrame, levels: list[str], years: list[int] | None,
+                spread: bool | None = None) -> DataFrame:
+    d = data_rows(rows, kinds=levels, years=years, spread=spread)
     keys = {lvl: class_key_headers(lvl) for lvl in levels}
     code = label = rate = None
     for lvl, (c_name, l_name, r_name) in keys.items():
@@ -200,14 +204,14 @@ def _class_rows(rows: DataFrame, levels: list[str], years: list[int] | None) ->
 
 
 def paired_class_rows(rows: DataFrame, levels: list[str] = CLASS_LEVELS,
-                      years: list[int] | None = None) -> DataFrame:
+                      years: list[int] | None = None, spread: bool | None = None) -> DataFrame:
     """The k-th head data row next to the k-th tail data row of each fund, year and level.
 
     Keys come from the head row; the measures of both rows are concatenated.
     Surplus rows of the longer half are dropped, and a year and level missing
     a half has no pair at all.
     """
-    c = _class_rows(rows, levels, years)
+    c = _class_rows(rows, levels, years, spread)
     head = c.where(F.col("half") == "head").select(
         "fund", "year", "level", "pos", F.col("row_num").alias("row_pos"), "code", "label", "rate",
         F.col("measures").alias("_hm"))
@@ -233,13 +237,14 @@ def _valid_code(code: Column, level: Column) -> Column:
     return code.isNotNull() & expr
 
 
-def class_facts(rows: DataFrame, levels: list[str] = CLASS_LEVELS, years: list[int] | None = None) -> DataFrame:
+def class_facts(rows: DataFrame, levels: list[str] = CLASS_LEVELS, years: list[int] | None = None,
+                spread: bool | None = None) -> DataFrame:
     """Monthly facts per fund, level, code, label, rate and month from positionally paired halves.
 
     Codes are stripped of Unicode white space and must have the level's length;
     cells are numbers rounded half-to-even at 2 decimals before summing.
     """
-    p = paired_class_rows(rows, levels, years).withColumn("code", ustrip(F.col("code")))
+    p = paired_class_rows(rows, levels, years, spread).withColumn("code", ustrip(F.col("code")))
     p = p.where(_valid_code(F.col("code"), F.col("level"))
                 & F.col("label").isNotNull() & F.col("rate").isNotNull())
     long = p.select("fund", "level", "code", "label", "rate", F.explode("measures").alias("m")) \

@@ -81,7 +81,8 @@ def _facts_compute(rows: DataFrame) -> DataFrame:
     # a row sent again later replaces its earlier copy
     latest = rows.groupBy("workbook", "sheet", "row_num").agg(F.max("_batch").alias("_batch"))
     current = rows.join(latest, ["workbook", "sheet", "row_num", "_batch"], "left_semi")
-    facts = reimbursement.class_facts(current.select("workbook", "sheet", "row_num", "cells"))
+    # landed rows are spread over one folder per group and batch, so no extra spreading
+    facts = reimbursement.class_facts(current.select("workbook", "sheet", "row_num", "cells"), spread=False)
     year = F.year("month")
     return facts.withColumns({"_fund": F.col("fund"), "_year": year, "_level": F.col("level")})
 
