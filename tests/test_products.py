@@ -108,3 +108,23 @@ def test_header_validation_flags(spark, data_root, odd_rows):
         ok = header[:len(keys)] == keys and not bad and sorted(good) == expected
         assert (r.kind, r.n_cells, r.n_measures, list(r.bad_headers), r.ok) == \
             (kind, len(header), len(good), bad, ok)
+
+
+def test_rejected_sheets_and_skipped_halves_are_written(spark, data_root, tmp_path, odd_rows):
+    tables = f"{data_root}/odd"
+    out = str(tmp_path / "validation")
+    result = rb.sheet_header_validation(spark, tables, output_dir=out)
+    rejected = spark.read.parquet(f"{out}/rejected")
+    assert sorted(map(tuple, rejected.collect())) == sorted(map(tuple, result.where("NOT ok").collect()))
+    facts_out = str(tmp_path / "facts")
+    rb.class_monthly_facts(spark, tables, output_dir=facts_out)
+    skipped = {(r.fund, r.year, r.kind) for r in spark.read.parquet(f"{facts_out}/skipped").collect()}
+    halves = defaultdict(set)
+    for r in odd_rows:
+        m = re.match(r"^(\d{4})_(atc[2-5])_100_non_100$", r["sheet"])
+        w = re.match(r"^([^/]*)/\d{4}_(head|tail)\.xlsx$", r["workbook"])
+        if m and w:
+            halves[(w.group(1), int(m.group(1)), m.group(2))].add(w.group(2))
+    assert skipped == {k for k, v in halves.items() if v != {"head", "tail"}}
+    levels = sorted(p.name for p in (tmp_path / "facts" / "csv").iterdir() if p.is_dir())
+    assert levels == ["atc2", "atc3", "atc4", "atc5"]
