@@ -29,3 +29,10 @@ CASES = [
 def test_export_jobs_match_sql(spark, data_root, name, job, sql, which):
     tables = f"{data_root}/{which}"
     assert_same(job(spark, tables), duck(tables, sql))
+
+
+@pytest.mark.parametrize("block", [1, 7, 64])
+def test_running_total_is_exact_across_blocks(spark, data_root, block):
+    tables = f"{data_root}/odd"
+    got = exports.running_amount(exports.read_exports(spark, tables), block=block)
+    assert_same(got, duck(tables, exports.GROUP_CUMSUM_SQL))
