@@ -274,3 +274,29 @@ def test_positional_parse_follows_the_fixed_layout(spark, data_root, odd_pages):
                          (cell("Nom") or "") + " " + (cell("Club") or ""), temps,
                          bib if bib is not None else num(cell("Categ.")), minutes))
     assert got == sorted(want)
+
+
+def test_per_race_figures_match_numpy(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    res = race.race_results_clean(spark, tables).collect()
+    by_race, by_group = {}, {}
+    for r in res:
+        by_race.setdefault(r.page_id, []).append(r)
+        by_group.setdefault((r.page_id, r.groupe), []).append(r.temps_min)
+    for r in race.race_time_quartiles(spark, tables).collect():
+        xs = np.array([x.temps_min for x in by_race[r.page_id]])
+        assert np.allclose([r.q25, r.q50, r.q75], np.percentile(xs, [25, 50, 75]))
+    for r in race.race_time_describe(spark, tables).collect():
+        xs = np.array([getattr(x, r.column) for x in by_race[r.page_id] if getattr(x, r.column) is not None],
+                      dtype=float)
+        assert r["count"] == len(xs)
+        if len(xs):
+            assert math.isclose(r.mean, xs.mean()) and r.min == xs.min() and r.max == xs.max()
+            assert np.allclose([r.q25, r.q50, r.q75], np.percentile(xs, [25, 50, 75]))
+            assert (r.std is None) if len(xs) < 2 else math.isclose(r.std, xs.std(ddof=1))
+    for r in race.pace_group_centres(spark, tables).collect():
+        xs = np.array(by_group[(r.page_id, r.groupe)])
+        assert r.n == len(xs) and math.isclose(r.median, np.median(xs)) and math.isclose(r.mean, xs.mean())
+    for r in race.pace_group_quartiles(spark, tables).collect():
+        xs = np.array(by_group[(r.page_id, r.groupe)])
+        assert np.allclose([r.q25, r.q50, r.q75], np.percentile(xs, [25, 50, 75]))
