@@ -191,7 +191,7 @@ def normal_mean_ci(df: DataFrame, keys: list[str], value: str, z: float = 1.96)
                       F.when(ok, F.col("mean") + half).alias("hi"))
 
 
-def _poisson1(u: Column) -> Column:
+def poisson1_from_uniform(u: Column) -> Column:
     """A Poisson(1) draw from a uniform one, by inverting the cumulative distribution."""
     cdf, term, k = [], math.exp(-1.0), 0
     total = term
@@ -219,13 +219,18 @@ def bootstrap_mean_ci(df: DataFrame, keys: list[str], value: str, resamples: int
     """
     vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_x"))
     base = vals.groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias("n"),
-                                   F.avg("_x").alias("mean")).where(F.col("n") >= 2)
+                                   F.avg("_x").alias("mean"), F.min("_x").alias("_min"),
+                                   F.max("_x").alias("_max")).where(F.col("n") >= 2)
     draws = vals.select(*keys, "_x", F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))).alias("_r"))
-    draws = draws.withColumn("_w", _poisson1(F.rand(seed)))
+    # draw the uniform once into its own column: the Poisson lookup compares it with
+    # several edges, and repeating rand() there would draw a new number per comparison
+    draws = draws.withColumn("_u", F.rand(seed)).withColumn("_w", poisson1_from_uniform(F.col("_u")))
     sums = draws.groupBy(*keys, "_r").agg(F.sum(F.col("_w") * F.col("_x")).alias("_sx"),
                                           F.sum("_w").alias("_sw"))
     means = sums.where(F.col("_sw") > 0).select(*keys, (F.col("_sx") / F.col("_sw")).alias("_mean"))
     lo_p, hi_p = (1 - level) / 2, (1 + level) / 2
     ci = means.groupBy(*keys).agg(F.percentile("_mean", [lo_p, hi_p]).alias("_ci"))
-    return base.join(ci, keys).select(*keys, "n", "mean",
-                                      F.col("_ci")[0].alias("lo"), F.col("_ci")[1].alias("hi"))
+    # a resample mean lies within the group's range; clamp away floating-point rounding
+    lo = F.greatest(F.col("_ci")[0], F.col("_min"))
+    hi = F.least(F.col("_ci")[1], F.col("_max"))
+    return base.join(ci, keys).select(*keys, "n", "mean", lo.alias("lo"), hi.alias("hi"))

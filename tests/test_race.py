@@ -6,6 +6,7 @@ import math
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 import pytest
 
 from sheaf.operators import stats
@@ -300,3 +301,21 @@ def test_per_race_figures_match_numpy(spark, data_root):
     for r in race.pace_group_quartiles(spark, tables).collect():
         xs = np.array(by_group[(r.page_id, r.groupe)])
         assert np.allclose([r.q25, r.q50, r.q75], np.percentile(xs, [25, 50, 75]))
+
+
+def test_bootstrap_weights_are_poisson_one(spark):
+    df = spark.range(200_000).withColumn("_u", F.rand(17)).select(
+        stats.poisson1_from_uniform(F.col("_u")).alias("w"))
+    row = df.agg(F.avg("w").alias("m"), F.var_samp("w").alias("v"),
+                 F.avg((F.col("w") == 0).cast("double")).alias("p0")).first()
+    assert abs(row.m - 1) < 0.01 and abs(row.v - 1) < 0.02 and abs(row.p0 - math.exp(-1)) < 0.005
+
+
+def test_bootstrap_interval_has_the_normal_width(spark):
+    rng = np.random.default_rng(23)
+    xs = rng.normal(100.0, 15.0, 500)
+    df = _values(spark, {"a": xs.tolist()})
+    se = xs.std(ddof=1) / math.sqrt(len(xs))
+    widths = [r.hi - r.lo for seed in (1, 2, 3)
+              for r in stats.bootstrap_mean_ci(df, ["g"], "x", seed=seed).collect()]
+    assert abs(np.mean(widths) / (2 * 1.96 * se) - 1) < 0.08
