@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from sheaf.llm.words import from_planes, planes
 
 #: Buckets for each shuffle partition; small buckets even out and fit a worker's memory.
-BUCKETS_PER_PARTITION = 8
+BUCKETS_PER_PARTITION = 2
 
 #: One row of packed records: runs of equal owners, then a column of numbers for each record.
 PACKED = "bucket int, owners binary, runs binary, places binary, hashes binary"
