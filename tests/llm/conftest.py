@@ -1,9 +1,14 @@
-"""A folder for checkpoints and intermediate tables of the local test session."""
+"""Settings shared by the tests of this folder."""
+
+import os
 
 import pytest
 
 
-@pytest.fixture(scope="session", autouse=True)
-def shared_folder(spark, tmp_path_factory):
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+@pytest.fixture(scope="session")
+def tokenizer_file():
+    """The word-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    return os.path.join(folder, "word_bpe_49k.json")
