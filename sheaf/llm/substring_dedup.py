@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheaf.llm.exchange import PACKED, bucket_count, pack, unpack
-from sheaf.llm.words import WHITE_SPACE, chunks, joined, split_words, window_hashes, word_hashes
+from sheaf.llm.words import WHITE_SPACE, chunks, intervals, joined, split_words, window_hashes, word_hashes
 from sheaf.sources.tables import read_table
 
 WINDOW_WORDS = 13
@@ -83,16 +83,9 @@ def _without(docs: pa.Table, rows: pa.Table, width: int) -> pa.Table:
             np.add.at(change, at + width, -1)
         gone = np.cumsum(change)[: len(words.start)] > 0
         text = words.text_of()
-        edge = np.concatenate([[True], text[1:] != text[:-1]])[: len(text)]
-        begins = np.flatnonzero(gone & (edge | ~np.concatenate([[False], gone[:-1]])[: len(gone)]))
-        last = np.concatenate([edge[1:], [True]])[: len(text)]
-        ends = np.flatnonzero(gone & (last | ~np.concatenate([gone[1:], [False]])[: len(gone)]))
-        spans = np.searchsorted(begins, words.first).astype(np.int32)
-        lists = [pa.ListArray.from_arrays(spans, (x - words.first[text[x]] + more).astype(np.int32))
-                 for x, more in ((begins, 0), (ends, 1))]
         removed = np.bincount(text[gone], minlength=len(ids)).astype(np.int64)
         out.append(pa.RecordBatch.from_arrays(
-            [chunk["doc_id"], pa.array(words.counts), pa.array(removed), *lists,
+            [chunk["doc_id"], pa.array(words.counts), pa.array(removed), *intervals(words, gone),
              joined(words, ~gone).cast(pa.string())],
             ["doc_id", "n_words", "n_removed", "removed_from", "removed_to", "kept_text"]))
     return pa.Table.from_batches(out, None if out else _EMPTY)

@@ -161,3 +161,16 @@ def joined(words: Words, keep: np.ndarray) -> pa.Array:
     bounds = np.concatenate([[0], np.cumsum(size)]).astype(np.int64)
     out = data[np.cumsum(change[:-2], dtype=np.int8).astype(bool)]
     return pa.LargeStringArray.from_buffers(texts, pa.py_buffer(bounds), pa.py_buffer(out))
+
+
+def intervals(words: Words, marked: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """For each text, where its maximal runs of marked words begin and end (word positions, ends exclusive)."""
+    text = words.text_of()
+    edge = np.concatenate([[True], text[1:] != text[:-1], [True]])
+    before = np.concatenate([[False], marked])[: len(marked)]
+    after = np.concatenate([marked, [False]])[1:]
+    begin = np.flatnonzero(marked & (edge[: len(marked)] | ~before))
+    end = np.flatnonzero(marked & (edge[1 : len(marked) + 1] | ~after))
+    bounds = np.searchsorted(begin, words.first).astype(np.int32)
+    return tuple(pa.ListArray.from_arrays(bounds, (x - words.first[text[x]] + more).astype(np.int32))
+                 for x, more in ((begin, 0), (end, 1)))
