@@ -49,10 +49,10 @@ class Words:
 
 
 def utf8_parts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes and offsets of a string array; a null text has no bytes."""
+    """Bytes and offsets of a string or binary array; a null has no bytes."""
+    texts = texts.cast(pa.large_binary())
     if texts.null_count:
-        texts = texts.fill_null("")
-    texts = texts.cast(pa.large_string())
+        texts = texts.fill_null(b"")
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     whole = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
@@ -120,7 +120,7 @@ def window_hashes(hashes: np.ndarray, first: np.ndarray, width: int) -> tuple[np
 
 def chunks(batches: Iterable[pa.RecordBatch], text: str = "text",
            most: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of the batches with about ``most`` text bytes; a longer text is a slice of its own."""
+    """Slices of the batches with at most ``most`` bytes in column ``text``; a longer text is a slice of its own."""
     for batch in batches:
         if not batch.num_rows:
             continue
