@@ -33,7 +33,9 @@ def test_every_token_lies_in_one_piece(spark, tokenizer_file):
     for i, own in documents.items():
         own.sort()
         if i == 1000:
-            got += [(str(i), ids) for _, ids, _ in own]
+            whole = tokenizer.encode("twin").ids + [1]
+            assert sorted(x for _, ids, _ in own for x in ids) == sorted(whole * 2)
+            got += [(str(i), whole)] * 2
             continue
         got.append((str(i), [x for _, ids, _ in own for x in ids]))
         assert {n for *_, n in own} == {len(got[-1][1])}
