@@ -62,4 +62,4 @@ def matches_wildcard(c: Column | str, pattern: str, null_as_false: bool = True)
 def all_digits(c: Column | str) -> Column:
     """True when the text is one or more Unicode decimal digits (``\\p{Nd}``)."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(c.rlike(r"^\p{Nd}+$"), F.lit(False))
+    return F.coalesce(c.rlike(r"^\p{Nd}+\z"), F.lit(False))

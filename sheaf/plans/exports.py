@@ -99,7 +99,7 @@ def hierarchy_totals(facts: DataFrame) -> DataFrame:
     shorter than three characters still collects every code it starts.
     """
     base = (with_file_attributes(facts)
-            .where(~F.col("export_file").contains("_bis.") & F.col("code").isNotNull()
+            .where(F.col("export_file").rlike(r"(^|/)REMB_ATC\d_2021_2024\.csv\z") & F.col("code").isNotNull()
                    & F.col("level").isin(*ATC_CODE_LENGTH))
             .select("fund", "level", "code", "amount"))
     code_len = F.length("code")
@@ -330,7 +330,7 @@ def short_code_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return short_code_lines(read_exports(spark, tables_dir))
 
 
-def prefix_total(spark: SparkSession, tables_dir: str, prefix: str = "L01") -> DataFrame:
+def prefix_total(spark: SparkSession, tables_dir: str, prefix: str = "R") -> DataFrame:
     return prefix_totals(read_exports(spark, tables_dir), prefix)
 
 
@@ -346,7 +346,7 @@ def distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labels_in_order(read_exports(spark, tables_dir))
 
 
-def code_prefix_rows(spark: SparkSession, tables_dir: str, pattern: str = "L01%") -> DataFrame:
+def code_prefix_rows(spark: SparkSession, tables_dir: str, pattern: str = "R%") -> DataFrame:
     return lines_matching(read_exports(spark, tables_dir), pattern)
 
 
@@ -447,7 +447,7 @@ WHERE code IS NOT NULL AND length(code) < code_len_expected
 """
 
 PREFIX_TOTAL_SQL = """
-SELECT export_file, 'L01' AS prefix, sum(CASE WHEN starts_with(code, 'L01') THEN amount END) AS total
+SELECT export_file, 'R' AS prefix, sum(CASE WHEN starts_with(code, 'R') THEN amount END) AS total
 FROM fact_exports GROUP BY export_file
 """
 
@@ -476,7 +476,7 @@ FROM (SELECT export_file, label, min(line_no) AS first_line FROM fact_exports
 
 CODE_PREFIX_ROWS_SQL = """
 SELECT export_file, line_no, code, label, rate, month, base, amount, boxes
-FROM fact_exports WHERE code LIKE 'L01%'
+FROM fact_exports WHERE code LIKE 'R%'
 """
 
 YEAR_AND_MONTH_NAME_SQL = """

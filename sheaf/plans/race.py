@@ -112,18 +112,19 @@ def results(pages: DataFrame) -> DataFrame:
     return finisher_rows(pages_in_use(pages), needs_spread(pages)).select(*RESULT_COLUMNS)
 
 
-def positional_results(pages: DataFrame, skip: int = BANNER_ROWS, keep_rows: int = 86) -> DataFrame:
-    """The layout-bound parse: a fixed slice of rows, header promotion and a bib repair.
+def positional_results(pages: DataFrame, skip: int = BANNER_ROWS, keep_rows: int | None = None) -> DataFrame:
+    """The layout-bound parse: rows after the banner, header promotion and a bib repair.
 
     Empty cells are dropped, so when the club cell is empty every later cell
-    shifts one place left and the bib lands under ``Categ.``.  Rows
-    ``skip .. skip + keep_rows - 1`` are kept, the first of them becomes the
-    header, and the bib is taken from ``Dossard`` when numeric, else from
-    ``Categ.``.  Rows whose time is not ``h:m:s`` keep NULL minutes.
+    shifts one place left and the bib lands under ``Categ.``.  The first row
+    after ``skip`` banner rows becomes the header; all rows after it are kept,
+    or those of the first ``keep_rows`` (header included) if given.  The bib is
+    taken from ``Dossard`` when numeric, else from ``Categ.``.  Rows whose time is not ``h:m:s`` keep NULL minutes.
     """
     used = pages_in_use(pages).select("page_id", "url", "html")
-    rows = extract_rows(used, drop_empty=True, keep=["url"], spread=needs_spread(pages)).where(
-        F.col("row_idx").between(skip, skip + keep_rows - 1))
+    rows = extract_rows(used, drop_empty=True, keep=["url"], spread=needs_spread(pages)).where(F.col("row_idx") >= skip)
+    if keep_rows is not None:
+        rows = rows.where(F.col("row_idx") < skip + keep_rows)
     header = F.max(F.when(F.col("row_idx") == skip, F.col("cells"))).over(Window.partitionBy("page_id"))
     body = rows.withColumn("_header", header).where(
         (F.col("row_idx") > skip) & F.col("_header").isNotNull())

@@ -386,7 +386,8 @@ def vehicle_catalog_upsert(spark: SparkSession, tables_dir: str, catalog_dir: st
     return spark.read.parquet(target)
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
+def _versions(spark: SparkSession, root: str, finished: bool = True) -> list[int]:
+    """Numbers of the version folders, without those of interrupted loads unless ``finished`` is false."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(root)
@@ -396,14 +397,14 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
     out = []
     for st in fs.listStatus(path):
         name = st.getPath().getName()
-        ok = fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+        ok = not finished or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
         if name.startswith("v") and name[1:].isdigit() and ok:
             out.append(int(name[1:]))
     return sorted(out)
 
 
 def _next_version(spark: SparkSession, root: str) -> int:
-    v = _versions(spark, root)
+    v = _versions(spark, root, finished=False)
     return (v[-1] + 1) if v else 0
 
 

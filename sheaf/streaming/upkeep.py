@@ -5,7 +5,8 @@ Each micro-batch of the input stream is handled in ``foreachBatch``:
 1. the batch is appended to a *landing* table partitioned by group and batch
    id (dynamic partition overwrite, so a batch replayed after a restart
    replaces its own partitions instead of adding rows twice);
-2. the groups touched by the batch are listed (a small, bounded set);
+2. the landed rows of the groups in the batch are selected by a join on the
+   partition columns;
 3. the result of those groups is recomputed from all their landed rows with
    the same batch job used for whole tables, and written to the *target*
    table with dynamic partition overwrite, replacing exactly those groups.
@@ -19,6 +20,8 @@ restarting replays at most the unfinished batch, which is idempotent.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,21 +30,6 @@ BATCH_COL = "_batch"
 PLACEHOLDER_COL = "_placeholder"
 
 
-# Up to this many touched groups are spelled out as a partition filter.
-MAX_LISTED_GROUPS = 2000
-
-
-def _group_predicate(group_cols: list[str], touched: list[tuple]):
-    pred = None
-    for values in touched:
-        term = None
-        for col, val in zip(group_cols, values):
-            t = F.col(col).isNull() if val is None else (F.col(col) == F.lit(val))
-            term = t if term is None else term & t
-        pred = term if pred is None else pred | term
-    return pred
-
-
 def _dynamic(writer):
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
@@ -52,16 +40,14 @@ def upkeep_batch(batch: DataFrame, batch_id: int, landing_dir: str, target_dir:
     spark = batch.sparkSession
     landed = batch.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
     _dynamic(landed.write.partitionBy(*group_cols, BATCH_COL)).parquet(landing_dir)
-    touched = [tuple(r) for r in batch.select(*group_cols).distinct().collect()]
-    if not touched:
+    if batch.isEmpty():
         return
-    keys = spark.createDataFrame(touched, batch.select(*group_cols).schema)
+    keys = batch.select(*group_cols).distinct()
     landed_all = spark.read.parquet(landing_dir)
-    if len(touched) <= MAX_LISTED_GROUPS:
-        # a literal predicate on partition columns: only the touched groups' folders are listed and read
-        rows = landed_all.where(_group_predicate(group_cols, touched))
-    else:
-        rows = landed_all.join(F.broadcast(keys), group_cols, "left_semi")
+    # The groups are partition columns, so this join lets Spark skip the folders of all other groups.
+    touched = keys.select(*[F.col(c).alias(f"_{c}") for c in group_cols])
+    same_group = reduce(and_, [landed_all[c].eqNullSafe(touched[f"_{c}"]) for c in group_cols])
+    rows = landed_all.join(touched, same_group, "left_semi")
     result = compute(rows)
     placeholders = keys
     for name, dtype in result.dtypes:

@@ -36,3 +36,11 @@ def test_running_total_is_exact_across_blocks(spark, data_root, block):
     tables = f"{data_root}/odd"
     got = exports.running_amount(exports.read_exports(spark, tables), block=block)
     assert_same(got, duck(tables, exports.GROUP_CUMSUM_SQL))
+
+
+def test_hierarchy_uses_the_four_level_files_only(spark):
+    row = lambda name, amount: (f"f/{name}", 1, "A01", "l", "65%", None, 1.0, amount, 1.0)
+    schema = "export_file string, line_no bigint, code string, label string, rate string, month date, base double, amount double, boxes double"
+    facts = spark.createDataFrame([row("REMB_ATC2_2021_2024.csv", 5.0), row("REMB_ATC2_2021_2024_bis.csv", 7.0),
+                                   row("OLD_REMB_ATC2_2021_2024.csv", 9.0), row("REMB_ATC2_2020.csv", 11.0)], schema)
+    assert [r.total_atc2 for r in exports.hierarchy_totals(facts).collect()] == [5.0]

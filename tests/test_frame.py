@@ -79,3 +79,8 @@ def test_text_helpers(spark):
     assert pick("S01E%") == ["S01EA"]
     assert pick("L0_") == ["L01"]
     assert pick("%1%") == ["L01", "L01A", "S01EA"]
+
+
+def test_all_digits_sees_a_line_break(spark):
+    df = spark.createDataFrame([("123",), ("123\n",), ("\u0663",), ("",), (None,)], "c string")
+    assert [r[0] for r in df.select(all_digits("c")).collect()] == [True, False, True, False, False]

@@ -258,7 +258,7 @@ def test_positional_parse_follows_the_fixed_layout(spark, data_root, odd_pages):
     for p in odd_pages:
         if p["page_id"] not in used:
             continue
-        rows = parse_table_rows(p["html"])[race.BANNER_ROWS:race.BANNER_ROWS + 86]
+        rows = parse_table_rows(p["html"])[race.BANNER_ROWS:]
         if not rows:
             continue
         header, body = rows[0], rows[1:]
@@ -277,6 +277,18 @@ def test_positional_parse_follows_the_fixed_layout(spark, data_root, odd_pages):
     assert got == sorted(want)
 
 
+def test_positional_parse_keeps_every_runner(spark):
+    # A made-up page with more runners than the usual page has.
+    cells = lambda *texts: "<tr>" + "".join(f"<span>{t}</span>" for t in texts) + "</tr>"
+    header = cells("Pos", "Class.", "Temps", "Nom", "Club", "Categ.", "Dossard", "Sexe")
+    html = cells("banner") * race.BANNER_ROWS + header + "".join(
+        cells(i, i, "1:02:03", f"N{i}", "C", "S", i + 500, "M") for i in range(1, 151))
+    page = spark.sql("SELECT 1L AS page_id, 'u' AS url, timestamp'2024-05-01 10:00:00' AS fetched_at, 200 AS http_status").selectExpr(
+        "*", f"'{html}' AS html")
+    assert sorted(r.dossard for r in race.positional_results(page).collect()) == list(range(501, 651))
+    assert race.positional_results(page, keep_rows=86).count() == 85
+
+
 def test_per_race_figures_match_numpy(spark, data_root):
     tables = f"{data_root}/sf0.01"
     res = race.race_results_clean(spark, tables).collect()

@@ -78,3 +78,11 @@ def test_header_map_flags(spark, data_root):
         assert r.collides == (sum(1 for x in rows if x.clean_name == r.clean_name) > 1)
     # a made-up header with accents, a space and a dash
     assert v.clean_header("Marqué à-b") == "Marque_a_b"
+
+
+def test_catalog_load_after_an_interrupted_one(spark, data_root, tmp_path):
+    tables, root = f"{data_root}/odd", tmp_path / "catalog"
+    before = v.vehicle_catalog_upsert(spark, tables, str(root)).count()
+    (root / "v000001").mkdir()  # what an interrupted load leaves: a version folder without its success mark
+    assert v.vehicle_catalog_upsert(spark, tables, str(root)).count() == before
+    assert (root / "v000002" / "_SUCCESS").exists()
