@@ -6,8 +6,8 @@ The join uses relations between sets to skip work:
 * A set that shares too few of its shingles with any other has no partner.
 * The remaining sets have an inverted index on their rarest shared shingles.
   An entry is skipped where its position or size rules a match out.
-* In each list only a few leaders are compared with all entries.  An entry that
-  is similar to a leader takes over the leader's group, so entries of one
+* In each list only one leader is compared with all entries.  An entry that is
+  similar to the leader takes over the leader's group, so entries of one
   group need not be compared with each other.  Only entries of different
   groups are.
 """
@@ -148,10 +148,11 @@ def _similar_sets(sets: DataFrame, similarity: int) -> DataFrame:
     entries = materialize(sets.mapInArrow(partial(_entries, similarity=similarity),
                                           "shingle bigint, set_id bigint, size bigint, left bigint"), "index_entries")
     entry = F.struct("set_id", "size", "left")
-    leaders = entries.groupBy("shingle").agg(F.count("*").alias("n"), F.array_distinct(F.array(
-        F.min(entry), F.max(entry), F.min_by(entry, F.xxhash64("set_id")))).alias("leaders")).where("n > 1")
-    led = entries.alias("b").join(leaders, "shingle").select("b.*", F.explode("leaders").alias("a"))
-    pairs = led.select("a", F.struct("set_id", "size", "left").alias("b")).where("a.set_id <> b.set_id").where(_may_match("a", "b", similarity))
+    # The leader of a list is its entry with the smallest hash, so lists of the same sets mostly share one.
+    leaders = entries.groupBy("shingle").agg(
+        F.count("*").alias("n"), F.min_by(entry, F.xxhash64("set_id")).alias("a")).where("n > 1")
+    pairs = (entries.join(leaders, "shingle").select("a", entry.alias("b"))
+             .where("a.set_id <> b.set_id").where(_may_match("a", "b", similarity)))
     ordered = lambda x: x.select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b"))
     links = _links(ordered(pairs), sets, similarity)
     groups = connected_components(links)
