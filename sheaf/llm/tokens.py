@@ -16,6 +16,9 @@ from sheaf.llm.words import chunks
 #: Text bytes tokenized at once: most words of a larger piece are repeats, which cost one look-up.
 TOKENIZED_BYTES = 12 << 20
 
+#: Words whose ids a Python worker remembers; the frequent ones come first.  Others are encoded again.
+KNOWN_WORDS = 200_000
+
 LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
 
 
@@ -27,6 +30,11 @@ def _tokenizer(definition: str):
     return Tokenizer.from_str(definition)
 
 
+@cache
+def _known_words(definition: str) -> dict[str, list[int]]:
+    return {}
+
+
 def vocabulary_size(definition: str) -> int:
     return _tokenizer(definition).get_vocab_size()
 
@@ -52,9 +60,14 @@ def _plain_ids(words: list[str], definition: str) -> tuple[np.ndarray, np.ndarra
     from tokenizers.pre_tokenizers import ByteLevel
 
     tokenize, as_bytes = _tokenizer(definition).model.tokenize, ByteLevel(add_prefix_space=False, use_regex=False)
+    known = _known_words(definition)
     flat, size = array("I"), array("I")
     for word in words:
-        found = [token.id for token in tokenize(word if word.isascii() else as_bytes.pre_tokenize_str(word)[0][0])]
+        found = known.get(word)
+        if found is None:
+            found = [token.id for token in tokenize(word if word.isascii() else as_bytes.pre_tokenize_str(word)[0][0])]
+            if len(known) < KNOWN_WORDS:
+                known[word] = found
         flat.extend(found)
         size.append(len(found))
     return np.array(flat, np.int64), np.array(size, np.int64)
