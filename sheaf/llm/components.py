@@ -15,7 +15,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     then that label's own label, so labels travel twice as far each time.
     Rounds are written tables: a lost executor costs one round at most.
     """
-    both = materialize(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
+    # All smaller neighbours of a node are tied to the smallest one instead of to the node:
+    # the components stay, and a large group keeps about one link for each node.
+    down = materialize(links.select(F.greatest("a", "b").alias("b"), F.least("a", "b").alias("a")).distinct(), "links")
+    least = down.groupBy("b").agg(F.min("a").alias("m"))
+    tied = least.select(F.col("m").alias("a"), "b").union(
+        down.join(least, "b").where("a <> m").select(F.col("m").alias("a"), F.col("a").alias("b"))).distinct()
+    both = materialize(tied.union(tied.select("b", "a")), "links")
     labels = materialize(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("component"))
                          .withColumnRenamed("a", "node"), "labels")
     while True:
