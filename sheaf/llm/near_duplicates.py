@@ -6,10 +6,10 @@ The join uses relations between sets to skip work:
 * A set that shares too few of its shingles with any other has no partner.
 * The remaining sets have an inverted index on their rarest shared shingles.
   An entry is skipped where its position or size rules a match out.
-* In each list only one leader is compared with all entries.  An entry that is
-  similar to the leader takes over the leader's group, so entries of one
-  group need not be compared with each other.  Only entries of different
-  groups are.
+* A set is first compared with one leader of its lists, then with a few members
+  of each list's largest group.  A set that is similar to one of them takes
+  over its group, so entries of one group need not be compared with each
+  other.  Only entries that are then still in different groups are.
 """
 
 from __future__ import annotations
@@ -33,6 +33,9 @@ SHINGLE_WORDS = 5
 #: Least similarity in percent.
 SIMILARITY = 75
 
+#: Members of a list's largest group that other sets meet before the full comparison; affects speed only.
+MEMBERS_MET = 16
+
 
 def _shingle_sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct shingles of all texts (text index and hash, in order), set sizes, and a key of each set."""
@@ -139,34 +142,49 @@ def _similar(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.
 
 def _links(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     side = lambda x: sets.select(F.col("set_id").alias(x), F.col("size").alias(f"{x}_size"), F.col("shingles").alias(f"{x}_shingles"))
-    return materialize(pairs.distinct().join(side("a"), "a").join(side("b"), "b").mapInArrow(
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return materialize(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(
         partial(_similar, similarity=similarity), "a bigint, b bigint"), "similar_sets")
 
 
+def _open_entries(entries: DataFrame, links: DataFrame) -> DataFrame:
+    """Entries of lists that hold several groups, with their own group and the list's largest (``main``)."""
+    groups = connected_components(links)
+    grouped = entries.join(groups, F.col("set_id") == F.col("node"), "left").select(
+        "shingle", "set_id", "size", "left", F.coalesce("component", "set_id").alias("group"))
+    by_group = grouped.groupBy("shingle", "group").agg(F.count("*").alias("n"))
+    main = by_group.groupBy("shingle").agg(
+        F.max_by("group", F.struct("n", "group")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
+    return materialize(grouped.join(main, "shingle").drop("groups"), "open_entries")
+
+
 def _similar_sets(sets: DataFrame, similarity: int) -> DataFrame:
     """Groups (``node``, ``component``) of the candidate sets."""
     entries = materialize(sets.mapInArrow(partial(_entries, similarity=similarity),
                                           "shingle bigint, set_id bigint, size bigint, left bigint"), "index_entries")
     entry = F.struct("set_id", "size", "left")
-    # The leader of a list is its entry with the smallest hash, so lists of the same sets mostly share one.
-    leaders = entries.groupBy("shingle").agg(
-        F.count("*").alias("n"), F.min_by(entry, F.xxhash64("set_id")).alias("a")).where("n > 1")
-    pairs = (entries.join(leaders, "shingle").select("a", entry.alias("b"))
-             .where("a.set_id <> b.set_id").where(_may_match("a", "b", similarity)))
-    ordered = lambda x: x.select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b"))
-    links = _links(ordered(pairs), sets, similarity)
-    groups = connected_components(links)
-
-    # What no leader has settled: entries of one list in different groups.
-    grouped = entries.join(groups, F.col("set_id") == F.col("node"), "left").select(
-        "shingle", "set_id", "size", "left", F.coalesce("component", "set_id").alias("group"))
-    by_group = grouped.groupBy("shingle", "group").agg(F.count("*").alias("n"))
-    main = by_group.groupBy("shingle").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    open_ = grouped.join(main, "shingle")
-    strays = open_.where("group <> main")
-    rest = (strays.alias("a").join(open_.alias("b"), F.col("a.shingle") == F.col("b.shingle"))
-            .where("a.group <> b.group").where(_may_match("a", "b", similarity)))
-    return connected_components(links.union(_links(ordered(rest), sets, similarity)))
+    any_order = F.xxhash64("set_id")
+    ids = (F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
+
+    # Each set meets one leader: that of most of its lists.
+    leaders = entries.groupBy("shingle").agg(F.count("*").alias("n"), F.min_by(entry, any_order).alias("a")).where("n > 1")
+    met = (entries.join(leaders, "shingle").select("a", entry.alias("b"))
+           .where("a.set_id <> b.set_id").where(_may_match("a", "b", similarity)).groupBy(*ids).agg(F.count("*").alias("lists")))
+    links = _links(met.groupBy("b").agg(F.min_by("a", F.struct(-F.col("lists"), F.xxhash64("a"))).alias("a")), sets, similarity)
+
+    # Sets outside a list's largest group meet some members of it; most that belong there join it here.
+    open_ = _open_entries(entries, links)
+    members = open_.where("group = main").groupBy("shingle", F.pmod(any_order, F.lit(MEMBERS_MET))).agg(
+        F.min_by(entry, any_order).alias("b"))
+    some = (open_.where("group <> main").select("shingle", entry.alias("a")).join(members, "shingle")
+            .where(_may_match("a", "b", similarity)).select(*ids))
+    links = links.union(_links(some, sets, similarity))
+
+    # What is left has to be compared in full: entries of one list in different groups.
+    open_ = _open_entries(entries, links)
+    rest = (open_.where("group <> main").alias("a").join(open_.alias("b"), F.col("a.shingle") == F.col("b.shingle"))
+            .where("a.group <> b.group").where(_may_match("a", "b", similarity)).select(*ids))
+    return connected_components(links.union(_links(rest, sets, similarity)))
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
