@@ -23,6 +23,7 @@ Design for size:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,7 +64,8 @@ PRODUCT_KEYS = [
 ]
 RATE_HEADER = "Taux de remboursement"
 
-FACT_COLUMNS = ["fund", "level", "code", "label", "rate", "month", "base", "boxes", "amount"]
+FACT_KEYS = ["fund", "level", "code", "label", "rate", "month"]
+FACT_COLUMNS = [*FACT_KEYS, "base", "boxes", "amount"]
 
 
 def class_key_headers(level: str) -> list[str]:
@@ -222,11 +224,11 @@ def paired_class_rows(rows: DataFrame, levels: list[str] = CLASS_LEVELS,
                          F.concat("_hm", "_tm").alias("measures"))
 
 
-def _monthly_sums(long: DataFrame) -> DataFrame:
-    """Sum each measure per fact key; keep keys with at least one value."""
-    agg = long.groupBy("fund", "level", "code", "label", "rate", "month").agg(
+def _monthly_sums(long: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Sum each measure per fact key (and ``extra`` columns); keep keys with at least one value."""
+    agg = long.groupBy(*extra, *FACT_KEYS).agg(
         *[F.sum(F.when(F.col("measure") == m, F.col("value"))).alias(m) for m in ("base", "boxes", "amount")])
-    return agg.where(F.coalesce("base", "boxes", "amount").isNotNull()).select(*FACT_COLUMNS)
+    return agg.where(F.coalesce("base", "boxes", "amount").isNotNull()).select(*extra, *FACT_COLUMNS)
 
 
 def _valid_code(code: Column, level: Column) -> Column:
@@ -238,21 +240,24 @@ def _valid_code(code: Column, level: Column) -> Column:
 
 
 def class_facts(rows: DataFrame, levels: list[str] = CLASS_LEVELS, years: list[int] | None = None,
-                spread: bool | None = None) -> DataFrame:
+                spread: bool | None = None, by_year: bool = False) -> DataFrame:
     """Monthly facts per fund, level, code, label, rate and month from positionally paired halves.
 
     Codes are stripped of Unicode white space and must have the level's length;
     cells are numbers rounded half-to-even at 2 decimals before summing.
+    With ``by_year`` the facts of each sheet year stay apart, in a column
+    ``year``: a sheet may also name months of another year.
     """
+    extra = ["year"] if by_year else []
     p = paired_class_rows(rows, levels, years, spread).withColumn("code", ustrip(F.col("code")))
     p = p.where(_valid_code(F.col("code"), F.col("level"))
                 & F.col("label").isNotNull() & F.col("rate").isNotNull())
-    long = p.select("fund", "level", "code", "label", "rate", F.explode("measures").alias("m")) \
-        .select("fund", "level", "code", "label", "rate", F.col("m.measure").alias("measure"),
+    long = p.select(*extra, "fund", "level", "code", "label", "rate", F.explode("measures").alias("m")) \
+        .select(*extra, "fund", "level", "code", "label", "rate", F.col("m.measure").alias("measure"),
                 F.col("m.month").alias("month"),
                 round_half_even(parse_number(F.col("m.text"))).alias("value")) \
         .where(F.col("value").isNotNull())
-    return _monthly_sums(long)
+    return _monthly_sums(long, extra)
 
 
 def class_facts_by_key(rows: DataFrame, levels: list[str] = CLASS_LEVELS,

@@ -11,6 +11,7 @@ typing, statistics) is ordinary Spark.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -24,59 +25,86 @@ from sheaf.sources.tables import spread_small
 _CHUNK_ROWS = 4096
 
 
+# Elements that never have an end tag.
+_VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+# Start tags that close an open element of the same kind, unless a new table or list began in it.
+_SIBLINGS = {"tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "li": {"li"}}
+_CONTAINERS = {"table", "ul", "ol", "menu"}
+
+
 class _TableRows(HTMLParser):
     """Collects the text of cell elements inside row elements.
 
     A cell's text is all text below it, nested cells included, so an outer
-    cell repeats the text of the cells inside it.  A new row element closes a
-    row left open, as HTML's implied end tags do.
+    cell repeats the text of the cells inside it; an outer row likewise has the
+    cells of the rows inside it.  The end of an element closes everything left
+    open in it, and a new row or cell of a table closes its unclosed
+    predecessor, as HTML's implied end tags do.
     """
 
     def __init__(self, row_tag: str, cell_tag: str):
         super().__init__(convert_charrefs=True)
         self.row_tag = row_tag
         self.cell_tag = cell_tag
-        self.rows: list[list[str]] = []
-        self._row: list[list[str]] | None = None
-        self._open: list[list[str]] = []
+        self._rows: list[list[list[str]]] = []
+        self._open: list[str] = []
+        self._count: Counter[str] = Counter()
+        self._open_rows: list[list[list[str]]] = []
+        self._open_cells: list[list[str]] = []
 
     def handle_starttag(self, tag, attrs):
-        if tag == self.row_tag:
-            self._close_row()
-            self._row = []
-        elif tag == self.cell_tag and self._row is not None:
-            buf: list[str] = []
-            self._row.append(buf)
-            self._open.append(buf)
+        self._close_sibling(tag)
+        self._begin(tag)
+        if tag in _VOID:
+            self._end()
 
     def handle_startendtag(self, tag, attrs):
-        if tag == self.cell_tag and self._row is not None:
-            self._row.append([])
-        elif tag == self.row_tag:
-            self._close_row()
-            self.rows.append([])
+        self._begin(tag)
+        self._end()
 
     def handle_endtag(self, tag):
-        if tag == self.cell_tag:
-            if self._open:
-                self._open.pop()
-        elif tag == self.row_tag:
-            self._close_row()
+        if self._count[tag]:
+            while self._end() != tag:
+                pass
 
     def handle_data(self, data):
-        for buf in self._open:
-            buf.append(data)
-
-    def _close_row(self):
-        if self._row is not None:
-            self.rows.append(["".join(parts).strip() for parts in self._row])
-        self._row = None
-        self._open = []
+        for cell in self._open_cells:
+            cell.append(data)
+
+    def _close_sibling(self, tag):
+        siblings = _SIBLINGS.get(tag, {tag} if tag == self.row_tag else set())
+        if not any(self._count[t] for t in siblings):
+            return
+        for open_tag in reversed(self._open):
+            if open_tag in siblings:
+                self.handle_endtag(open_tag)
+                return
+            if open_tag in _CONTAINERS:
+                return
+
+    def _begin(self, tag):
+        self._open.append(tag)
+        self._count[tag] += 1
+        if tag == self.row_tag:
+            self._open_rows.append([])
+            self._rows.append(self._open_rows[-1])
+        elif tag == self.cell_tag:
+            self._open_cells.append([])
+            for row in self._open_rows:
+                row.append(self._open_cells[-1])
+
+    def _end(self) -> str:
+        tag = self._open.pop()
+        self._count[tag] -= 1
+        if tag == self.row_tag:
+            self._open_rows.pop()
+        elif tag == self.cell_tag:
+            self._open_cells.pop()
+        return tag
 
     def finish(self) -> list[list[str]]:
         self.close()
-        self._close_row()
-        return self.rows
+        return [["".join(cell).strip() for cell in row] for row in self._rows]
 
 
 def parse_table_rows(html: str | None, row_tag: str = "tr", cell_tag: str = "span",

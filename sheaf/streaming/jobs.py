@@ -82,9 +82,9 @@ def _facts_compute(rows: DataFrame) -> DataFrame:
     latest = rows.groupBy("workbook", "sheet", "row_num").agg(F.max("_batch").alias("_batch"))
     current = rows.join(latest, ["workbook", "sheet", "row_num", "_batch"], "left_semi")
     # landed rows are spread over one folder per group and batch, so no extra spreading
-    facts = reimbursement.class_facts(current.select("workbook", "sheet", "row_num", "cells"), spread=False)
-    year = F.year("month")
-    return facts.withColumns({"_fund": F.col("fund"), "_year": year, "_level": F.col("level")})
+    facts = reimbursement.class_facts(current.select("workbook", "sheet", "row_num", "cells"), spread=False,
+                                      by_year=True)
+    return facts.withColumnRenamed("year", "_year").withColumns({"_fund": F.col("fund"), "_level": F.col("level")})
 
 
 def maintain_class_facts(spark: SparkSession, source: str, root: str, files_per_batch: int = 1) -> DataFrame:
@@ -92,13 +92,15 @@ def maintain_class_facts(spark: SparkSession, source: str, root: str, files_per_
 
     A fund, year and level is recomputed from all its landed rows whenever a
     batch brings rows for it, so it contributes once both halves are present
-    and later rows replace its earlier facts.
+    and later rows replace its earlier facts.  Years are those of the sheets;
+    facts that two years' sheets give for one month are added up on reading.
     """
     stream = _with_group(sheet_rows_stream(spark, source, files_per_batch)) \
-        .where(F.col("_level").isin(*reimbursement.CLASS_LEVELS))
+        .where(F.col("_level").isin(*reimbursement.CLASS_LEVELS) & F.col("_year").isin(*reimbursement.YEARS))
     run_available(stream, f"{root}/landing", f"{root}/target", f"{root}/checkpoint", _GROUP,
                   _facts_compute)
-    return read_target(spark, f"{root}/target", reimbursement.FACT_COLUMNS)
+    target = read_target(spark, f"{root}/target", reimbursement.FACT_COLUMNS)
+    return target.groupBy(*reimbursement.FACT_KEYS).agg(*[F.sum(m).alias(m) for m in ("base", "boxes", "amount")])
 
 
 def class_facts_incremental(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

@@ -23,6 +23,11 @@ def test_parser_drops_empty_cells_and_decodes():
     # a row without cells, and a row left open before the next one
     assert parse_table_rows("<tr><td>no cells</td></tr><tr><span>1</span><tr><span>2</span>") == [[], ["1"], ["2"]]
     assert parse_table_rows("<li><a>k</a></li>", row_tag="li", cell_tag="a") == [["k"]]
+    # made-up markup: cells left open, and rows inside rows
+    assert parse_table_rows("<tr><td><span>a</td><td><span>b</span></td></tr>") == [["a", "b"]]
+    assert parse_table_rows("<tr><span>a</span><td><table><tr><span>i</span></tr></table></td><span>z</span></tr>") == [
+        ["a", "i", "z"], ["i"]]
+    assert parse_table_rows("<ul><li><b>a</b><ul><li><b>i</b></ul><b>z</b></ul>", "li", "b") == [["a", "i", "z"], ["i"]]
 
 
 # ---------------------------------------------------------------- plain-Python versions

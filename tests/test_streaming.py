@@ -59,3 +59,20 @@ def test_class_facts_survive_restart(spark, data_root, tmp_path):
     got = got.select(*want.columns)
     assert got.exceptAll(want).count() == 0
     assert want.exceptAll(got).count() == 0
+
+
+def test_month_of_another_year_does_not_replace_its_facts(spark, tmp_path):
+    # made-up sheets: the tail of 2022 also has a column of 2021
+    def sheet(year, half, month):
+        header = ["Code ATC2", "Libellé ATC2", "Taux de remboursement", f"Montant remboursé {month}"]
+        cells = [["banner"]] * 5 + [header, ["A01", "x", "65%", "1.5"], ["Total"]]
+        return [(f"f/{year}_{half}.xlsx", f"{year}_atc2_100_non_100", i, c) for i, c in enumerate(cells)]
+
+    rows = spark.createDataFrame(
+        sheet(2021, "head", "2021-01") + sheet(2021, "tail", "2021-07") + sheet(2022, "head", "2022-01")
+        + sheet(2022, "tail", "2021-07"), "workbook string, sheet string, row_num bigint, cells array<string>")
+    rows.coalesce(1).write.parquet(str(tmp_path / "source"))
+    got = jobs.maintain_class_facts(spark, str(tmp_path / "source"), str(tmp_path / "run"))
+    months = {(str(r.month), r.amount) for r in got.collect()}
+    assert months == {("2021-01-01", 1.5), ("2021-07-01", 3.0), ("2022-01-01", 1.5)}
+    assert got.exceptAll(reimbursement.class_facts(rows)).count() == 0
