@@ -7,8 +7,8 @@ files with Spark's ``binaryFile`` source and decodes each one inside
 ``mapInPandas`` with the standard library only, emitting one row per sheet row
 ``(workbook, sheet, row_num, cells)``: the same shape as a landed table of
 decoded sheet rows.  A workbook cannot be split, so parallelism comes from the
-number of files; a file that cannot be decoded yields one error row instead of
-stopping the job.
+number of files; a file or sheet that cannot be decoded yields one error row
+instead of stopping the job.
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ SCAN_SCHEMA = T.StructType([
     T.StructField("sheet", T.StringType()),
     T.StructField("row_num", T.LongType()),
     T.StructField("cells", T.ArrayType(T.StringType())),
+    T.StructField("reason", T.StringType()),
     T.StructField("error", T.StringType()),
 ])
 
@@ -53,94 +54,139 @@ def _text(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
 
 
+class Unreadable(Exception):
+    """A workbook or sheet that cannot be decoded, with a short ``reason``."""
+
+    def __init__(self, reason: str, message: object):
+        super().__init__(f"{message!r}" if isinstance(message, Exception) else str(message))
+        self.reason = reason
+
+
+def _unpack(zf: zipfile.ZipFile, part: str, missing: str, damaged: str) -> bytes:
+    if part not in zf.namelist():
+        raise Unreadable(missing, f"{part} is not in the archive")
+    try:
+        data = zf.read(part)
+    except Exception as exc:  # the archive may be damaged in any way
+        raise Unreadable(damaged, exc) from exc
+    if len(data) != zf.getinfo(part).file_size:
+        raise Unreadable(damaged, f"{part} has {len(data)} bytes, not {zf.getinfo(part).file_size}")
+    return data
+
+
+def _parse(data: bytes, reason: str) -> ET.Element:
+    try:
+        return ET.fromstring(data)
+    except (ET.ParseError, LookupError, ValueError) as exc:  # the last two: an encoding that is not known
+        raise Unreadable(reason, exc) from exc
+
+
+def _shared_text(shared: list[str], index: str) -> str:
+    if not index.strip().isdecimal() or int(index) >= len(shared):
+        raise Unreadable("bad_string", f"shared string {index} of {len(shared)}")
+    return shared[int(index)]
+
+
+def _open_workbook(data: bytes) -> tuple[zipfile.ZipFile, list[str], list[tuple[str, str | None]]]:
+    """The archive, its shared strings, and the name and part of every listed sheet."""
+    try:
+        zf = zipfile.ZipFile(io.BytesIO(data))
+    except Exception as exc:  # any bytes may arrive under the name of a workbook
+        raise Unreadable("archive", exc) from exc
+
+    def root(part: str) -> ET.Element:
+        return _parse(_unpack(zf, part, "workbook", "workbook"), "workbook")
+
+    book, rels = root("xl/workbook.xml"), {}
+    for rel in root("xl/_rels/workbook.xml.rels").findall("pr:Relationship", _NS):
+        target = rel.get("Target", "").lstrip("/")
+        rels[rel.get("Id")] = target if target.startswith("xl/") else "xl/" + target
+    shared = []
+    if "xl/sharedStrings.xml" in zf.namelist():
+        shared = [_text(si) for si in root("xl/sharedStrings.xml").findall("m:si", _NS)]
+    return zf, shared, [(sh.get("name"), rels.get(sh.get(_REL_ID))) for sh in book.findall("m:sheets/m:sheet", _NS)]
+
+
+def _sheet_rows(zf: zipfile.ZipFile, part: str | None, shared: list[str]) -> Iterator[tuple[int, list]]:
+    root = _parse(_unpack(zf, part or "the sheet's part", "missing_part", "damaged_part"), "bad_xml")
+    expected = 0
+    for row in root.findall("m:sheetData/m:row", _NS):
+        r_attr = row.get("r")
+        row_num = int(r_attr) - 1 if r_attr else expected
+        while expected < row_num:
+            yield expected, []
+            expected += 1
+        cells: dict[int, str | None] = {}
+        next_col = 0
+        for c in row.findall("m:c", _NS):
+            ref = c.get("r")
+            m = _CELL_REF.match(ref) if ref else None
+            col = column_index(m.group(1)) if m else next_col
+            next_col = col + 1
+            kind = c.get("t", "n")
+            v = c.find("m:v", _NS)
+            if kind == "s":
+                value = _shared_text(shared, v.text) if v is not None and v.text else None
+            elif kind == "inlineStr":
+                is_node = c.find("m:is", _NS)
+                value = _text(is_node) if is_node is not None else None
+            elif kind == "b":
+                value = None if v is None else ("TRUE" if v.text == "1" else "FALSE")
+            else:
+                value = v.text if v is not None else None
+            cells[col] = value
+        width = max(cells) + 1 if cells else 0
+        yield row_num, [cells.get(i) for i in range(width)]
+        expected = row_num + 1
+
+
 def decode_workbook(data: bytes, sheet_pattern: str | None = None) -> Iterator[tuple[str, int, list]]:
     """Yield ``(sheet, row_num, cells)`` for every row of every (matching) sheet.
 
     Rows absent from the sheet XML between present ones are emitted as empty
     lists, so ``row_num`` is the 0-based grid row.  Cell texts are the shared
     or inline string, the number as written, or ``TRUE``/``FALSE``; absent
-    cells inside a row are NULL.
+    cells inside a row are NULL.  Raises ``Unreadable`` at the first fault.
     """
-    wanted = re.compile(sheet_pattern) if sheet_pattern else None
-    with zipfile.ZipFile(io.BytesIO(data)) as zf:
-        names = set(zf.namelist())
-        shared: list[str] = []
-        if "xl/sharedStrings.xml" in names:
-            root = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in root.findall("m:si", _NS)]
-        rels = {}
-        if "xl/_rels/workbook.xml.rels" in names:
-            for rel in ET.fromstring(zf.read("xl/_rels/workbook.xml.rels")).findall("pr:Relationship", _NS):
-                target = rel.get("Target", "")
-                target = target.lstrip("/")
-                if not target.startswith("xl/"):
-                    target = "xl/" + target
-                rels[rel.get("Id")] = target
-        book = ET.fromstring(zf.read("xl/workbook.xml"))
-        for sh in book.findall("m:sheets/m:sheet", _NS):
-            name = sh.get("name")
-            if wanted is not None and not wanted.search(name or ""):
-                continue
-            part = rels.get(sh.get(_REL_ID))
-            if part is None or part not in names:
-                continue
-            root = ET.fromstring(zf.read(part))
-            expected = 0
-            for row in root.findall("m:sheetData/m:row", _NS):
-                r_attr = row.get("r")
-                row_num = int(r_attr) - 1 if r_attr else expected
-                while expected < row_num:
-                    yield name, expected, []
-                    expected += 1
-                cells: dict[int, str | None] = {}
-                next_col = 0
-                for c in row.findall("m:c", _NS):
-                    ref = c.get("r")
-                    m = _CELL_REF.match(ref) if ref else None
-                    col = column_index(m.group(1)) if m else next_col
-                    next_col = col + 1
-                    kind = c.get("t", "n")
-                    v = c.find("m:v", _NS)
-                    if kind == "s":
-                        value = shared[int(v.text)] if v is not None and v.text else None
-                    elif kind == "inlineStr":
-                        is_node = c.find("m:is", _NS)
-                        value = _text(is_node) if is_node is not None else None
-                    elif kind == "b":
-                        value = None if v is None else ("TRUE" if v.text == "1" else "FALSE")
-                    else:
-                        value = v.text if v is not None else None
-                    cells[col] = value
-                width = max(cells) + 1 if cells else 0
-                yield name, row_num, [cells.get(i) for i in range(width)]
-                expected = row_num + 1
-
-
-def scan_workbooks(files: DataFrame, sheet_pattern: str | None = None) -> DataFrame:
-    """Decode a ``(path, content)`` table of workbook files into sheet rows with an ``error`` column."""
-    names = [f.name for f in SCAN_SCHEMA.fields]
+    zf, shared, sheets = _open_workbook(data)
+    for name, part in sheets:
+        if sheet_pattern is None or re.search(sheet_pattern, name or ""):
+            for row_num, cells in _sheet_rows(zf, part, shared):
+                yield name, row_num, cells
+
+
+def scan_workbooks(files: DataFrame, sheet_pattern: str | None = None, keep: tuple[str, ...] = (),
+                   errors_only: bool = False) -> DataFrame:
+    """Decode a ``(path, content)`` table of workbook files into sheet rows.
+
+    A file or sheet that cannot be read gives one row with ``reason`` and
+    ``error`` instead; all other sheets are still read.  ``keep`` names columns
+    of ``files`` to copy; ``errors_only`` leaves the sheet rows out.
+    """
+    schema = T.StructType([files.schema[k] for k in keep] + SCAN_SCHEMA.fields)
+
+    def decoded(path: str, content: bytes) -> Iterator[list[tuple]]:
+        try:
+            zf, shared, sheets = _open_workbook(bytes(content or b""))
+        except Unreadable as exc:
+            yield [(path, None, None, None, exc.reason, str(exc))]
+            return
+        for name, part in sheets:
+            if sheet_pattern is None or re.search(sheet_pattern, name or ""):
+                try:
+                    rows = [(path, name, n, cells, None, None) for n, cells in _sheet_rows(zf, part, shared)]
+                    yield [] if errors_only else rows
+                except Unreadable as exc:
+                    yield [(path, name, None, None, exc.reason, str(exc))]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for path, content in zip(batch["path"].tolist(), batch["content"].tolist()):
-                acc = {n: [] for n in names}
-                try:
-                    for sheet, row_num, cells in decode_workbook(bytes(content), sheet_pattern):
-                        acc["path"].append(path)
-                        acc["sheet"].append(sheet)
-                        acc["row_num"].append(row_num)
-                        acc["cells"].append(cells)
-                        acc["error"].append(None)
-                except (zipfile.BadZipFile, ET.ParseError, KeyError, ValueError) as exc:
-                    acc = {n: [] for n in names}
-                    acc["path"].append(path)
-                    acc["sheet"].append(None)
-                    acc["row_num"].append(None)
-                    acc["cells"].append(None)
-                    acc["error"].append(f"{type(exc).__name__}: {exc}")
-                yield pd.DataFrame(acc, columns=names)
-
-    return files.select("path", "content").mapInPandas(run, SCAN_SCHEMA)
+            for path, content, *more in zip(*(batch[c] for c in ("path", "content", *keep))):
+                for rows in decoded(path, content):
+                    if rows:
+                        yield pd.DataFrame([(*more, *r) for r in rows], columns=schema.names, dtype=object)
+
+    return files.select("path", "content", *keep).mapInPandas(run, schema)
 
 
 def read_workbooks(spark: SparkSession, root: str, sheet_pattern: str | None = None,
@@ -158,5 +204,6 @@ def read_workbooks(spark: SparkSession, root: str, sheet_pattern: str | None = N
     rel = F.regexp_replace(F.col("path"), r"^.*?" + re.escape(prefix.split("://")[-1]), "")
     rows = scanned.where(F.col("error").isNull() & (F.col("row_num") >= skip_rows)).select(
         rel.alias("workbook"), "sheet", "row_num", "cells")
-    errors = scanned.where(F.col("error").isNotNull()).select(rel.alias("workbook"), "error")
+    errors = scanned.where(F.col("error").isNotNull()).select(
+        rel.alias("workbook"), "sheet", "reason", "error")
     return rows, errors
