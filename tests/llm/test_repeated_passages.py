@@ -23,9 +23,9 @@ def brute_force(rows, passage):
     return out
 
 
-@pytest.mark.parametrize("gaps, least", [((1, 30), 1.0), ((0, 0, 1), 0.99)])
-def test_covers_the_same_words(spark, gaps, least):
-    """All words are found where passages lie apart; where they touch, an end may be missed."""
+@pytest.mark.parametrize("gaps", [(1, 30), (0, 0, 1)])
+def test_covers_the_same_words(spark, gaps):
+    """All words are found, whether passages lie apart or touch."""
     rng = random.Random(11)
     some = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
     shared = [some(n) for n in (19, 20, 21, 45, 200)]
@@ -43,7 +43,21 @@ def test_covers_the_same_words(spark, gaps, least):
         got.setdefault(r.doc_id, []).extend(range(r.start, r.end))
     expected = brute_force(rows, 20)
     assert got.keys() == expected.keys() and all(set(x) <= set(expected[i]) for i, x in got.items())
-    assert sum(map(len, got.values())) >= least * sum(map(len, expected.values()))
+    assert sum(map(len, got.values())) == sum(map(len, expected.values()))
+
+
+def covered(spark, texts):
+    rows = [(i, t, "", "") for i, t in enumerate(texts)]
+    found = find_repeated_passages(spark.createDataFrame(rows, SCHEMA).repartition(4), 20, 6).collect()
+    return {i: sorted({x for r in found if r.doc_id == i for x in range(r.start, r.end)}) for i in {r.doc_id for r in found}}
+
+
+def test_passage_repeated_within_a_document(spark):
+    """Every occurrence counts, not only the one that sorts next to the other document."""
+    some = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    shared = some("s", 30)
+    texts = [" ".join(f"{some(f'a{k}x', 25)} {shared}" for k in range(5)), f"{some('b', 25)} {shared} {some('c', 25)}"]
+    assert covered(spark, texts) == brute_force(list(enumerate(texts)), 20)
 
 
 def test_odd_rows(spark):
