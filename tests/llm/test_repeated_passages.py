@@ -60,6 +60,13 @@ def test_passage_repeated_within_a_document(spark):
     assert covered(spark, texts) == brute_force(list(enumerate(texts)), 20)
 
 
+def test_passage_that_ends_in_common_text(spark):
+    """Pairs share words of their own before a notice that all documents hold."""
+    some = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    texts = [f"{some(f'd{i}x', 9)} {some(f'p{i // 2}x', 12)} {some('notice', 15)} {some(f'e{i}x', 9)}" for i in range(400)]
+    assert covered(spark, texts) == brute_force(list(enumerate(texts)), 20)
+
+
 def test_odd_rows(spark):
     assert find_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
     text = " ".join(map(str, range(60)))
