@@ -2,7 +2,7 @@
 
 import json
 
-from sheaf.llm.chat_format import CONTROL_STRINGS, canonical_turns, format_chats, loss_text, read_turns
+from sheaf.llm.chat_format import CONTROL_STRINGS, canonical_turns, chat_digests, format_chats, loss_text, read_turns
 from pyspark.sql import functions as F
 
 # Made-up texts that try to break the format.
@@ -38,6 +38,17 @@ def test_layouts(spark):
     assert [(r.conv_id, r.turn, r.layout) for r in got if r.conv_id > 3] == [(7, None, None), (8, None, None)] + [(9, None, None)] * 2
 
 
+def test_large_and_unknown_records(spark):
+    """Made-up records: a conversation of 140 million characters, and one of a layout without a mapping."""
+    turn = F.concat(F.lit('{"role": "user", "content": "\\"'), F.repeat(F.lit("x"), F.lit(20_000_000)), F.lit('"}'))
+    large = F.concat(F.lit('{"messages": ['), F.array_join(F.array_repeat(turn, 7), ", "), F.lit("]}"))
+    records = spark.range(1).select(F.col("id").alias("conv_id"), large.alias("record")).localCheckpoint()
+    assert [tuple(r) for r in canonical_turns(records).select("turn", "layout", F.length("text")).collect()] == [
+        (i, "messages", 20_000_001) for i in range(7)]
+    records = spark.createDataFrame([(1, '{"other": 1}'), (2, '{"prompt": "q", "response": "a"}')], "conv_id int, record string")
+    assert {r.conv_id: r.problem for r in chat_digests(records).collect()} == {1: "no known layout", 2: None}
+
+
 def test_odd_rows(spark):
     schema = "conv_id int, turn int, role string, text string, head string, piece string"
     assert format_chats(spark.createDataFrame([], schema)).count() == 0
