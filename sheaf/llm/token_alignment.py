@@ -25,12 +25,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sheaf.llm.words import chunks, from_planes, planes, utf8_parts
+from sheaf.llm.squeeze import squeezed, unsqueezed
+from sheaf.llm.words import chunks, utf8_parts
 from sheaf.session import materialize
 from sheaf.sources.tables import read_table
 
 #: Text bytes aligned at once; frequent stretches of a larger chunk cost one alignment.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
+
+#: Links counted at once.
+HELD_LINKS = 1 << 18
 
 #: Bytes given to the first tokenizer in one call.
 CALL_BYTES = 64 << 10
@@ -151,16 +155,16 @@ def last_of_group(a_end: np.ndarray, b_end: np.ndarray) -> tuple[np.ndarray, np.
 
     Both rows must end at the same place.  A group ends wherever two tokens do.
     """
-    over_a = len(a_end) + np.searchsorted(b_end, a_end)
     over_b = np.searchsorted(a_end, b_end)
+    is_last = a_end[over_b] == b_end
     own = len(a_end) + np.arange(len(b_end))
-    points_to = np.concatenate([over_a, np.where(a_end[over_b] == b_end, own, over_b)]) if len(a_end) else over_a
+    points_to = np.concatenate([len(a_end) + np.searchsorted(b_end, a_end), np.where(is_last, own, over_b)]).astype(np.int32)
     while True:
         beyond = points_to[points_to]
         if np.array_equal(beyond, points_to):
             break
         points_to = beyond
-    _, group = np.unique(points_to, return_inverse=True)
+    group = (np.cumsum(is_last, dtype=np.int32) - 1)[points_to - len(a_end)]
     return group[: len(a_end)], group[len(a_end) :]
 
 
@@ -182,6 +186,25 @@ def _links(a_of: np.ndarray, b_of: np.ndarray, a_ids: np.ndarray, b_ids: np.ndar
     return a_group[left], a[left] << 32 | b[right], a_times[left] * b_times[right]
 
 
+def _documents_with(pair: np.ndarray, pairs: int, links_in: np.ndarray, text: np.ndarray, stretches: np.ndarray,
+                    distinct: int) -> np.ndarray:
+    """In how many texts each pair is linked; the links of stretch ``i`` lie between two entries of ``links_in``."""
+    held = np.unique(text * distinct + stretches)  # each stretch once for each text
+    text, own = held // max(distinct, 1), held % max(distinct, 1)
+    links = np.diff(links_in)[own]
+    upto = np.cumsum(links)
+    docs, at = np.zeros(pairs, np.int64), 0
+    while at < len(held):  # some texts at a time
+        end = int(np.searchsorted(upto, upto[at] + HELD_LINKS))
+        end = int(np.searchsorted(text, text[min(end, len(held) - 1)], "left" if end < len(held) else "right"))
+        end = max(end, int(np.searchsorted(text, text[at], "right")))
+        some = slice(at, end)
+        found = np.unique(np.repeat(text[some], links[some]) * pairs + pair[_ranges(links_in[own[some]], links[some])])
+        docs += np.bincount(found % pairs, minlength=pairs)
+        at = end
+    return docs
+
+
 def _aligned_chunks(batches: Iterator[pa.RecordBatch], definition: str, model: bytes) -> Iterator[pa.RecordBatch]:
     """One row for each chunk of documents: its distinct stretches with their groups, and its linked pairs of ids."""
     number = TaskContext.get().partitionId() << 32
@@ -214,13 +237,9 @@ def _aligned_chunks(batches: Iterator[pa.RecordBatch], definition: str, model: b
         groups_of = np.diff(np.searchsorted(b_end[np.cumsum(b_of) - 1], ends, "right"), prepend=0)
 
         group, pair, _ = _links(a_of, b_of, a_ids, b_ids)
-        held = np.unique(text * len(distinct) + stretches)  # each stretch once for each text
-        first = np.searchsorted(group, np.concatenate([[0], np.cumsum(groups_of)]))
-        own = held % max(len(distinct), 1)
+        links_in = np.searchsorted(group, np.concatenate([[0], np.cumsum(groups_of)]))
         pairs, pair = np.unique(pair, return_inverse=True)
-        links = np.diff(first)[own]
-        in_text = np.unique(np.repeat(held // max(len(distinct), 1), links) * max(len(pairs), 1) + pair[_ranges(first[own], links)])
-        docs = np.bincount(in_text % max(len(pairs), 1), minlength=len(pairs))
+        docs = _documents_with(pair.astype(np.int32), len(pairs), links_in, text, stretches, len(distinct))
         used = docs > 0
 
         numbers = [np.bincount(text, minlength=len(counts)), stretches, groups_of, a_of, b_of, a_ids, b_ids]
@@ -228,7 +247,7 @@ def _aligned_chunks(batches: Iterator[pa.RecordBatch], definition: str, model: b
                                            pa.array(docs[used].astype(np.int64))], ["a", "b", "docs"])
         yield pa.RecordBatch.from_arrays(
             [pa.array([number]), pa.ListArray.from_arrays([0, len(chunk)], chunk["doc_id"]),
-             *(pa.array([planes(x.astype("<u4"))]) for x in numbers), pa.ListArray.from_arrays([0, len(rows)], rows)],
+             *(pa.array([squeezed(x)]) for x in numbers), pa.ListArray.from_arrays([0, len(rows)], rows)],
             ["chunk", "doc_id", *_NUMBERS, "pairs"])
         number += 1
 
@@ -242,7 +261,7 @@ def _written(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
 def _described(chunk: pa.Table, known: pa.Table) -> pa.Table:
     """The documents of a chunk with the counts of their links; ``known`` has the corpus-wide count of every pair."""
     per_text, stretches, groups_of, a_of, b_of, a_ids, b_ids = (
-        from_planes(chunk[name][0].as_py(), "<u4").astype(np.int64) for name in _NUMBERS)
+        unsqueezed(chunk[name][0].as_py()) for name in _NUMBERS)
     group, pair, times = _links(a_of, b_of, a_ids, b_ids)
     pairs = known["a"].to_numpy().astype(np.int64) << 32 | known["b"].to_numpy()
     order = np.argsort(pairs)
