@@ -19,7 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheaf.llm.words import chunks, from_planes, planes, split_words
+from sheaf.llm.squeeze import squeezed, unsqueezed
+from sheaf.llm.words import chunks, split_words, utf8_parts
 from sheaf.session import materialize
 from sheaf.sources.tables import read_table
 
@@ -45,8 +46,8 @@ _BYTES = np.arange(256)
 _LETTERS = ((_BYTES >= 0x41) & (_BYTES <= 0x5A)) | ((_BYTES >= 0x61) & (_BYTES <= 0x7A)) | (_BYTES >= 0x80)
 
 IDENTIFIED = "doc_id bigint, language string, share double, languages array<string>, shares array<double>"
-_NUMBERS = ["words_of", "words", "times", "grams_of", "grams"]
-_CHUNK = ("chunk bigint, doc_id array<bigint>, lettered array<boolean>, " + ", ".join(f"{name} binary" for name in _NUMBERS)
+_NUMBERS = ["words_of", "next_word", "times"]
+_CHUNK = ("chunk bigint, doc_id array<bigint>, lettered array<boolean>, spelled binary, " + ", ".join(f"{name} binary" for name in _NUMBERS)
           + ", asked array<bigint>, learned array<struct<gram: bigint, lang: string, total: bigint>>")
 
 
@@ -61,15 +62,14 @@ def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return found.dictionary, words.text_of(), found.indices.to_numpy()
 
 
-def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of all words as numbers, and how many each word has (one at least)."""
-    spaced = b" ".join([b"", *words.to_pylist(), b" " * GRAM_BYTES])
-    data = np.frombuffer(spaced, np.uint8).astype(np.int64)
-    size = pc.binary_length(words).to_numpy().astype(np.int64)
-    start = np.cumsum(size + 1) - size - 1  # the space before each word
-    counts = np.maximum(size + 3 - GRAM_BYTES, 1)
-    at = np.arange(counts.sum()) + np.repeat(start - (np.cumsum(counts) - counts), counts)
-    end = np.repeat(start + size + 2, counts)
+def _grams(spelled: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of words with a space between them, as numbers, and how many each word has (one at least)."""
+    data = np.frombuffer(b" " + spelled + b" " * GRAM_BYTES, np.uint8).astype(np.int64)
+    start = np.flatnonzero(data[: len(spelled) + 2 if spelled else 1] == 0x20)  # the space before each word, and the last one
+    size = np.diff(start) + 1
+    counts = np.maximum(size + 1 - GRAM_BYTES, 1)
+    at = np.arange(counts.sum()) + np.repeat(start[:-1] - (np.cumsum(counts) - counts), counts)
+    end = np.repeat(start[:-1] + size, counts)
     grams = np.zeros(len(at), np.int64)
     for k in range(GRAM_BYTES):
         grams |= np.where(at + k < end, data[at + k], 0) << 8 * k
@@ -81,7 +81,9 @@ def _counted_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     number = TaskContext.get().partitionId() << 32
     for chunk in chunks(batches, most=CHUNK_BYTES):
         distinct, text, word = _distinct_words(chunk["text"].fill_null(""))
-        grams, grams_of = _grams(distinct)
+        letters, bounds = utf8_parts(distinct)
+        spelled = np.insert(letters, bounds[1:-1], 0x20).tobytes()
+        grams, grams_of = _grams(spelled)
         asked, grams = np.unique(grams, return_inverse=True)
         first = np.concatenate([[0], np.cumsum(grams_of)])
         held, times = np.unique(text * len(distinct) + word, return_counts=True)
@@ -100,12 +102,15 @@ def _counted_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             [pa.array(asked[pairs % max(len(asked), 1)]), names.take(pa.array(pairs // max(len(asked), 1))), pa.array(totals)],
             ["gram", "lang", "total"])
 
-        numbers = [np.bincount(text, minlength=len(chunk)), word, times, grams_of, grams]
+        # The words of a text are in order, so the steps between them are small numbers.
+        step = np.diff(word, prepend=0)
+        begins = np.diff(text, prepend=-1) > 0
+        numbers = [np.bincount(text, minlength=len(chunk)), np.where(begins, word, step), times]
         one = lambda values: pa.ListArray.from_arrays([0, len(values)], values)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([number]), one(chunk["doc_id"]), one(chunk["lettered"]), *(pa.array([planes(x.astype("<u4"))]) for x in numbers),
+            [pa.array([number]), one(chunk["doc_id"]), one(chunk["lettered"]), pa.array([spelled]), *(pa.array([squeezed(x)]) for x in numbers),
              one(pa.array(asked)), one(learned)],
-            ["chunk", "doc_id", "lettered", *_NUMBERS, "asked", "learned"])
+            ["chunk", "doc_id", "lettered", "spelled", *_NUMBERS, "asked", "learned"])
         number += 1
 
 
@@ -154,9 +159,13 @@ def mixtures(likelihood: np.ndarray, times: np.ndarray, first: np.ndarray) -> np
 
 def _identified(chunk: pa.Table, known: pa.Table, languages: list[str], totals: np.ndarray, kinds: int) -> pa.Table:
     """The languages of a chunk's documents; ``known`` has the counts of its n-grams in every language."""
-    words_of, words, times, grams_of, grams = (from_planes(chunk[name][0].as_py(), "<u4").astype(np.int64) for name in _NUMBERS)
+    words_of, steps, times = (unsqueezed(chunk[name][0].as_py()) for name in _NUMBERS)
+    first = np.concatenate([[0], np.cumsum(words_of)])
+    walked = np.concatenate([[0], np.cumsum(steps)])
+    words = walked[1:] - np.repeat(walked[first[:-1]], words_of)
+    grams, grams_of = _grams(chunk["spelled"][0].as_py())
     lettered = chunk["lettered"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    asked = chunk["asked"].combine_chunks().flatten().to_numpy()
+    asked, grams = np.unique(grams, return_inverse=True)
     counts = np.zeros((len(asked), len(languages)))
     if len(known):
         counts[np.searchsorted(asked, known["gram"].to_numpy())] = (
@@ -167,7 +176,6 @@ def _identified(chunk: pa.Table, known: pa.Table, languages: list[str], totals:
     of_word = np.exp(np.maximum(of_word - of_word.max(1, keepdims=True), -50))
 
     found = np.zeros((len(words_of), len(languages)))
-    first = np.concatenate([[0], np.cumsum(words_of)])
     judged = np.flatnonzero(lettered & (words_of > 0))
     at = 0
     while at < len(judged):
@@ -220,7 +228,7 @@ def identify_languages(docs: DataFrame, learn_from: Column) -> DataFrame:
     known = asked.join(model, "gram").select("asked_by", "gram", "totals")
     judge = partial(_identified, languages=names, totals=np.array([row[1] for row in languages], float),
                     kinds=max(row[2] for row in languages))
-    return (counted.drop("learned").groupBy("chunk").cogroup(known.groupBy("asked_by"))
+    return (counted.drop("asked", "learned").groupBy("chunk").cogroup(known.groupBy("asked_by"))
             .applyInArrow(lambda chunk, own: judge(chunk, own), IDENTIFIED))
 
 
