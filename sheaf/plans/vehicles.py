@@ -22,8 +22,9 @@ from pyspark.sql import types as T
 
 from sheaf.functions.numbers import parse_decimal_comma, parse_decimal_comma_long
 from sheaf.operators import stats
-from sheaf.operators.frame import ascii_fold
+from sheaf.operators.frame import ascii_fold, ascii_fold_headers, normalize_headers, union_aligned
 from sheaf.session import fresh_output_dir, materialize
+from sheaf.sources.csv import read_delimited
 from sheaf.sources.tables import read_table, spread_small
 
 TEXT_COLUMNS = ["cnit", "marque", "libelle_modele", "description_commerciale", "groupe",
@@ -40,6 +41,16 @@ FILE_COLUMNS = [
     "essai_particules", "bonus_malus", "bareme_bonus_malus", "masse_om_min", "prix_vehicule",
     "date_de_mise_a_jour",
 ]
+# Names of the same columns in the published text file, once cleaned.
+PUBLISHED_COLUMNS = [
+    "CNIT", "Marque", "Libelle_modele", "Description_Commerciale", "Groupe", "Energie", "Gamme",
+    "Type_de_boite", "Nombre_rapports", "Puissance_maximale", "Puissance_nominale_electrique",
+    "Rapport_poids_puissance", "Conso_basse_vitesse_Min", "Conso_basse_vitesse_Max",
+    "Conso_vitesse_mixte_Min", "Conso_vitesse_mixte_Max", "Conso_elec_Min", "Autonomie_elec_Min",
+    "CO2_basse_vitesse_Min", "Essai_CO2_type_1", "Essai_HC", "Essai_Nox", "Essai_HCNox",
+    "Essai_particules", "Bonus_Malus", "Bareme_Bonus_Malus", "Masse_OM_Min", "Prix_vehicule",
+    "Date_de_mise_a_jour",
+]
 # Columns the cleaning keeps (stage 2).
 KEPT_COLUMNS = ["cnit", "marque", "libelle_modele", "energie", "conso_vitesse_mixte_min",
                 "conso_vitesse_mixte_max", "essai_co2_type_1", "essai_hc", "essai_nox",
@@ -70,8 +81,11 @@ def parse_update_date(c: Column) -> Column:
             .when(french != "", F.try_to_date(french, "dd/MM/yyyy")))
 
 
-def typed(raw: DataFrame) -> DataFrame:
-    """Typed columns in file order: text kept exactly, decimal-comma numbers, dates."""
+def typed(raw: DataFrame, spread: bool | None = None) -> DataFrame:
+    """Typed columns in file order: text kept exactly, decimal-comma numbers, dates.
+
+    Pass ``spread`` when ``raw`` is not a plain scan (see :func:`spread_small`).
+    """
     cols = []
     for name in FILE_COLUMNS:
         if name in TEXT_COLUMNS:
@@ -82,7 +96,23 @@ def typed(raw: DataFrame) -> DataFrame:
             cols.append(parse_update_date(F.col(name)).alias(name))
         else:
             cols.append(parse_decimal_comma(F.col(name)).alias(name))
-    return spread_small(raw).select(*cols)
+    return spread_small(raw, spread).select(*cols)
+
+
+def load_vehicle_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The published vehicle files at ``path``, typed, under clean names.
+
+    The files are ``;`` separated text with decimal commas and accented French
+    headers.  Every file is read by its own header, so the order of its columns
+    doesn't matter; columns that a file lacks are NULL, others are ignored.
+    """
+    frames = [ascii_fold_headers(normalize_headers(f, " -")) for f in read_delimited(spark, path)]
+    if not frames:
+        frames = [spark.createDataFrame([], ", ".join(f"{c} string" for c in PUBLISHED_COLUMNS))]
+    known = [f.select(*[c for c in f.columns if c in PUBLISHED_COLUMNS]) for f in frames]
+    absent = [c for c in PUBLISHED_COLUMNS if not any(c in f.columns for f in known)]
+    raw = union_aligned(known).withColumns({c: F.lit(None).cast("string") for c in absent})
+    return typed(raw.select(*PUBLISHED_COLUMNS).toDF(*FILE_COLUMNS), spread=False).toDF(*PUBLISHED_COLUMNS)
 
 
 def _text_fields(df: DataFrame) -> list[str]:
