@@ -31,6 +31,8 @@ _NS = {
 }
 _REL_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _CELL_REF = re.compile(r"^([A-Z]+)(\d+)$")
+#: Rows that a sheet can have.
+MAX_ROWS = 1 << 20
 
 SCAN_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -107,12 +109,20 @@ def _open_workbook(data: bytes) -> tuple[zipfile.ZipFile, list[str], list[tuple[
     return zf, shared, [(sh.get("name"), rels.get(sh.get(_REL_ID))) for sh in book.findall("m:sheets/m:sheet", _NS)]
 
 
+def _row_position(number: str | None, expected: int) -> int:
+    """The 0-based position of a row with the given number; rows must come in order."""
+    if not number:
+        return expected
+    if not re.fullmatch("[0-9]{1,7}", number) or not expected < int(number) <= MAX_ROWS:
+        raise Unreadable("bad_row", f"row number {number!r} after {expected} rows")
+    return int(number) - 1
+
+
 def _sheet_rows(zf: zipfile.ZipFile, part: str | None, shared: list[str]) -> Iterator[tuple[int, list]]:
     root = _parse(_unpack(zf, part or "the sheet's part", "missing_part", "damaged_part"), "bad_xml")
     expected = 0
     for row in root.findall("m:sheetData/m:row", _NS):
-        r_attr = row.get("r")
-        row_num = int(r_attr) - 1 if r_attr else expected
+        row_num = _row_position(row.get("r"), expected)
         while expected < row_num:
             yield expected, []
             expected += 1
@@ -160,8 +170,9 @@ def scan_workbooks(files: DataFrame, sheet_pattern: str | None = None, keep: tup
     """Decode a ``(path, content)`` table of workbook files into sheet rows.
 
     A file or sheet that cannot be read gives one row with ``reason`` and
-    ``error`` instead; all other sheets are still read.  ``keep`` names columns
-    of ``files`` to copy; ``errors_only`` leaves the sheet rows out.
+    ``error`` instead; all other sheets are still read.  A sheet without rows
+    gives one row without a ``row_num``.  ``keep`` names columns of ``files`` to
+    copy; ``errors_only`` leaves sound sheets out.
     """
     schema = T.StructType([files.schema[k] for k in keep] + SCAN_SCHEMA.fields)
 
@@ -175,7 +186,7 @@ def scan_workbooks(files: DataFrame, sheet_pattern: str | None = None, keep: tup
             if sheet_pattern is None or re.search(sheet_pattern, name or ""):
                 try:
                     rows = [(path, name, n, cells, None, None) for n, cells in _sheet_rows(zf, part, shared)]
-                    yield [] if errors_only else rows
+                    yield [] if errors_only else rows or [(path, name, None, None, None, None)]
                 except Unreadable as exc:
                     yield [(path, name, None, None, exc.reason, str(exc))]
 

@@ -27,12 +27,14 @@ def workbook(**sheets):
 
 
 def test_each_fault_is_one_row(spark):
-    faulty = workbook(a=GOOD, b=None, c=GOOD.replace("<v>0<", "<v>7<"), d="<worksheet>", e=GOOD.replace("2.5", "damaged"))
+    numbered = {f"r{i}": GOOD.replace('r="1"', f'r="{n}"') for i, n in enumerate(["x", "1.0", "0", "-1", "1048577", "²"])}
+    numbered["again"] = GOOD.replace("</sheetData>", '<row r="1"/></sheetData>')
+    faulty = workbook(**numbered, a=GOOD, b=None, c=GOOD.replace("<v>0<", "<v>7<"), d="<worksheet>", e=GOOD.replace("2.5", "damaged"))
     files = [(1, "x", bytearray(faulty.replace(b"<v>damaged", b"<v>DAMAGED"))), (2, "y", bytearray(b"")), (3, "z", None),
              (4, "w", bytearray(workbook(a=GOOD).replace(b"<sst", b"<<st")))]
     got = scan_workbooks(spark.createDataFrame(files, "id int, path string, content binary"), keep=("id",)).collect()
     assert {(r.id, r.sheet, r.reason) for r in got} == {
         (1, "a", None), (1, "b", "missing_part"), (1, "c", "bad_string"), (1, "d", "bad_xml"), (1, "e", "damaged_part"),
-        (2, None, "archive"), (3, None, "archive"), (4, None, "workbook")}
+        *((1, name, "bad_row") for name in numbered), (2, None, "archive"), (3, None, "archive"), (4, None, "workbook")}
     assert [r.cells for r in got if r.reason is None] == [["text", None, "2.5"]]
     assert all(r.error for r in got if r.reason)
