@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sheaf.functions.durations import HMS_PATTERN, hms_to_minutes, threshold_label
 from sheaf.operators import stats
+from sheaf.operators.ranking import rank_in_group
 from sheaf.session import fresh_output_dir, materialize
 from sheaf.sources.html import extract_rows
 from sheaf.sources.tables import needs_spread, read_table
@@ -274,6 +275,70 @@ def category_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked.withColumn("matches", F.coalesce(F.col("classement") == F.col("rank"), F.lit(False)))
 
 
+def overall_ranking(results_df: DataFrame) -> DataFrame:
+    """All finishers of an event in one ranking by full finish time, whatever their category.
+
+    The event is the text after the first ``EventID=`` of the address, up to
+    the next ``&``; pages without one are left out.  Equal times share the
+    lowest rank.  ``gap_s`` is the time behind the event's fastest finisher.
+    """
+    parts = F.split("temps", ":")
+    seconds = sum(F.get(parts, F.lit(i)).cast("long") * k for i, k in enumerate((3600, 60, 1)))
+    event = F.regexp_extract("url", r"(?s)^.*?EventID=([^&]*)", 1)
+    runs = results_df.select(event.alias("event_id"), "page_id", "nom_prenom", "dossard", seconds.alias("finish_s")).where("event_id <> ''")
+    runs = materialize(runs, "event_finishers")
+    fastest = runs.groupBy("event_id").agg(F.min("finish_s").alias("fastest"))
+    return rank_in_group(runs, ["event_id"], "finish_s", "overall_rank").join(fastest, "event_id").select(
+        "event_id", "page_id", "nom_prenom", "dossard", "finish_s", "overall_rank", (F.col("finish_s") - F.col("fastest")).alias("gap_s"))
+
+
+def event_overall_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return overall_ranking(race_results_clean(spark, tables_dir))
+
+
+def pace_split(results_df: DataFrame) -> DataFrame:
+    """Two groups per race, split where the finish minutes divide best.
+
+    Finishers with at most ``split_min`` minutes are fast.  The split leaves
+    the smallest total of squared deviations from the groups' own means; the
+    lowest of equally good ones wins.  Finishers are counted per minute first,
+    then running counts and sums give the deviations of every possible split.
+    ``explained`` is the share of the race's squared deviations that the split
+    removes, ``relabelled`` the number of finishers whose ``groupe`` differs.
+    Races with a single finish minute have no split.
+    """
+    counts = results_df.groupBy("page_id", "url", "temps_min").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("groupe") == FAST_LABEL).alias("labelled_fast"))
+    race = Window.partitionBy("page_id", "url")
+    upto = race.orderBy("temps_min").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Minutes over the race's fastest keep the sums small, and whole numbers keep them exact.
+    counts = counts.withColumn("low", F.min("temps_min").over(race)).withColumn("over", F.col("temps_min") - F.col("low"))
+    total = lambda expr, window: F.sum(expr).over(window)
+    t = counts.select(
+        "page_id", "url", "low", F.col("temps_min").alias("split_min"),
+        total(F.col("n"), upto).alias("n_fast"), total(F.col("n"), race).alias("n_all"),
+        total(F.col("n") * F.col("over"), upto).alias("sum_fast"), total(F.col("n") * F.col("over"), race).alias("sum_all"),
+        total(F.col("n") * F.col("over") * F.col("over"), race).alias("squares"),
+        total(F.col("labelled_fast"), upto).alias("fast_below"), total(F.col("labelled_fast"), race).alias("fast_all"))
+    t = t.where("n_fast < n_all").withColumn("n_slow", F.col("n_all") - F.col("n_fast"))
+    # What a split removes, times the number of finishers: a fraction of whole numbers, so that equal splits compare equal.
+    apart = (F.col("n_all") * F.col("sum_fast") - F.col("n_fast") * F.col("sum_all")).cast("decimal(19,0)")
+    removed = apart * apart / (F.col("n_fast") * F.col("n_slow")).cast("decimal(19,0)")
+    best = t.withColumn("removed", removed).groupBy("page_id", "url").agg(
+        F.max_by(F.struct("*"), F.struct("removed", -F.col("split_min"))).alias("b")).select("b.*")
+    deviations = F.col("squares") - F.col("sum_all") * F.col("sum_all") / F.col("n_all")
+    return best.select(
+        "page_id", "url", "split_min", "n_fast", "n_slow", (F.col("low") + F.col("sum_fast") / F.col("n_fast")).alias("mean_fast"),
+        (F.col("low") + (F.col("sum_all") - F.col("sum_fast")) / F.col("n_slow")).alias("mean_slow"),
+        F.least(F.col("removed").cast("double") / F.col("n_all") / deviations, F.lit(1.0)).alias("explained"),
+        # Slow ones labelled fast, and fast ones labelled slow.
+        (F.col("fast_all") - F.col("fast_below") + F.col("n_fast") - F.col("fast_below")).alias("relabelled"))
+
+
+def pace_split_by_race(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pace_split(race_results_clean(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statement over the ``race_pages`` table; page decoding has no SQL form.
 
