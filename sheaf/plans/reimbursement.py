@@ -26,7 +26,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheaf.functions.numbers import parse_number, round_half_even
@@ -343,18 +343,37 @@ def product_rows(rows: DataFrame, years: list[int] | None = None) -> DataFrame:
         measure_cells(F.col("slots"), F.col("cells")).alias("measures"))
 
 
-def _wide_measures(measures: Column) -> Column:
-    """A map ``base_m01 .. amount_m12 -> parsed value`` from a row's measure cells."""
-    entries = F.transform(measures, lambda m: F.struct(
-        F.concat(m["measure"], F.lit("_m"), F.lpad(F.month(m["month"]).cast("string"), 2, "0")).alias("k"),
-        parse_number(m["text"]).alias("v")))
-    return F.map_from_entries(entries)
-
-
 WIDE_MEASURE_COLUMNS = [f"{m}_m{mm:02d}" for m in ("base", "boxes", "amount") for mm in range(1, 13)]
 PRODUCT_KEY_NAMES = [n for _, n in PRODUCT_KEYS]
 
 
+def distinct_product_rows(rows: DataFrame, years: list[int] | None = None) -> DataFrame:
+    """Product data rows, exact repeats within a sheet once, with their sheet's header and measure headers.
+
+    Repeats go before any cell is decoded, and only the cells travel for it.
+    """
+    r = with_sheet_attributes(rows).where((F.col("kind") == "cip13") & F.col("half").isNotNull())
+    if years is not None:
+        r = r.where(F.col("year").isin(*years))
+    r = spread_small(r)
+    meta = sheet_meta(r.select("workbook", "sheet", "row_num", "cells"))
+    body = r.where(F.col("row_num") > HEADER_ROW).join(meta.select("workbook", "sheet", "last_row"), ["workbook", "sheet"])
+    once = body.where(F.col("row_num") < F.col("last_row")).select("workbook", "sheet", "fund", "year", "half", "cells").distinct()
+    return once.join(meta.select("workbook", "sheet", "header", "slots"), ["workbook", "sheet"])
+
+
+def wide_positions(slots: Column, year: Column) -> Column:
+    """Where a sheet has each of ``WIDE_MEASURE_COLUMNS``; NULL for those it lacks.
+
+    Months of another year than the sheet's are left out.  Of repeated headers
+    the first one counts.
+    """
+    of_year = F.filter(slots, lambda d: F.year(d["month"]) == year)
+    names = F.transform(of_year, lambda d: F.concat(d["measure"], F.lit("_m"), F.date_format(d["month"], "MM")))
+    places = F.transform(F.array(*map(F.lit, WIDE_MEASURE_COLUMNS)), lambda name: F.array_position(names, name).cast("int"))
+    return F.transform(places, lambda i: F.when(i > 0, F.try_element_at(of_year, i)["pos"]))
+
+
 def product_wide(rows: DataFrame, years: list[int] | None = None) -> DataFrame:
     """Head and tail product rows of each fund and year matched on CIP13 and rate.
 
@@ -362,26 +381,20 @@ def product_wide(rows: DataFrame, years: list[int] | None = None) -> DataFrame:
     with NULL equal to NULL; descriptive cells come from the head row, else the
     tail row; measure columns hold the parsed numbers of both halves.
     """
-    p = product_rows(rows, years)
-    p = p.dropDuplicates(["workbook", "sheet", "cells"]).withColumn("_mm", _wide_measures(F.col("measures")))
-    head = p.where(F.col("half") == "head").select(
-        "fund", "year", *[F.col(n).alias(f"h_{n}") for n in PRODUCT_KEY_NAMES], F.col("_mm").alias("h_mm"))
-    tail = p.where(F.col("half") == "tail").select(
-        F.col("fund").alias("t_fund"), F.col("year").alias("t_year"),
-        *[F.col(n).alias(f"t_{n}") for n in PRODUCT_KEY_NAMES], F.col("_mm").alias("t_mm"))
-    cond = ((head["fund"] == tail["t_fund"]) & (head["year"] == tail["t_year"])
-            & head["h_cip13"].eqNullSafe(tail["t_cip13"]) & head["h_rate"].eqNullSafe(tail["t_rate"]))
-    j = head.join(tail, cond, "full_outer")
-    from_head = F.col("h_fund_present")
-    j = j.withColumn("h_fund_present", F.col("fund").isNotNull())
-    out = [F.coalesce(F.col("fund"), F.col("t_fund")).alias("fund"),
-           F.coalesce(F.col("year"), F.col("t_year")).cast("int").alias("year")]
-    for n in PRODUCT_KEY_NAMES:
-        out.append(F.when(from_head, F.col(f"h_{n}")).otherwise(F.col(f"t_{n}")).alias(n))
-    for c in WIDE_MEASURE_COLUMNS:
-        out.append(F.coalesce(F.try_element_at(F.col("h_mm"), F.lit(c)),
-                              F.try_element_at(F.col("t_mm"), F.lit(c))).cast("double").alias(c))
-    return j.select(*out)
+    p = distinct_product_rows(rows, years)
+    numbers = F.transform(wide_positions(F.col("slots"), F.col("year")),
+                          lambda i: parse_number(F.when(i.isNotNull(), F.try_element_at("cells", i + 1))))
+    keys = F.struct(*[field(F.col("header"), F.col("cells"), h).alias(n) for h, n in PRODUCT_KEYS])
+    p = p.select("fund", "year", "half", keys.alias("keys"), numbers.alias("numbers"))
+    head, tail = (p.where(F.col("half") == half).select(*[F.col(c).alias(f"{half}_{c}") for c in ("fund", "year", "keys", "numbers")])
+                  for half in ("head", "tail"))
+    cond = ((F.col("head_fund") == F.col("tail_fund")) & (F.col("head_year") == F.col("tail_year"))
+            & F.col("head_keys.cip13").eqNullSafe(F.col("tail_keys.cip13")) & F.col("head_keys.rate").eqNullSafe(F.col("tail_keys.rate")))
+    j = head.join(tail, cond, "full_outer").select(
+        *[F.coalesce(f"head_{c}", f"tail_{c}").alias(c) for c in ("fund", "year", "keys")], "head_numbers", "tail_numbers")
+    value = lambda i: F.coalesce(F.get("head_numbers", F.lit(i)), F.get("tail_numbers", F.lit(i)))
+    return j.select("fund", F.col("year").cast("int").alias("year"), "keys.*",
+                    *[value(i).alias(c) for i, c in enumerate(WIDE_MEASURE_COLUMNS)])
 
 
 def product_long(rows: DataFrame, years: list[int] | None = None) -> DataFrame:
@@ -409,6 +422,81 @@ def product_join_fanout(rows: DataFrame, years: list[int] | None = None) -> Data
                          "tail_rows", (F.col("head_rows") * F.col("tail_rows")).alias("pairs"))
 
 
+# The first and the last month of each half of the year.
+HALF_BOUNDS = {"head": (1, 6), "tail": (7, 12)}
+
+
+def product_halves(rows: DataFrame) -> DataFrame:
+    """``(fund, year, half)`` of every product sheet, with ``period``, a number that rises with time."""
+    sheets = with_sheet_attributes(rows.select("workbook", "sheet").distinct())
+    return (sheets.where((F.col("kind") == "cip13") & F.col("half").isNotNull()).select("fund", "year", "half").distinct()
+            .withColumn("period", 2 * F.col("year") + (F.col("half") == "tail").cast("int")))
+
+
+def registry_history(rows: DataFrame) -> DataFrame:
+    """When each product was listed under which name, classes and rate.
+
+    An entry is a fund with one combination of the ten descriptive cells, as
+    given.  It has one row for every unbroken run of half-years that list it;
+    a half-year without a product sheet breaks no run.  ``is_current`` tells
+    whether the run reaches the fund's last half-year.
+    """
+    halves = product_halves(rows)
+    # A fund has two half-years a year, so these windows stay small.
+    by_fund = Window.partitionBy("fund")
+    calendar = halves.select("fund", "period", F.row_number().over(by_fund.orderBy("period")).alias("place"),
+                             F.count(F.lit(1)).over(by_fund).alias("places"))
+    entry = ["fund", *PRODUCT_KEY_NAMES]
+    listed = product_rows(rows).where(F.col("half").isNotNull()).select(
+        *entry, (2 * F.col("year") + (F.col("half") == "tail").cast("int")).alias("period")).distinct()
+    # Places of an unbroken run rise as fast as their number in the entry's list.
+    run = F.col("place") - F.row_number().over(Window.partitionBy(*entry).orderBy("place"))
+    runs = listed.join(calendar, ["fund", "period"]).withColumn("run", run).groupBy(*entry, "run").agg(
+        F.min("period").alias("first"), F.max("period").alias("last"), F.max(F.col("place") == F.col("places")).alias("is_current"))
+
+    def month(period: str, edge: int) -> Column:
+        number = F.when(F.col(period) % 2 == 0, HALF_BOUNDS["head"][edge]).otherwise(HALF_BOUNDS["tail"][edge])
+        return F.make_date(F.floor(F.col(period) / 2).cast("int"), number, F.lit(1))
+
+    return runs.select(*entry, month("first", 0).alias("valid_from"), F.last_day(month("last", 1)).alias("valid_to"), "is_current")
+
+
+def cost_drivers(rows: DataFrame) -> DataFrame:
+    """Each drug class's change of reimbursed spending from year to year, in four parts that add up to it.
+
+    A product's change is ``launched`` if only the later year has boxes,
+    ``withdrawn`` if only the earlier one has.  Otherwise ``volume`` is the
+    change of its boxes at the earlier year's cost per box, and ``unit_cost``
+    the rest.  Years count if they and the year before have product sheets of
+    both halves.  Repeated rows of a sheet count once.
+    """
+    p = distinct_product_rows(rows).withColumns({
+        "code_atc2": field(F.col("header"), F.col("cells"), "Code ATC2"), "cip13": field(F.col("header"), F.col("cells"), "CIP13"),
+        "measures": measure_cells(F.col("slots"), F.col("cells"))})
+    total = lambda name: F.aggregate(
+        F.filter("measures", lambda m: m["measure"] == name), F.lit(0.0), lambda s, m: s + F.coalesce(parse_number(m["text"]), F.lit(0.0)))
+    product = ["fund", "code_atc2", "cip13"]
+    yearly = p.groupBy(*product, "year").agg(F.sum(total("boxes")).alias("boxes"), F.sum(total("amount")).alias("amount"))
+
+    complete = product_halves(rows).groupBy("fund", "year").agg(F.count(F.lit(1)).alias("halves")).where("halves = 2").select("fund", "year")
+    pairs = complete.join(complete.select("fund", (F.col("year") + 1).alias("year")), ["fund", "year"])
+    # Every year of a product is the later one of its own change and the earlier one of the next.
+    sides = yearly.select(*product, "boxes", "amount", F.explode(F.array(
+        F.struct(F.col("year"), F.lit(1).alias("side")), F.struct((F.col("year") + 1).alias("year"), F.lit(0).alias("side")))).alias("s")).select(
+        *product, "boxes", "amount", "s.*").join(pairs, ["fund", "year"], "left_semi")
+    side = lambda c, n: F.coalesce(F.sum(F.when(F.col("side") == n, F.col(c))), F.lit(0.0))
+    change = sides.groupBy(*product, "year").agg(
+        side("boxes", 0).alias("q0"), side("boxes", 1).alias("q1"), side("amount", 0).alias("a0"), side("amount", 1).alias("a1"))
+    whole = F.col("a1") - F.col("a0")
+    launched, withdrawn = (F.col("q1") > 0) & ~(F.col("q0") > 0), (F.col("q0") > 0) & ~(F.col("q1") > 0)
+    volume = F.when(F.col("q0") == 0, 0.0).otherwise((F.col("q1") - F.col("q0")) * F.col("a0") / F.nullif("q0", F.lit(0.0)))
+    parts = {"launched": F.when(launched, whole), "withdrawn": F.when(withdrawn, whole),
+             "volume": F.when(~launched & ~withdrawn, volume), "unit_cost": F.when(~launched & ~withdrawn, whole - volume)}
+    figures = {"amount_before": F.col("a0"), "amount_after": F.col("a1"), "change": whole} | parts
+    return change.groupBy("fund", "code_atc2", F.col("year").cast("int").alias("year")).agg(
+        *[F.round(F.coalesce(F.sum(value), F.lit(0.0)), 4).alias(name) for name, value in figures.items()])
+
+
 # ---------------------------------------------------------------- checks
 
 def pair_inventory(rows: DataFrame) -> DataFrame:
@@ -655,6 +743,14 @@ def product_monthly_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return product_long(read_sheet_rows(spark, tables_dir))
 
 
+def product_registry_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return registry_history(read_sheet_rows(spark, tables_dir))
+
+
+def class_cost_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cost_drivers(read_sheet_rows(spark, tables_dir))
+
+
 def class_rows_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejected_class_rows(read_sheet_rows(spark, tables_dir))
 

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from sheaf.functions.numbers import parse_decimal_comma, parse_decimal_comma_long
 from sheaf.operators import stats
 from sheaf.operators.frame import ascii_fold, ascii_fold_headers, normalize_headers, union_aligned
+from sheaf.operators.ranking import unbeaten
 from sheaf.session import fresh_output_dir, materialize
 from sheaf.sources.csv import read_delimited
 from sheaf.sources.tables import read_table, spread_small
@@ -139,7 +140,7 @@ def low_null_columns(counts: dict[str, int], share: float = LOW_NULL_SHARE) -> l
     return [c for c, k in counts.items() if c and k <= limit]
 
 
-def clean_stages(typed_df: DataFrame, until: int = 10) -> dict[int, DataFrame]:
+def clean_stages(typed_df: DataFrame, until: int = 10, carried: tuple[str, ...] = ()) -> dict[int, DataFrame]:
     """The cleaning stages in order; ``result[k]`` is the table after stage k (4 to ``until``).
 
     Stage 7 needs the NULL counts of the whole imputed table before it can
@@ -147,10 +148,11 @@ def clean_stages(typed_df: DataFrame, until: int = 10) -> dict[int, DataFrame]:
     in the shared checkpoint folder: the counts and every
     later stage then read it instead of parsing the file again, and the
     parsing is not repeated inside the filters Spark would push below it.
-    Stages before 7 stay lazy.
+    Stages before 7 stay lazy.  ``carried`` names further columns that go along
+    as they are, without any part in the cleaning.
     """
-    s2 = typed_df.select(*KEPT_COLUMNS)
-    s3 = s2.select(*[F.translate(F.col(c), " -", "__").alias(c) if c in _text_fields(s2)
+    s2 = typed_df.select(*KEPT_COLUMNS, *carried)
+    s3 = s2.select(*[F.translate(F.col(c), " -", "__").alias(c) if c in _text_fields(s2) and c not in carried
                      else F.col(c) for c in s2.columns])
     s4 = s3.where(F.col("conso_vitesse_mixte_min").isNotNull() | (F.col("energie") == ELECTRIC))
     s5 = s4.where(~F.col("energie").eqNullSafe(ELECTRIC))
@@ -160,7 +162,7 @@ def clean_stages(typed_df: DataFrame, until: int = 10) -> dict[int, DataFrame]:
     if until < 7:
         return {4: s4, 5: s5, 6: s6}
     s6 = materialize(s6, "vehicles_imputed")
-    required = low_null_columns(null_counts(s6))
+    required = low_null_columns(null_counts(s6, [c for c in s6.columns if c not in carried]))
     s7 = s6.na.drop(how="any", subset=required) if required else s6
     s8 = s7.drop("essai_hcnox", "essai_particules")
     score = None
@@ -175,7 +177,7 @@ def clean_stages(typed_df: DataFrame, until: int = 10) -> dict[int, DataFrame]:
     s9 = s8.where(~F.col("energie").eqNullSafe(NATURAL_GAS))
     recoded = []
     for c in s9.columns:
-        if c in _text_fields(s9):
+        if c in _text_fields(s9) and c not in carried:
             expr = F.col(c)
             for old, new in RECODE.items():
                 expr = F.when(expr == old, F.lit(new)).otherwise(expr)
@@ -369,6 +371,55 @@ def segment_top_brands(spark: SparkSession, tables_dir: str, k: int = 3) -> Data
     return agg.withColumn("is_top", F.row_number().over(w) <= k)
 
 
+def least_polluting(cleaned: DataFrame) -> DataFrame:
+    """Vehicles that none of the same fuel beats on warming score, NOx and price together.
+
+    Score and NOx are compared after rounding to 3 decimals.  Vehicles equal
+    on all three stay side by side; those with a missing figure are left out.
+    """
+    compared = {"_score": F.round("PGR_cumul", 3), "_nox": F.round("essai_nox", 3), "_price": F.col("prix_vehicule")}
+    chosen = unbeaten(materialize(cleaned.withColumns(compared), "vehicles_compared"), "energie", list(compared))
+    return chosen.select("energie", "cnit", "marque", "libelle_modele", "PGR_cumul", "essai_nox", "prix_vehicule")
+
+
+def least_polluting_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return least_polluting(vehicles_clean(spark, tables_dir))
+
+
+#: Levels of the price report and the columns that each groups by.
+PRICE_REPORT_LEVELS = {"gamme_energie": ["gamme", "energie"], "gamme": ["gamme"], "energie": ["energie"], "all": []}
+
+
+def type_price_report(cleaned: DataFrame) -> DataFrame:
+    """Number, price quartiles and mean emissions of vehicles per range and fuel, with subtotals.
+
+    ``cleaned`` holds the cleaned vehicles with their ``gamme``.  A level's
+    name tells a subtotal from a group whose range or fuel is NULL.  Vehicles
+    are first summed per range, fuel and price, so that the subtotals and the
+    quartiles handle counts instead of vehicles.
+    """
+    sums = [F.count(F.lit(1)).alias("n"), *[f(c).alias(f"{name}_{c}") for c in ("PGR_cumul", "essai_nox")
+                                            for name, f in (("sum", F.sum), ("n", F.count))]]
+    priced = cleaned.groupBy("gamme", "energie", "prix_vehicule").agg(*sums)
+    levels = priced.select("*", F.explode(F.array(*[F.lit(name) for name in PRICE_REPORT_LEVELS])).alias("level"))
+    grouped_by = lambda c: F.col("level").isin(*[name for name, columns in PRICE_REPORT_LEVELS.items() if c in columns])
+    levels = levels.withColumns({c: F.when(grouped_by(c), F.col(c)) for c in ("gamme", "energie")})
+    mean = lambda c: (F.sum(f"sum_{c}") / F.nullif(F.sum(f"n_{c}"), F.lit(0)))
+    report = levels.groupBy("level", "gamme", "energie").agg(
+        F.sum("n").alias("n_vehicles"), F.percentile("prix_vehicule", [0.25, 0.5, 0.75], F.col("n")).alias("q"),
+        mean("PGR_cumul").alias("mean_pgr_cumul"), mean("essai_nox").alias("mean_nox"))
+    # One row per group is left, and every level adds up to all vehicles.
+    share = F.col("n_vehicles") / F.sum("n_vehicles").over(Window.partitionBy("level"))
+    return report.select(
+        "level", "gamme", "energie", "n_vehicles", share.alias("share"),
+        *[F.get("q", F.lit(i)).alias(name) for i, name in enumerate(("price_q1", "price_median", "price_q3"))], "mean_pgr_cumul", "mean_nox")
+
+
+def vehicle_type_price_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    typed_df = vehicles_typed_read(spark, tables_dir)
+    return type_price_report(clean_stages(typed_df, carried=("gamme",))[10])
+
+
 def vehicle_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_specs(spark, tables_dir)
     copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
