@@ -13,22 +13,31 @@ from pyspark.sql import functions as F
 from sheaf.session import materialize
 
 
-def rank_in_group(df: DataFrame, keys: list[str], value: str, name: str = "rank") -> DataFrame:
-    """Add the rank of ``value`` within its group: equal values share the lowest rank, those after them are skipped.
+def running_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """``(keys, value, n, before)``: how often each value occurs in its group, and how many rows have a lower one.
 
-    Only distinct values are ranked.  They are dealt to tasks in order, so a
-    large group spreads over many; each task counts from where the ones before
-    it stop.  Rows with a NULL key or value are left out.
+    Distinct values are dealt to tasks in order, so a large group spreads over
+    many; each task counts from where the ones before it stop.  Rows with a
+    NULL key or value are left out.
     """
-    counts = df.where(" and ".join(f"`{c}` is not null" for c in [*keys, value])).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    counts = df.where(" and ".join(f"`{c}` is not null" for c in [*keys, value])).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("n"))
     # Written once: a range partition computed again could end elsewhere.
     placed = materialize(counts.repartitionByRange(*keys, value).withColumn("_part", F.spark_partition_id()), "ranked_values")
-    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (placed.groupBy(*keys, "_part").agg(F.sum("_n").alias("_sum"))
-               .select(*keys, "_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before")))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (placed.groupBy(*keys, "_part").agg(F.sum("n").alias("_sum"))
+               .select(*keys, "_part", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset")))
     within = Window.partitionBy(*keys, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = (placed.withColumn("_within", F.coalesce(F.sum("_n").over(within), F.lit(0))).join(offsets, [*keys, "_part"])
-             .select(*keys, value, (F.col("_before") + F.col("_within") + 1).alias(name)))
+    return (placed.withColumn("_within", F.coalesce(F.sum("n").over(within), F.lit(0))).join(offsets, [*keys, "_part"])
+            .select(*keys, value, "n", (F.col("_offset") + F.col("_within")).alias("before")))
+
+
+def rank_in_group(df: DataFrame, keys: list[str], value: str, name: str = "rank") -> DataFrame:
+    """Add the rank of ``value`` within its group: equal values share the lowest rank, those after them are skipped.
+
+    Rows with a NULL key or value are left out.  See :func:`running_counts`
+    for how a large group is ranked.
+    """
+    ranks = running_counts(df, keys, value).select(*keys, value, (F.col("before") + 1).alias(name))
     return df.join(ranks, [*keys, value])
 
 

@@ -12,12 +12,21 @@ partitions otherwise.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheaf.operators.ranking import running_counts
+from sheaf.session import materialize
+
 QUARTILES = (0.25, 0.5, 0.75)
 QUARTILE_NAMES = ("q25", "q50", "q75")
+#: Groups whose resamples a bootstrap task adds up at once.
+GROUPS_HELD = 1000
 
 
 def value_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -37,6 +46,28 @@ def group_quantiles(df: DataFrame, keys: list[str], value: str,
     return agg.select(*keys, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
+def group_quantiles_ranged(df: DataFrame, keys: list[str], value: str,
+                           probs=QUARTILES, names=QUARTILE_NAMES) -> DataFrame:
+    """The same quantiles for groups with very many distinct values, with the number ``n`` of values.
+
+    Values are counted in order over many tasks; then only the one or two
+    values that hold each quantile's place are looked up.  No task holds all
+    values of a group.  Rows with a NULL key are left out.
+    """
+    # Written once, as both the group sizes and the places need it.
+    counts = materialize(running_counts(df, keys, value), "running_counts")
+    asked = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(float(p)).alias("p")) for name, p in zip(names, probs)])
+    sizes = counts.groupBy(*keys).agg(F.sum("n").alias("_all")).select(*keys, "_all", F.inline(asked))
+    place = F.col("p") * (F.col("_all") - 1)
+    low, high = F.floor(place), F.ceil(place)
+    holds = lambda i: (F.col("before") <= i) & (i < F.col("before") + F.col("n"))
+    near = counts.join(sizes, keys).where(holds(low) | holds(high))
+    found = near.groupBy(*keys, "_all", "name", "p").agg(F.min(value).alias("_low"), F.max(value).alias("_high"))
+    between = F.col("_low") + (place - low) * (F.col("_high") - F.col("_low"))
+    return found.groupBy(*keys, F.col("_all").alias("n")).agg(
+        *[F.max(F.when(F.col("name") == name, between)).alias(name) for name in names])
+
+
 def group_quantiles_approx(df: DataFrame, keys: list[str], value: str,
                            probs=QUARTILES, names=QUARTILE_NAMES,
                            accuracy: int = 10_000) -> DataFrame:
@@ -191,46 +222,59 @@ def normal_mean_ci(df: DataFrame, keys: list[str], value: str, z: float = 1.96)
                       F.when(ok, F.col("mean") + half).alias("hi"))
 
 
-def poisson1_from_uniform(u: Column) -> Column:
-    """A Poisson(1) draw from a uniform one, by inverting the cumulative distribution."""
-    cdf, term, k = [], math.exp(-1.0), 0
-    total = term
-    while total < 1 - 1e-12 and k < 12:
-        cdf.append(total)
-        k += 1
-        term = term / k
-        total += term
-    expr = F.when(u < F.lit(cdf[0]), F.lit(0))
-    for i, edge in enumerate(cdf[1:], start=1):
-        expr = expr.when(u < F.lit(edge), F.lit(i))
-    return expr.otherwise(F.lit(len(cdf)))
-
-
-def bootstrap_mean_ci(df: DataFrame, keys: list[str], value: str, resamples: int = 1000,
-                      level: float = 0.95, seed: int = 0) -> DataFrame:
-    """Mean with a percentile bootstrap interval, computed as a distributed Poisson bootstrap.
-
-    Each value gets an independent Poisson(1) weight in every resample, which
-    approximates drawing ``n`` values with replacement.  The weighted sums per
-    group and resample are aggregated map-side as they are generated, so only
-    ``groups x resamples`` partial sums are shuffled, whatever the group sizes.
-    The interval is the ``(1 - level) / 2`` and ``(1 + level) / 2`` percentiles
-    of the resample means.  Only groups with two or more values are returned.
+def _resampled_sums(batches: Iterator[pa.RecordBatch], keys: list[str], draws: int) -> Iterator[pa.RecordBatch]:
+    """Weights and weighted values of all resamples, summed per group over the values of a task."""
+    sums: dict[tuple, np.ndarray] = {}
+
+    def summed() -> pa.RecordBatch:
+        columns = [pa.array(column) for column in zip(*sums)]
+        return pa.RecordBatch.from_arrays([*columns, *(pa.array([own[i].tobytes() for own in sums.values()]) for i in (0, 1))],
+                                          [*keys, "weights", "values"])
+
+    for batch in batches:
+        for *group, value, n, seed in zip(*(batch[c].to_pylist() for c in [*keys, "value", "n", "seed"])):
+            weights = np.random.Generator(np.random.Philox(key=seed % 2**64)).poisson(n, draws)
+            own = sums.setdefault(tuple(group), np.zeros((2, draws)))
+            own[0] += weights
+            own[1] += weights * value
+        if len(sums) >= GROUPS_HELD:
+            yield summed()
+            sums = {}
+    if sums:
+        yield summed()
+
+
+def bootstrap_mean_ci(df: DataFrame, keys: list[str], value: str, resamples: int = 1000, level: float = 0.95,
+                      seed: int = 0, repeats: int = 4) -> DataFrame:
+    """Mean with a percentile bootstrap interval, for groups (text keys) of two or more values.
+
+    Every distinct value gets a Poisson weight with its count as the mean in
+    each resample, which approximates drawing ``n`` values with replacement.
+    The weights follow from a hash of the group, the value and ``seed``, so the
+    partitioning of the data doesn't change them.  The bounds are percentiles
+    of the means of ``resamples`` resamples, averaged over ``repeats`` such
+    sets, as one set alone leaves them noisy.  Tasks add up their values before
+    anything is shuffled.
     """
-    vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_x"))
-    base = vals.groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias("n"),
-                                   F.avg("_x").alias("mean"), F.min("_x").alias("_min"),
-                                   F.max("_x").alias("_max")).where(F.col("n") >= 2)
-    draws = vals.select(*keys, "_x", F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))).alias("_r"))
-    # draw the uniform once into its own column: the Poisson lookup compares it with
-    # several edges, and repeating rand() there would draw a new number per comparison
-    draws = draws.withColumn("_u", F.rand(seed)).withColumn("_w", poisson1_from_uniform(F.col("_u")))
-    sums = draws.groupBy(*keys, "_r").agg(F.sum(F.col("_w") * F.col("_x")).alias("_sx"),
-                                          F.sum("_w").alias("_sw"))
-    means = sums.where(F.col("_sw") > 0).select(*keys, (F.col("_sx") / F.col("_sw")).alias("_mean"))
-    lo_p, hi_p = (1 - level) / 2, (1 + level) / 2
-    ci = means.groupBy(*keys).agg(F.percentile("_mean", [lo_p, hi_p]).alias("_ci"))
-    # a resample mean lies within the group's range; clamp away floating-point rounding
-    lo = F.greatest(F.col("_ci")[0], F.col("_min"))
-    hi = F.least(F.col("_ci")[1], F.col("_max"))
+    vals = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).cast("double").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    base = vals.groupBy(*keys).agg(
+        F.sum("n").alias("n"), (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean"), F.min("value").alias("_min"),
+        F.max("value").alias("_max")).where("n >= 2")
+    draws = resamples * repeats
+    names = ", ".join(f"`{k}` string" for k in keys)
+    # A given number of partitions is kept; else few values, though costly, would end up in one task.
+    spread = vals.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, "value")
+    sums = spread.withColumn("seed", F.xxhash64(F.lit(seed), *keys, "value")).mapInArrow(
+        partial(_resampled_sums, keys=keys, draws=draws), f"{names}, weights binary, values binary")
+
+    def bounds(parts: pa.Table) -> pa.Table:
+        weights, values = (np.sum([np.frombuffer(x, float) for x in parts[c].to_pylist()], axis=0) for c in ("weights", "values"))
+        means = np.where(weights > 0, values / np.maximum(weights, 1), np.nan).reshape(repeats, resamples)
+        low, high = np.nanquantile(means, [(1 - level) / 2, (1 + level) / 2], axis=1).mean(1)
+        return parts.select(keys).slice(0, 1).append_column("lo", pa.array([low])).append_column("hi", pa.array([high]))
+
+    ci = sums.groupBy(*keys).applyInArrow(lambda parts: bounds(parts), f"{names}, lo double, hi double")
+    # The interval holds the mean and lies within the group's range, whatever the rounding.
+    lo = F.least(F.greatest("lo", "_min"), "mean")
+    hi = F.greatest(F.least("hi", "_max"), "mean")
     return base.join(ci, keys).select(*keys, "n", "mean", lo.alias("lo"), hi.alias("hi"))

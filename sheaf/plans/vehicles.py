@@ -350,9 +350,9 @@ def segment_mean_ci(spark: SparkSession, tables_dir: str) -> DataFrame:
 def segment_score_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median warming score per fuel segment and brand (linear interpolation), with the count."""
     seg = segments(vehicles_clean(spark, tables_dir))
-    med = stats.group_quantiles(seg, ["segment", "marque"], "PGR_cumul", probs=(0.5,), names=("median",))
-    n = seg.groupBy("segment", "marque").agg(F.count("PGR_cumul").cast("long").alias("n"))
-    return n.join(med, ["segment", "marque"]).select("segment", "marque", "n", "median")
+    found = stats.group_quantiles_ranged(seg, ["segment", "marque"], "PGR_cumul", probs=(0.5,), names=("median",))
+    groups = seg.select("segment", "marque").distinct()  # those without a score have no median
+    return groups.join(found, ["segment", "marque"], "left").select("segment", "marque", F.coalesce("n", F.lit(0)).alias("n"), "median")
 
 
 def segment_mean_bootstrap_ci(spark: SparkSession, tables_dir: str, resamples: int = 1000,

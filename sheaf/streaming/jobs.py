@@ -39,21 +39,33 @@ def race_pages_stream(spark: SparkSession, source: str, files_per_batch: int = 1
     return parquet_stream(spark, source, files_per_batch)
 
 
-def _race_compute(rows: DataFrame) -> DataFrame:
-    return race.results(rows.drop("_batch", "_bucket")).withColumn("_bucket", url_bucket())
+FETCH = ["url", "fetched_at", "page_id"]
+
+
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """The finishers of every successful fetch; a page without any keeps one row, which has no ``temps``."""
+    fetched = pages.where("http_status = 200")
+    runners = race.finisher_rows(fetched, spread=False).drop("row_idx", "url")
+    return fetched.select(*FETCH, "_bucket").join(runners, "page_id", "left")
+
+
+def latest_results(parsed: DataFrame) -> DataFrame:
+    """The finishers of each address's latest fetch."""
+    latest = parsed.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("_latest")).select("url", "_latest.*")
+    return parsed.join(latest, FETCH, "left_semi").where("temps is not null").select(*race.RESULT_COLUMNS, "_bucket")
 
 
 def maintain_race_results(spark: SparkSession, source: str, root: str, files_per_batch: int = 1) -> DataFrame:
     """Keep ``{root}/target`` equal to the clean race results of all pages seen so far.
 
-    For every address only the rows of its latest successful fetch remain:
-    a later fetch replaces the rows of an earlier one and an earlier fetch
-    arriving late changes nothing, because each touched address bucket is
-    recomputed from all landed fetches of that bucket.
+    Every page is parsed once, in the batch that brings it; what lands are its
+    finishers.  For every address only those of its latest successful fetch
+    remain: a later fetch replaces the rows of an earlier one and an earlier
+    fetch arriving late changes nothing.
     """
     stream = race_pages_stream(spark, source, files_per_batch).withColumn("_bucket", url_bucket())
     run_available(stream, f"{root}/landing", f"{root}/target", f"{root}/checkpoint", ["_bucket"],
-                  _race_compute)
+                  latest_results, prepare=parsed_pages)
     return read_target(spark, f"{root}/target", race.RESULT_COLUMNS)
 
 

@@ -2,14 +2,15 @@
 
 Each micro-batch of the input stream is handled in ``foreachBatch``:
 
-1. the batch is appended to a *landing* table partitioned by group and batch
-   id (dynamic partition overwrite, so a batch replayed after a restart
-   replaces its own partitions instead of adding rows twice);
-2. the landed rows of the groups in the batch are selected by a join on the
-   partition columns;
-3. the result of those groups is recomputed from all their landed rows with
-   the same batch job used for whole tables, and written to the *target*
-   table with dynamic partition overwrite, replacing exactly those groups.
+1. the batch is prepared (parsed, for example) and appended to a *landing*
+   table partitioned by group and batch id (dynamic partition overwrite, so a
+   batch replayed after a restart replaces its own partitions instead of
+   adding rows twice);
+2. the landed rows of the groups in the batch are read, by a filter on the
+   partition columns that names these groups, so all other folders are skipped;
+3. the result of those groups is recomputed from their landed rows and written
+   to the *target* table with dynamic partition overwrite, replacing exactly
+   those groups.
 
 Each touched group always receives at least one row (a placeholder marked in
 ``_placeholder``), so a group whose result became empty is replaced too.
@@ -20,42 +21,50 @@ restarting replays at most the unfinished batch, which is idempotent.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COL = "_batch"
 PLACEHOLDER_COL = "_placeholder"
 
+#: Groups recomputed by one job; a batch that touches more takes several.
+GROUPS_AT_ONCE = 2000
+
 
 def _dynamic(writer):
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
+def group_name(group_cols: list[str]) -> Column:
+    """The partition values of a group as one text, NULL told apart from any value."""
+    return F.concat_ws("/", *[F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("-")) for c in group_cols])
+
+
+def landed_rows(spark: SparkSession, landing_dir: str, group_cols: list[str], groups: list[str]) -> DataFrame:
+    """The landed rows of the named groups.  Spark lists only their folders."""
+    return spark.read.parquet(landing_dir).where(group_name(group_cols).isin(groups))
+
+
 def upkeep_batch(batch: DataFrame, batch_id: int, landing_dir: str, target_dir: str,
-                 group_cols: list[str], compute: Callable[[DataFrame], DataFrame]) -> None:
+                 group_cols: list[str], compute: Callable[[DataFrame], DataFrame],
+                 prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
     """Land one micro-batch and recompute the target for the groups it touches."""
     spark = batch.sparkSession
-    landed = batch.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
-    _dynamic(landed.write.partitionBy(*group_cols, BATCH_COL)).parquet(landing_dir)
-    if batch.isEmpty():
-        return
-    keys = batch.select(*group_cols).distinct()
-    landed_all = spark.read.parquet(landing_dir)
-    # The groups are partition columns, so this join lets Spark skip the folders of all other groups.
-    touched = keys.select(*[F.col(c).alias(f"_{c}") for c in group_cols])
-    same_group = reduce(and_, [landed_all[c].eqNullSafe(touched[f"_{c}"]) for c in group_cols])
-    rows = landed_all.join(touched, same_group, "left_semi")
-    result = compute(rows)
-    placeholders = keys
-    for name, dtype in result.dtypes:
-        if name not in group_cols:
-            placeholders = placeholders.withColumn(name, F.lit(None).cast(dtype))
-    out = (result.withColumn(PLACEHOLDER_COL, F.lit(False))
-           .unionByName(placeholders.withColumn(PLACEHOLDER_COL, F.lit(True))))
-    _dynamic(out.write.partitionBy(*group_cols)).parquet(target_dir)
+    _dynamic(prepare(batch).withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+             .write.partitionBy(*group_cols, BATCH_COL)).parquet(landing_dir)
+    # One name for each folder that the batch has written, which the driver lists in any case.
+    groups = [row[0] for row in batch.select(group_name(group_cols)).distinct().collect()]
+    for at in range(0, len(groups), GROUPS_AT_ONCE):
+        rows = landed_rows(spark, landing_dir, group_cols, groups[at : at + GROUPS_AT_ONCE])
+        result = compute(rows)
+        placeholders = rows.select(*group_cols).distinct()
+        for name, dtype in result.dtypes:
+            if name not in group_cols:
+                placeholders = placeholders.withColumn(name, F.lit(None).cast(dtype))
+        out = (result.withColumn(PLACEHOLDER_COL, F.lit(False))
+               .unionByName(placeholders.withColumn(PLACEHOLDER_COL, F.lit(True))))
+        _dynamic(out.write.partitionBy(*group_cols)).parquet(target_dir)
 
 
 def read_target(spark: SparkSession, target_dir: str, columns: list[str]) -> DataFrame:
@@ -65,10 +74,11 @@ def read_target(spark: SparkSession, target_dir: str, columns: list[str]) -> Dat
 
 def run_available(stream: DataFrame, landing_dir: str, target_dir: str, checkpoint_dir: str,
                   group_cols: list[str], compute: Callable[[DataFrame], DataFrame],
-                  timeout_s: float | None = None) -> bool:
+                  timeout_s: float | None = None,
+                  prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> bool:
     """Process everything available now, then stop; returns True when the query finished."""
     query = (stream.writeStream
-             .foreachBatch(lambda df, bid: upkeep_batch(df, bid, landing_dir, target_dir, group_cols, compute))
+             .foreachBatch(lambda df, bid: upkeep_batch(df, bid, landing_dir, target_dir, group_cols, compute, prepare))
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True)
              .start())

@@ -11,6 +11,7 @@ import pytest
 
 from sheaf.operators import stats
 from sheaf.plans import race
+from sheaf.session import materialize
 from sheaf.sources.html import parse_table_rows
 
 
@@ -320,12 +321,23 @@ def test_per_race_figures_match_numpy(spark, data_root):
         assert np.allclose([r.q25, r.q50, r.q75], np.percentile(xs, [25, 50, 75]))
 
 
-def test_bootstrap_weights_are_poisson_one(spark):
-    df = spark.range(200_000).withColumn("_u", F.rand(17)).select(
-        stats.poisson1_from_uniform(F.col("_u")).alias("w"))
-    row = df.agg(F.avg("w").alias("m"), F.var_samp("w").alias("v"),
-                 F.avg((F.col("w") == 0).cast("double")).alias("p0")).first()
-    assert abs(row.m - 1) < 0.01 and abs(row.v - 1) < 0.02 and abs(row.p0 - math.exp(-1)) < 0.005
+def test_bootstrap_ignores_the_partitioning(spark):
+    df = spark.range(3000).select((F.col("id") % 3).cast("string").alias("g"), (F.col("id") * 37 % 101 / 7).alias("x"))
+    found = [sorted(map(tuple, stats.bootstrap_mean_ci(df.repartition(n), ["g"], "x", resamples=200).collect())) for n in (4, 8, 16)]
+    for other in found[1:]:
+        for a, b in zip(found[0], other):
+            assert a[:2] == b[:2] and a[2:] == pytest.approx(b[2:], rel=1e-9)
+
+
+def test_quantiles_of_a_group_over_many_tasks(spark):
+    df = spark.range(5000).select(F.when(F.col("id") < 4990, "big").otherwise(F.col("id").cast("string")).alias("g"), (F.rand(3) * 900).alias("x"))
+    df = df.unionByName(spark.createDataFrame([("two", 1.0), ("two", 2.0), ("two", None), ("same", 5.0), ("same", 5.0)], "g string, x double"))
+    df = materialize(df, "quantile_test")
+    expected = {r.g: (r.q25, r.q50, r.q75) for r in stats.group_quantiles(df, ["g"], "x").collect()}
+    got = stats.group_quantiles_ranged(df, ["g"], "x").collect()
+    assert len(got) == len(expected)
+    for r in got:
+        assert (r.q25, r.q50, r.q75) == pytest.approx(expected[r.g])
 
 
 def test_bootstrap_interval_has_the_normal_width(spark):

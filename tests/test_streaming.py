@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sheaf.plans import race, reimbursement
-from sheaf.streaming import jobs
+from sheaf.streaming import jobs, upkeep
 
 
 def _write_parts(df, folder: str, n: int, order_col: str, descending: bool) -> list[str]:
@@ -76,3 +76,25 @@ def test_month_of_another_year_does_not_replace_its_facts(spark, tmp_path):
     months = {(str(r.month), r.amount) for r in got.collect()}
     assert months == {("2021-01-01", 1.5), ("2021-07-01", 3.0), ("2022-01-01", 1.5)}
     assert got.exceptAll(reimbursement.class_facts(rows)).count() == 0
+
+
+def test_a_batch_touches_only_what_it_brings(spark, data_root, tmp_path, monkeypatch):
+    pages = spark.read.parquet(os.path.join(data_root, "odd", "race_pages.parquet"))
+    first, second = _write_parts(pages, str(tmp_path / "staging"), 2, "fetched_at", descending=False)
+    parsed = []
+    parse = race.finisher_rows
+    monkeypatch.setattr(race, "finisher_rows", lambda p, *a, **k: parsed.append({r[0] for r in p.select("page_id").collect()}) or parse(p, *a, **k))
+    source = tmp_path / "source"
+    source.mkdir()
+    for part in (first, second):
+        for f in os.listdir(part):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(part, f), source / f"{os.path.basename(part)}_{f}")
+        jobs.maintain_race_results(spark, str(source), str(tmp_path / "run"), files_per_batch=100)
+    own = [{r[0] for r in spark.read.parquet(p).where("http_status = 200").select("page_id").collect()} for p in (first, second)]
+    assert parsed == own and not own[0] & own[1]
+
+    rows = upkeep.landed_rows(spark, str(tmp_path / "run" / "landing"), ["_bucket"], ["=3"])
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "_bucket" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert {r[0] for r in rows.select("_bucket").distinct().collect()} <= {3}
