@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
+from itertools import groupby
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,8 @@ QUARTILES = (0.25, 0.5, 0.75)
 QUARTILE_NAMES = ("q25", "q50", "q75")
 #: Groups whose resamples a bootstrap task adds up at once.
 GROUPS_HELD = 1000
+#: Values that it weighs at once.
+VALUES_AT_ONCE = 128
 
 
 def value_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -222,6 +226,26 @@ def normal_mean_ci(df: DataFrame, keys: list[str], value: str, z: float = 1.96)
                       F.when(ok, F.col("mean") + half).alias("hi"))
 
 
+@cache
+def _weights_by_level(n: int) -> np.ndarray:
+    """Poisson weights with mean ``n`` for 65,536 equally likely levels, by inverting the distribution."""
+    levels = (np.arange(1 << 16) + 0.5) / (1 << 16)
+    if n > 1000:  # close to a normal distribution
+        normal = NormalDist(n, math.sqrt(n))
+        return np.array([round(normal.inv_cdf(u)) for u in levels], float)
+    counts = np.arange(n + 12 * math.isqrt(n) + 12)
+    likelihood = np.exp(counts * math.log(n) - n - np.array([math.lgamma(k + 1) for k in counts]))
+    return np.searchsorted(np.cumsum(likelihood), levels).astype(float)
+
+
+def _levels(seeds: np.ndarray, draws: int) -> np.ndarray:
+    """``draws`` even 16-bit numbers for every seed: four from each number of a SplitMix64 sequence."""
+    x = seeds[:, None] + np.arange(1, -(-draws // 4) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return (x ^ (x >> np.uint64(31))).view(np.uint16)[:, :draws]
+
+
 def _resampled_sums(batches: Iterator[pa.RecordBatch], keys: list[str], draws: int) -> Iterator[pa.RecordBatch]:
     """Weights and weighted values of all resamples, summed per group over the values of a task."""
     sums: dict[tuple, np.ndarray] = {}
@@ -232,11 +256,17 @@ def _resampled_sums(batches: Iterator[pa.RecordBatch], keys: list[str], draws: i
                                           [*keys, "weights", "values"])
 
     for batch in batches:
-        for *group, value, n, seed in zip(*(batch[c].to_pylist() for c in [*keys, "value", "n", "seed"])):
-            weights = np.random.Generator(np.random.Philox(key=seed % 2**64)).poisson(n, draws)
-            own = sums.setdefault(tuple(group), np.zeros((2, draws)))
-            own[0] += weights
-            own[1] += weights * value
+        groups = list(zip(*(batch[k].to_pylist() for k in keys)))
+        name = lambda i: [(k is not None, k or "") for k in groups[i]]
+        order = sorted(range(len(groups)), key=name)
+        value, n, seed = (batch[c].to_numpy() for c in ("value", "n", "seed"))
+        for _, same in groupby(order, key=name):
+            rows = np.fromiter(same, int)
+            own = sums.setdefault(groups[rows[0]], np.zeros((2, draws)))
+            for at in range(0, len(rows), VALUES_AT_ONCE):
+                some = rows[at : at + VALUES_AT_ONCE]
+                weights = np.stack([_weights_by_level(int(k))[own_levels] for k, own_levels in zip(n[some], _levels(seed[some].view(np.uint64), draws))])
+                own += np.stack([np.ones(len(some)), value[some]]) @ weights
         if len(sums) >= GROUPS_HELD:
             yield summed()
             sums = {}
@@ -262,8 +292,8 @@ def bootstrap_mean_ci(df: DataFrame, keys: list[str], value: str, resamples: int
         F.max("value").alias("_max")).where("n >= 2")
     draws = resamples * repeats
     names = ", ".join(f"`{k}` string" for k in keys)
-    # A given number of partitions is kept; else few values, though costly, would end up in one task.
-    spread = vals.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, "value")
+    # Few values, though costly, would end up in one task; a given number of partitions is kept.
+    spread = vals.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     sums = spread.withColumn("seed", F.xxhash64(F.lit(seed), *keys, "value")).mapInArrow(
         partial(_resampled_sums, keys=keys, draws=draws), f"{names}, weights binary, values binary")
 
