@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sheaf.plans.reimbursement import (
     CLASS_LEVELS,
     FACT_KEYS,
+    HEADER_ROW,
     WORKBOOK_PATTERN,
     class_facts,
     with_sheet_attributes,
@@ -73,6 +74,13 @@ def workbook_delivery_load(spark: SparkSession, tables_dir: str, output_dir: str
     return load_delivery(read_table(spark, tables_dir, "workbook_files"), target)
 
 
+def excel_sheet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row of every readable sheet of the delivered workbooks, without the banner rows."""
+    files = read_table(spark, tables_dir, "workbook_files")
+    rows = scan_workbooks(spread_small(files, needs_spread(files)), keep=("file_id",))
+    return rows.where(F.col("row_num") >= HEADER_ROW).select("file_id", F.col("path").alias("workbook"), "sheet", "row_num", "cells")
+
+
 def workbook_scan_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered workbooks (``sheet`` is NULL) and sheets that cannot be decoded, each with the reason."""
     files = read_table(spark, tables_dir, "workbook_files")

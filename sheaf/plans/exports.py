@@ -261,39 +261,36 @@ def month_names(facts: DataFrame) -> DataFrame:
     )
 
 
+def file_checks(facts: DataFrame) -> DataFrame:
+    """Repeats, NULL cells, total amount and malformed codes of each file, from one pass over its lines."""
+    # Equal lines are counted once and then weighted, so one grouping serves all checks.
+    lines = with_file_attributes(facts.groupBy("export_file", *FACT_COLUMNS).agg(F.count(F.lit(1)).alias("n")))
+    weight = lambda condition: F.sum(F.when(condition, F.col("n")).otherwise(0)).cast("double")
+    invalid = F.length("code") != F.col("code_len_expected")
+    checks = {
+        ("duplicate_rows", None): F.sum(F.col("n") - 1).cast("double"),
+        **{("null_cells", c): weight(F.col(c).isNull()) for c in FACT_COLUMNS},
+        ("total_amount", None): F.coalesce(F.sum(F.col("amount") * F.col("n")), F.lit(0.0)),
+        ("invalid_codes", None): weight(invalid),
+    }
+    rows = F.array(*[F.struct(F.lit(check).alias("check"), F.lit(subject).cast("string").alias("subject"), value.alias("value"))
+                     for (check, subject), value in checks.items()])
+    return lines.groupBy("export_file").agg(rows.alias("rows")).select("export_file", F.inline("rows")).select(*AUDIT_COLUMNS)
+
+
+AUDIT_COLUMNS = ["check", "export_file", "subject", "value"]
+
+
 def audit_table(facts: DataFrame) -> DataFrame:
     """All audit checks as one ``(check, export_file, subject, value)`` table."""
-    dup = duplicate_counts(facts).select(
-        F.lit("duplicate_rows").alias("check"), "export_file",
-        F.lit(None).cast("string").alias("subject"),
-        F.col("duplicate_rows").cast("double").alias("value"))
-    nulls = null_counts_per_file(facts).select(
-        F.lit("null_cells").alias("check"), "export_file",
-        F.col("column").alias("subject"), F.col("n_null").cast("double").alias("value"))
-    total = file_totals(facts).select(
-        F.lit("total_amount").alias("check"), "export_file",
-        F.lit(None).cast("string").alias("subject"), F.col("total_amount").alias("value"))
-    files = facts.select("export_file").distinct()
-    invalid_counts = malformed_code_counts(facts).groupBy("export_file") \
-        .agg(F.sum("n").alias("n"))
-    invalid = files.join(invalid_counts, "export_file", "left").select(
-        F.lit("invalid_codes").alias("check"), "export_file",
-        F.lit(None).cast("string").alias("subject"),
-        F.coalesce(F.col("n"), F.lit(0)).cast("double").alias("value"))
     gaps = hierarchy_totals(facts).where(F.col("spread") != 0).select(
         F.lit("hierarchy_gap").alias("check"), F.col("fund").alias("export_file"),
         F.col("class").alias("subject"), F.col("spread").alias("value"))
-    versions = version_comparison(facts)
-    v_rows = versions.select(
-        F.lit("version_rows").alias("check"), F.col("fund").alias("export_file"),
-        F.lit(None).cast("string").alias("subject"), F.col("delta_rows").cast("double").alias("value"))
-    v_amount = versions.select(
-        F.lit("version_amount").alias("check"), F.col("fund").alias("export_file"),
-        F.lit(None).cast("string").alias("subject"), F.col("delta_amount").alias("value"))
-    out = dup
-    for part in (nulls, total, invalid, gaps, v_rows, v_amount):
-        out = out.unionByName(part)
-    return out
+    deltas = F.array(*[F.struct(F.lit(check).alias("check"), F.col(delta).cast("double").alias("value"))
+                       for check, delta in (("version_rows", "delta_rows"), ("version_amount", "delta_amount"))])
+    versions = version_comparison(facts).select(
+        F.col("fund").alias("export_file"), F.lit(None).cast("string").alias("subject"), F.inline(deltas)).select(*AUDIT_COLUMNS)
+    return file_checks(facts).unionByName(gaps).unionByName(versions)
 
 
 # ---------------------------------------------------------------- jobs

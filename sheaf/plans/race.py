@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sheaf.functions.durations import HMS_PATTERN, hms_to_minutes, threshold_label
 from sheaf.operators import stats
+from sheaf.operators.frame import cast_long_strict
 from sheaf.operators.ranking import rank_in_group
 from sheaf.session import fresh_output_dir, materialize
 from sheaf.sources.html import extract_rows
@@ -283,7 +284,7 @@ def overall_ranking(results_df: DataFrame) -> DataFrame:
     lowest rank.  ``gap_s`` is the time behind the event's fastest finisher.
     """
     parts = F.split("temps", ":")
-    seconds = sum(F.get(parts, F.lit(i)).cast("long") * k for i, k in enumerate((3600, 60, 1)))
+    seconds = sum(cast_long_strict(F.get(parts, F.lit(i)), "temps") * k for i, k in enumerate((3600, 60, 1)))
     event = F.regexp_extract("url", r"(?s)^.*?EventID=([^&]*)", 1)
     runs = results_df.select(event.alias("event_id"), "page_id", "nom_prenom", "dossard", seconds.alias("finish_s")).where("event_id <> ''")
     runs = materialize(runs, "event_finishers")

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from sheaf.functions.numbers import parse_number, round_half_even
 from sheaf.functions.text import all_digits, ustrip
+from sheaf.operators.frame import move_column, rename_columns, trim_header_suffix, union_aligned
 from sheaf.session import fresh_output_dir
 from sheaf.sources.csv import CSV_READ_OPTIONS, write_csv
 from sheaf.sources.tables import read_table, spread_small
@@ -695,16 +696,18 @@ def write_level_csv(facts: DataFrame, root: str, levels: list[str] = CLASS_LEVEL
 
 def read_level_csv(spark: SparkSession, root: str, levels: list[str] = CLASS_LEVELS) -> DataFrame:
     """Read the per-level CSV outputs back into the fact columns."""
-    out = None
+    frames, sources = [], {}
     for lvl in levels:
         names = csv_columns(lvl[-1])
         schema = ", ".join(f"`{dst}` {'date' if src == 'month' else 'double' if src in ('base', 'amount', 'boxes') else 'string'}"
                            for src, dst in names)
         df = (spark.read.options(**CSV_READ_OPTIONS).option("multiLine", "true")
               .schema(schema + ", fund string").csv(f"{root}/{lvl}"))
-        df = df.select("fund", F.lit(lvl).alias("level"), *[F.col(f"`{dst}`").alias(src) for src, dst in names])
-        out = df if out is None else out.unionByName(df)
-    return out.select(*FACT_COLUMNS)
+        # Without the level in their names, the columns of all levels are the same.
+        level_name = f"_ATC{lvl[-1]}"
+        sources |= {dst.removesuffix(level_name): src for src, dst in names}
+        frames.append(move_column(trim_header_suffix(df, level_name), "fund", 0).withColumn("level", F.lit(lvl)))
+    return rename_columns(union_aligned(frames), sources).select(*FACT_COLUMNS)
 
 
 def class_facts_csv_export(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

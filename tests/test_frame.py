@@ -41,7 +41,7 @@ def test_rename_drop_move_select(wide):
 
 def test_trim_header_suffix(spark):
     df = spark.createDataFrame([(1, 2, 3)], ["k", "Base_2021-01_ATC2", "Other"])
-    assert frame.trim_header_suffix(df, 1, "_ATC2", 5).columns == ["k", "Base_2021-01", "Other"]
+    assert frame.trim_header_suffix(df, "_ATC2", 1).columns == ["k", "Base_2021-01", "Other"]
 
 
 def test_union_aligned(spark):

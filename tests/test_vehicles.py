@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,14 +37,57 @@ def test_vehicle_jobs_match_sql(spark, data_root, name, job, sql, which):
     assert_same(job(spark, tables), duck(tables, sql))
 
 
+def specs(spark, rows):
+    """Typed vehicles from dictionaries; what a row leaves out has a usual value."""
+    usual = {"cnit": "C1", "marque": "M", "libelle_modele": "L", "energie": "ESSENCE", "conso_vitesse_mixte_min": 5.0,
+             "conso_vitesse_mixte_max": 6.0, "essai_co2_type_1": 100.0, "essai_hc": 0.1, "essai_nox": 0.02, "essai_hcnox": 0.12,
+             "essai_particules": 0.0, "prix_vehicule": 20000, "date_de_mise_a_jour": None, "gamme": "MOY"}
+    kinds = {"prix_vehicule": "bigint", "date_de_mise_a_jour": "date"}
+    text = {"cnit", "marque", "libelle_modele", "energie", "gamme"}
+    schema = ", ".join(f"{c} {kinds.get(c, 'string' if c in text else 'double')}" for c in usual)
+    return spark.createDataFrame([tuple((usual | r).values()) for r in rows], schema)
+
+
 def test_imputation_from_total(spark):
-    df = spark.createDataFrame([(None, 2.0, 5.0), (1.0, None, 5.0), (None, None, 5.0), (None, 7.0, 5.0)],
-                               "essai_hc double, essai_nox double, essai_hcnox double")
-    hc = F.coalesce(F.col("essai_hc"), F.col("essai_hcnox") - F.col("essai_nox"))
-    out = df.withColumn("essai_hc", hc).withColumn(
-        "essai_nox", F.coalesce(F.col("essai_nox"), F.col("essai_hcnox") - F.col("essai_hc")))
-    assert [tuple(r) for r in out.select("essai_hc", "essai_nox").collect()] == \
-        [(3.0, 2.0), (1.0, 4.0), (None, None), (-2.0, 7.0)]
+    known = [(None, 2.0, 5.0), (1.0, None, 5.0), (None, None, 5.0), (None, 7.0, 5.0)]
+    typed = specs(spark, [{"essai_hc": hc, "essai_nox": nox, "essai_hcnox": both} for hc, nox, both in known])
+    out = v.clean_stages(typed, until=6)[6].select("essai_hc", "essai_nox").collect()
+    assert sorted(map(tuple, out), key=str) == sorted([(3.0, 2.0), (1.0, 4.0), (None, None), (-2.0, 7.0)], key=str)
+
+
+def test_price_report_levels(spark):
+    rows = [{"gamme": g, "energie": e, "prix_vehicule": p, "essai_nox": (p or 0) / 1e6} for g, e, p in [
+        ("LUXE", "ESSENCE", 10), ("LUXE", "ESSENCE", 20), ("LUXE", "GAZOLE", 40), (None, "GAZOLE", 30), ("A B", "GAZOLE", None), (None, "ESSENCE", 50)]]
+    # With so many more rows, the one without a price is a rare gap, which the cleaning drops.
+    rows += [{"gamme": "MOY", "energie": "GAZOLE", "prix_vehicule": 100 + i, "essai_nox": 1.0} for i in range(20)]
+    found = v.type_price_report(v.clean_stages(specs(spark, rows), carried=("gamme",))[10]).collect()
+    got = {(r.level, r.gamme, r.energie): r for r in found}
+    kept = [r for r in rows if r["prix_vehicule"]]
+    for level, columns in v.PRICE_REPORT_LEVELS.items():
+        groups = {}
+        for r in kept:
+            key = (level, *(r[c] if c in columns else None for c in ("gamme", "energie")))
+            groups.setdefault(key, []).append(r)
+        assert {k for k in got if k[0] == level} == set(groups)
+        for key, own in groups.items():
+            r, prices = got[key], sorted(x["prix_vehicule"] for x in own)
+            assert r.n_vehicles == len(own) and r.share == pytest.approx(len(own) / len(kept))
+            assert (r.price_q1, r.price_median, r.price_q3) == pytest.approx(tuple(np.quantile(prices, [0.25, 0.5, 0.75])))
+            assert r.mean_nox == pytest.approx(np.mean([x["essai_nox"] for x in own])) and r.mean_pgr_cumul == pytest.approx(102.5)
+
+
+def test_least_polluting_vehicles(spark, odd):
+    cleaned = v.vehicles_clean(spark, odd)
+    got = v.least_polluting(cleaned).collect()
+    columns = ["energie", "cnit", "marque", "libelle_modele", "PGR_cumul", "essai_nox", "prix_vehicule"]
+    rows = [r for r in cleaned.select(*columns, F.round("PGR_cumul", 3), F.round("essai_nox", 3), F.col("prix_vehicule")).collect()
+            if None not in (r[0], *r[-3:])]
+    fuels = {}
+    for r in rows:
+        fuels.setdefault(r[0], set()).add(tuple(r)[-3:])
+    beaten = lambda own, others: any(o != own and all(a <= b for a, b in zip(o, own)) for o in others)
+    expected = [tuple(r)[:7] for r in rows if not beaten(tuple(r)[-3:], fuels[r[0]])]
+    assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
 
 
 def test_decimal_comma_and_rounding(spark):
@@ -65,7 +109,9 @@ def test_catalog_merge_is_order_independent(spark, data_root):
     a, b = typed.randomSplit([0.5, 0.5], seed=7)
     twice = v.merge_catalog(v.merge_catalog(None, b), a.unionByName(b))
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
-    assert once.groupBy("cnit").count().where("count > 1").count() <= once.count()
+    latest = typed.groupBy("cnit").agg(F.max("date_de_mise_a_jour").alias("latest"))
+    assert once.join(latest, "cnit").where("not date_de_mise_a_jour <=> latest").isEmpty()
+    assert once.select("cnit").distinct().count() == latest.count()
 
 
 def test_header_map_flags(spark, data_root):

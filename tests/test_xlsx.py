@@ -3,7 +3,8 @@
 import io
 import zipfile
 
-from sheaf.sources.xlsx import scan_workbooks
+from sheaf.plans.deliveries import excel_sheet_scan
+from sheaf.sources.xlsx import decode_workbook, read_workbooks, scan_workbooks
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -38,3 +39,23 @@ def test_each_fault_is_one_row(spark):
         *((1, name, "bad_row") for name in numbered), (2, None, "archive"), (3, None, "archive"), (4, None, "workbook")}
     assert [r.cells for r in got if r.reason is None] == [["text", None, "2.5"]]
     assert all(r.error for r in got if r.reason)
+
+
+def test_gaps_between_rows_and_cells():
+    # Made-up cells: a row left out, an empty cell, character references and spaces around text.
+    sheet = f"""<worksheet {MAIN}><sheetData><row r="1"><c r="A1" t="s"><v>0</v></c><c r="C1"><v>1.5</v></c></row>
+    <row r="3"><c r="A3" t="inlineStr"><is><t> x &amp; &lt;y&gt; </t></is></c></row></sheetData></worksheet>"""
+    assert list(decode_workbook(workbook(s=sheet))) == [("s", 0, ["text", None, "1.5"]), ("s", 1, []), ("s", 2, [" x & <y> "])]
+
+
+def test_folder_with_a_broken_file(spark, tmp_path):
+    (tmp_path / "a.xlsx").write_bytes(workbook(s=GOOD))
+    (tmp_path / "broken.xlsx").write_bytes(b"not a workbook")  # made up
+    rows, errors = read_workbooks(spark, str(tmp_path))
+    assert [(r.workbook, r.cells) for r in rows.collect()] == [("a.xlsx", ["text", None, "2.5"])]
+    assert [r.workbook for r in errors.collect()] == ["broken.xlsx"]
+
+
+def test_delivered_sheets_start_with_their_header(spark, odd):
+    first = excel_sheet_scan(spark, odd).where("row_num = 5 and sheet like '%atc2%'").select("cells").distinct().collect()
+    assert first and all(r.cells[0] == "Code ATC2" for r in first)
