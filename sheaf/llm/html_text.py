@@ -1,15 +1,18 @@
 """The main text of web pages.
 
-A page becomes a flat list of text blocks.  A decision tree, trained on a small
-table of labelled blocks, decides from the word counts and link densities of a
-block and its neighbours, and from the kind of element around it, which blocks
-belong to the article.
+A page becomes a flat list of text blocks.  Parts that say what they are, such
+as menus, notices or comments, go first.  A decision tree, trained on a table of
+labelled blocks, then decides from the word counts and link densities of a block
+and its neighbours, and from whether an article element holds it, which blocks
+are main text.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
+from functools import cache
 from html import unescape
 
 import numpy as np
@@ -27,11 +30,11 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not text.
 RAW = frozenset("script style template noscript svg math iframe object textarea title select".split())
-ARTICLE = frozenset(("article", "main"))
+ARTICLE = {"main": 1, "article": 2}
 ASIDE = frozenset("nav header footer aside form head menu dialog button fieldset".split())
 #: Words in class, id and role that name parts around an article.
 ASIDE_NAMES = re.compile(
-    r"(?<![a-z])(?:ads?|adverts?|advertisement|adsense|sponsor(?:ed)?|promo(?:tion)?|banner|nav|navbar|navigation|menu|breadcrumbs?|"
+    r"(?<![a-z])(?<!has-)(?<!no-)(?<!with-)(?:ads?|adverts?|advertisement|adsense|sponsor(?:ed)?|promo(?:tion)?|banner|nav|navbar|navigation|menu|breadcrumbs?|"
     r"sidebar|widget|footer|masthead|(?:site|page)-?header|cookies?|consent|gdpr|notice|alert|popup|modal|newsletter|subscribe|"
     r"signup|login|search|comments?|commentlist|replies|disqus|related|recommended|share|sharing|social|copyright|complementary|"
     r"contentinfo)(?![a-z])")
@@ -41,33 +44,67 @@ TAG = re.compile(
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.I)
 
-#: Labelled blocks: words and link density of the block before, of the block, and of the block after;
-#: the element around it (1 an article, -1 a part around one, 0 neither); whether it is main text.
-LABELLED = np.array([
-    (0, 0.0, 1, 1.0, 1, 1.0, -1, 0), (1, 1.0, 1, 1.0, 8, 0.0, -1, 0), (6, 1.0, 9, 0.0, 12, 0.0, -1, 0), (80, 0.0, 9, 0.1, 0, 0.0, -1, 0),
-    (60, 0.0, 45, 0.0, 50, 0.0, -1, 0), (20, 0.0, 30, 0.0, 25, 0.1, -1, 0), (0, 0.0, 70, 0.2, 3, 1.0, -1, 0), (90, 0.0, 14, 0.5, 9, 0.4, -1, 0),
-    (8, 0.0, 10, 0.0, 60, 0.0, 1, 1), (10, 0.0, 1, 0.0, 90, 0.0, 1, 1), (40, 0.0, 2, 0.0, 1, 0.0, 1, 1), (70, 0.0, 120, 0.0, 40, 0.0, 1, 1),
-    (30, 0.0, 35, 0.3, 60, 0.0, 1, 1), (90, 0.1, 4, 0.0, 7, 0.2, 1, 1), (1, 0.0, 1, 0.0, 0, 0.0, 1, 1), (5, 0.0, 6, 1.0, 80, 0.0, 1, 1),
-    (2, 1.0, 2, 1.0, 2, 1.0, 0, 0), (0, 0.0, 4, 1.0, 3, 1.0, 0, 0), (3, 1.0, 12, 0.9, 2, 1.0, 0, 0), (2, 1.0, 5, 0.0, 3, 1.0, 0, 0),
-    (4, 0.8, 6, 0.0, 4, 0.6, 0, 0), (90, 0.0, 6, 0.0, 0, 0.0, 0, 0), (0, 0.0, 3, 0.0, 2, 1.0, 0, 0), (60, 0.0, 20, 0.7, 5, 1.0, 0, 0),
-    (5, 1.0, 60, 0.0, 80, 0.0, 0, 1), (50, 0.0, 90, 0.0, 70, 0.1, 0, 1), (70, 0.0, 40, 0.1, 6, 0.0, 0, 1), (8, 0.0, 55, 0.2, 30, 0.0, 0, 1),
-    (80, 0.0, 25, 0.0, 60, 0.0, 0, 1), (3, 0.0, 150, 0.0, 2, 1.0, 0, 1), (40, 0.0, 9, 0.0, 70, 0.0, 0, 1), (60, 0.0, 5, 0.0, 85, 0.0, 0, 1),
-])
+#: What pages without an article element consist of, in page order: words of a block, share of them in links,
+#: number of such blocks, whether they are main text.
+PARTS = [
+    ((1, 4), (0.0, 1.0), (0, 2), False),    # name of the site
+    ((1, 4), (0.9, 1.0), (3, 12), False),   # menu
+    ((3, 14), (0.0, 0.0), (1, 1), True),    # title
+    ((20, 150), (0.0, 0.2), (1, 4), True),  # paragraphs
+    ((1, 25), (0.0, 0.3), (0, 1), True),    # heading or short paragraph
+    ((20, 150), (0.0, 0.2), (1, 4), True),
+    ((5, 18), (0.8, 1.0), (2, 8), False),   # links to other pages
+    ((1, 5), (0.9, 1.0), (0, 6), False),
+    ((3, 14), (0.0, 0.5), (0, 2), False),   # last line
+]
+LABELLED_PAGES = 90
+
+
+def labelled_blocks() -> tuple[np.ndarray, np.ndarray]:
+    """Features of the blocks of made-up pages (see :func:`_features`), and which are main text."""
+    rng = random.Random(1)
+    rows, answers = [], []
+    for page in range(LABELLED_PAGES):
+        if page % 3 == 0:  # an article element holds main text of any length, also single words and links
+            sizes = [rng.randint(1, rng.choice([3, 20, 150])) for _ in range(12)]
+            blocks = [(n, round(n * rng.choice([0, 0, 0.2, 1])), 1) for n in sizes]
+            main = [True] * len(blocks)
+        else:
+            parts = [(rng.randint(*words), rng.uniform(*linked), is_main)
+                     for words, linked, times, is_main in PARTS if is_main or rng.random() < 0.7  # no page has everything
+                     for _ in range(rng.randint(*times))]
+            blocks = [(n, round(n * share), 0) for n, share, _ in parts]
+            main = [is_main for *_, is_main in parts]
+        rows.append(_features(blocks))
+        answers += main
+    return np.vstack(rows), np.array(answers)
+
+
+def _features(blocks: list[tuple[int, int, int]]) -> np.ndarray:
+    """Words and link density of the block before, of each block and of the one after, and whether it is in an article.
+
+    A block is given by its words, its words inside links and the last of these.
+    """
+    words, linked, inside = np.array(blocks, float).T
+    own = np.stack([words, linked / words], axis=1)
+    none = np.zeros((1, 2))
+    return np.hstack([np.vstack([none, own[:-1]]), own, np.vstack([own[1:], none]), inside[:, None]])
 
 
+@cache
 def block_classifier() -> Node:
-    return fit(LABELLED[:, :-1], LABELLED[:, -1] == 1)
+    return fit(*labelled_blocks(), depth=6)
 
 
 def _kind(name: str, attributes: str, outer: int) -> int:
-    """The element kind of :data:`LABELLED`; what lies in a part around the article stays there."""
+    """-1 for a part around an article, else what :data:`ARTICLE` says of the elements around; a part keeps all it holds."""
     if outer < 0 or name in ASIDE:
         return -1
     if attributes:
         names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower()
         if (names and name not in ("html", "body") and ASIDE_NAMES.search(names)) or HIDDEN.search(attributes):
             return -1
-    return 1 if name in ARTICLE else outer
+    return max(outer, ARTICLE.get(name, 0))
 
 
 def text_blocks(html: str) -> list[tuple[str, int, int, int]]:
@@ -128,19 +165,22 @@ def text_blocks(html: str) -> list[tuple[str, int, int, int]]:
     return blocks
 
 
+def main_text(html: str, tree: Node) -> str:
+    """The blocks that are main text, one per line."""
+    blocks = [b for b in text_blocks(html) if b[3] >= 0]
+    within = [sum(b[1] for b in blocks if b[3] >= level) for level in (1, 2)]
+    # The article is the innermost element that holds most of the text; a page may have none.
+    level = 2 if 2 * within[1] > within[0] else 1 if within[0] else 0
+    blocks = [b for b in blocks if b[3] >= level]
+    if not blocks:
+        return ""
+    found = predict(tree, _features([(words, linked, level > 0) for _, words, linked, _ in blocks]))
+    return "\n".join(b[0] for b, main in zip(blocks, found) if main)
+
+
 def _extract(batches: Iterator[pa.RecordBatch], tree: Node) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "html"):
-        pages = [text_blocks(html or "") for html in chunk["html"].to_pylist()]
-        texts = []
-        for blocks in pages:
-            if not blocks:
-                texts.append("")
-                continue
-            words, linked, kind = (np.array([b[i] for b in blocks], float) for i in (1, 2, 3))
-            own = np.stack([words, linked / words], axis=1)
-            none = np.zeros((1, 2))
-            rows = np.hstack([np.vstack([none, own[:-1]]), own, np.vstack([own[1:], none]), kind[:, None]])
-            texts.append("\n".join(b[0] for b, main in zip(blocks, predict(tree, rows)) if main))
+        texts = [main_text(html or "", tree) for html in chunk["html"].to_pylist()]
         yield pa.RecordBatch.from_pydict(dict(zip(chunk.schema.names, chunk.columns)) | {"text": pa.array(texts, pa.string())})
 
 
