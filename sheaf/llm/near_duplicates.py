@@ -9,7 +9,10 @@ The join uses relations between sets to skip work:
 * A set is first compared with one leader of its lists, then with a few members
   of each list's largest group.  A set that is similar to one of them takes
   over its group, so entries of one group need not be compared with each
-  other.  Only entries that are then still in different groups are.
+  other.
+* Entries that are then still in different groups are compared through a
+  central set, which stands for the members of a large group: how much a set
+  has in common with it bounds what it can share with any of them.
 """
 
 from __future__ import annotations
@@ -36,6 +39,9 @@ SIMILARITY = 75
 #: Members of a list's largest group that other sets meet before the full comparison; affects speed only.
 MEMBERS_MET = 16
 
+#: Members of a group that its central set is found from; affects speed only.
+CENTRAL_MEMBERS = 64
+
 
 def _shingle_sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct shingles of all texts (text index and hash, in order), set sizes, and a key of each set."""
@@ -180,11 +186,63 @@ def _similar_sets(sets: DataFrame, similarity: int) -> DataFrame:
             .where(_may_match("a", "b", similarity)).select(*ids))
     links = links.union(_links(some, sets, similarity))
 
-    # What is left has to be compared in full: entries of one list in different groups.
     open_ = _open_entries(entries, links)
-    rest = (open_.where("group <> main").alias("a").join(open_.alias("b"), F.col("a.shingle") == F.col("b.shingle"))
-            .where("a.group <> b.group").where(_may_match("a", "b", similarity)).select(*ids))
-    return connected_components(links.union(_links(rest, sets, similarity)))
+    return connected_components(links.union(_links(_outside_pairs(open_, sets, similarity), sets, similarity)))
+
+
+def _central_set(members: pa.Table) -> pa.Table:
+    """The shingles that most of the given members of a group hold."""
+    held = np.concatenate([np.frombuffer(x, "<i8") for x in members["shingles"].to_pylist()])
+    shingles, count = np.unique(held, return_counts=True)
+    return pa.table([members["main"].slice(0, 1), pa.array([shingles[2 * count > len(members)].tobytes()])], ["main", "central"])
+
+
+def _entries_around(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.RecordBatch]:
+    """Index entries with the shingles of a central set last; ``common`` is the number of these that the set has."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            shingles, central = (np.frombuffer(row[n], "<i8") for n in ("shingles", "central"))
+            inside = np.isin(shingles, central, assume_unique=True)
+            order = np.argsort(inside, kind="stable")
+            count = len(shingles) + similarity * row["size"] // -100 + 1
+            same = lambda n: pa.array(np.full(count, row[n]))
+            yield pa.RecordBatch.from_arrays(
+                [same("main"), same("group"), pa.array(shingles[order][:count]), same("set_id"), same("size"),
+                 pa.array(np.arange(len(shingles), len(shingles) - count, -1)), pa.array(inside[order][:count]),
+                 pa.array(np.full(count, inside.sum()))],
+                ["main", "group", "shingle", "set_id", "size", "left", "inside", "common"])
+
+
+def _outside_pairs(open_: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Pairs of sets of different groups that may still be similar, from lists that most members of a large group fill.
+
+    Entries are compared through the central set of the list's largest group.
+    Its shingles come last in every entry's order.  If the first shingle that
+    two sets share lies outside it, they meet there, in a short list.  If not,
+    they share central shingles only, so no more of them than either has; sets
+    with too few are not compared at all.  This holds for any central set, so a
+    few members are enough to find one.
+    """
+    around = open_.select("main", "set_id", "group").distinct()
+    sample = around.where("group = main").groupBy("main", F.pmod(F.xxhash64("set_id"), F.lit(CENTRAL_MEMBERS))).agg(
+        F.min_by("set_id", F.xxhash64("set_id")).alias("set_id")).select("main", "set_id")
+    central = sample.join(sets.select("set_id", "shingles"), "set_id").groupBy("main").applyInArrow(_central_set, "main bigint, central binary")
+    entries = materialize(around.join(central, "main").join(sets, "set_id").mapInArrow(
+        partial(_entries_around, similarity=similarity),
+        "main bigint, `group` bigint, shingle bigint, set_id bigint, size bigint, left bigint, inside boolean, common bigint"), "central_entries")
+
+    def enough(common: Column, sizes: Column) -> Column:
+        return F.lit(100 + similarity) * common >= F.lit(similarity) * sizes
+
+    smallest = entries.where("inside").groupBy("main", "shingle").agg(F.min("size").alias("smallest"))
+    outer = entries.where("group <> main")
+    far = outer.where("not inside").unionByName(
+        outer.where("inside").join(smallest, ["main", "shingle"])
+        .where(enough(F.col("common"), F.col("size") + F.greatest("smallest", "common"))).drop("smallest"))
+    same_list = (F.col("a.main") == F.col("b.main")) & (F.col("a.shingle") == F.col("b.shingle"))
+    return (far.alias("a").join(entries.alias("b"), same_list).where("a.group <> b.group").where(_may_match("a", "b", similarity))
+            .where(~F.col("a.inside") | enough(F.least("a.common", "b.common"), F.col("a.size") + F.col("b.size")))
+            .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")))
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:

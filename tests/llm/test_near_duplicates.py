@@ -56,6 +56,24 @@ def test_same_as_all_pairs(spark):
     assert sorted(map(tuple, got)) == brute_force(rows)
 
 
+def test_large_group_around_the_limit(spark):
+    rng = random.Random(12)
+    original = [f"w{i}" for i in range(130)]
+    notice = [f"n{i}" for i in range(25)]
+    # Copies with 0 to 6 changed words: five changes or more leave most of them below three quarters.
+    texts = [original] + [changed(rng, original, rng.choice([0, 1, 3, 4, 4, 5, 5, 6])) for _ in range(260)]
+    texts += [t[: rng.choice([90, 110, 125])] for t in texts[1:40]]             # cut short
+    texts += [t + notice for t in texts[40:80]] + [notice + [f"x{i}-{k}" for k in range(9)] for i in range(20)]  # with a shared notice
+    lacking = original[:50] + [f"y{k}" for k in range(5)] + original[55:]
+    texts += [changed(rng, lacking, rng.choice([2, 3, 4])) for _ in range(30)]  # the same change, then others
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    rng.shuffle(rows)
+    got = near_duplicate_groups(spark.createDataFrame([(*r, None, "x") for r in rows], SCHEMA).repartition(5)).collect()
+    expected = brute_force(rows)
+    assert len({c for *_, c in expected}) > 30  # many copies stay outside the large group
+    assert sorted(map(tuple, got)) == expected
+
+
 def test_odd_rows(spark):
     assert near_duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = [(None, "a b c d e f", "", ""), (4, "a b c d e f", "", ""), (4, "g h", "", ""), (7, "A b c d e f", "", "")]
