@@ -498,6 +498,39 @@ def cost_drivers(rows: DataFrame) -> DataFrame:
         *[F.round(F.coalesce(F.sum(value), F.lit(0.0)), 4).alias(name) for name, value in figures.items()])
 
 
+#: A product's presentation: its name from the first digit after white space on.
+PRESENTATION = r"(?Us)\s([0-9].*)$"
+
+
+def substitution(rows: DataFrame) -> DataFrame:
+    """What each substance would have cost less as its cheapest equivalent.
+
+    Products are equivalent if fund, year, ATC5 code, rate and presentation
+    agree; case and repeated white space of the presentation don't matter.
+    Only months with both boxes and an amount count, and only products with
+    boxes.  Repeated rows of a sheet count once.
+    """
+    month = lambda name: F.filter(measure_cells(F.col("slots"), F.col("cells")), lambda m: m["measure"] == name)
+    number = lambda cells: F.map_from_entries(F.transform(F.array_distinct(cells["month"]), lambda d: F.struct(
+        d, parse_number(F.get(F.filter(cells, lambda m: m["month"] == d), 0)["text"]))))
+    p = distinct_product_rows(rows).select(
+        "fund", "year", *[field(F.col("header"), F.col("cells"), h).alias(n) for h, n in PRODUCT_KEYS if n in ("code_atc5", "rate", "cip13", "produit")],
+        number(month("boxes")).alias("boxes"), number(month("amount")).alias("amount"))
+    both = F.filter(F.map_keys("boxes"), lambda d: F.element_at("boxes", d).isNotNull() & F.element_at("amount", d).isNotNull())
+    total = lambda name: F.aggregate(both, F.lit(0.0), lambda s, d: s + F.element_at(name, d))
+    product = ["fund", "year", "code_atc5", "rate", "cip13", "produit"]
+    yearly = p.groupBy(*product).agg(F.sum(total("boxes")).alias("b"), F.sum(total("amount")).alias("a")).where("b > 0")
+
+    presentation = F.regexp_extract(F.lower("produit"), PRESENTATION, 1)
+    yearly = yearly.withColumns({"presentation": F.regexp_replace(presentation, r"(?U)\s+", " "), "unit": F.col("a") / F.col("b")})
+    # Equivalents of one presentation are a handful of products.
+    cheapest = F.min("unit").over(Window.partitionBy("fund", "year", "code_atc5", "rate", "presentation"))
+    comparable = F.coalesce(F.col("presentation") != "", F.lit(False)) & F.col("code_atc5").isNotNull()
+    saving = F.when(comparable, F.greatest(F.col("a") - F.col("b") * cheapest, F.lit(0.0))).otherwise(0.0)
+    return yearly.withColumn("saving", saving).groupBy("fund", F.col("year").cast("int").alias("year"), "code_atc5").agg(
+        F.count(F.lit(1)).alias("n_products"), F.round(F.sum("a"), 4).alias("amount"), F.round(F.sum("saving"), 4).alias("saving"))
+
+
 # ---------------------------------------------------------------- checks
 
 def pair_inventory(rows: DataFrame) -> DataFrame:
@@ -754,6 +787,10 @@ def class_cost_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cost_drivers(read_sheet_rows(spark, tables_dir))
 
 
+def substitution_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return substitution(read_sheet_rows(spark, tables_dir))
+
+
 def class_rows_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejected_class_rows(read_sheet_rows(spark, tables_dir))
 

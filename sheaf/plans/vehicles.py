@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -420,6 +421,53 @@ def vehicle_type_price_report(spark: SparkSession, tables_dir: str) -> DataFrame
     return type_price_report(clean_stages(typed_df, carried=("gamme",))[10])
 
 
+def comparable_scores(cleaned: DataFrame) -> DataFrame:
+    """Brands' warming scores as if all sold the same vehicles.
+
+    The score is predicted from fuel, brand, mass (tonnes) and power (100 kW)
+    by ridge regression with a free constant.  A brand's comparable score is
+    the mean prediction over all vehicles as if each had this brand; brands
+    with few vehicles stay close to the others.  Spark sums the products of the
+    features per brand and fuel; the driver solves for one number per brand and
+    fuel.
+    """
+    x = {"m": F.col("masse_om_min") / 1000, "p": F.col("puissance_maximale") / 100, "y": F.col("PGR_cumul")}
+    rows = cleaned.select("marque", "energie", *[c.alias(n) for n, c in x.items()]).na.drop()
+    pairs = ["m", "p", "y", "mm", "mp", "pp", "my", "py"]
+    sums = rows.groupBy("marque", "energie").agg(F.count(F.lit(1)).alias("n"), *[
+        F.sum(F.col(pair[0]) * (F.col(pair[1]) if len(pair) > 1 else 1)).alias(pair) for pair in pairs]).orderBy("marque", "energie").toPandas()
+    brands, brand = np.unique(sums["marque"].to_numpy(str), return_inverse=True)
+    fuels, fuel = np.unique(sums["energie"].to_numpy(str), return_inverse=True)
+    # Columns: constant, fuels, brands, mass, power.
+    size = 1 + len(fuels) + len(brands) + 2
+    ones = np.zeros((len(sums), size))
+    every = np.arange(len(sums))
+    ones[every, 0] = ones[every, 1 + fuel] = ones[every, 1 + len(fuels) + brand] = 1
+    get = lambda name: sums[name].to_numpy(float)
+    gram = ones.T @ (ones * get("n")[:, None])
+    for at, own in ((-2, "m"), (-1, "p")):
+        gram[at, :] += get(own) @ ones
+        gram[:, at] += ones.T @ get(own)
+    gram[-2, -2], gram[-1, -1], gram[-2, -1], gram[-1, -2] = (get(c).sum() for c in ("mm", "pp", "mp", "mp"))
+    target = ones.T @ get("y")
+    target[-2:] = get("my").sum(), get("py").sum()
+    schema = "marque string, n_vehicles bigint, mean_pgr_cumul double, comparable_pgr_cumul double"
+    if not len(sums):
+        return cleaned.sparkSession.createDataFrame([], schema)
+    found = np.linalg.solve(gram + np.diag([0.0] + [1.0] * (size - 1)), target)
+    n = np.bincount(brand, get("n"))
+    others = found.copy()
+    others[1 + len(fuels) : -2] = 0
+    usual = gram[0] @ others / n.sum()
+    scores = zip(brands.tolist(), n.astype(int).tolist(), (np.bincount(brand, get("y")) / n).tolist(), (usual + found[1 + len(fuels) : -2]).tolist())
+    return cleaned.sparkSession.createDataFrame(list(scores), schema)
+
+
+def brand_score_comparable(spark: SparkSession, tables_dir: str) -> DataFrame:
+    typed_df = vehicles_typed_read(spark, tables_dir)
+    return comparable_scores(clean_stages(typed_df, carried=("masse_om_min", "puissance_maximale"))[10])
+
+
 def vehicle_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_specs(spark, tables_dir)
     copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))

@@ -84,3 +84,13 @@ def test_cost_drivers_same_as_plain_python(spark):
     for key, figures in got.items():
         assert figures == pytest.approx(expected[key], abs=1e-3)
         assert sum(figures[3:]) == pytest.approx(figures[2], abs=1e-3)
+
+
+def test_cheapest_equivalents(spark):
+    measures = ["Nombre de boites remboursées 2021-01", "Montant remboursé 2021-01", "Nombre de boites remboursées 2021-02", "Montant remboursé 2021-02"]
+    rows = sheet("f", 2021, "head", [("1", "A01", "65%", "10", "20", "5", None), ("2", "A01", "65%", "10", "50", "x", "9"), ("3", "A01", "65%", "4", "4"),
+                                     ("4", "A01", "30%", "2", "9"), ("5", "A01", "65%", "0", "9"), ("6", "B02", "65%", "1", "7"), ("6", "B02", "65%", "1", "7")], measures)
+    names = {"1": "Brand 5 mg, tablet", "2": "GENERIC  5  MG, TABLET", "3": "Other 10 mg", "4": "Brand 5 mg, tablet", "5": "Brand 5 mg, tablet", "6": "No digits"}
+    rows = [(w, s, i, [*c[:2], names[c[0]], *c[3:]] if i > 5 and c[0] in names else c) for w, s, i, c in rows]
+    got = {(r.fund, r.year, r.code_atc5): tuple(r)[3:] for r in rb.substitution(spark.createDataFrame(rows, SHEET_ROWS)).collect()}
+    assert got == {("f", 2021, "A01XX01"): (4, 83.0, 30.0), ("f", 2021, "B02XX01"): (1, 7.0, 0.0)}

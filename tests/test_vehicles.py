@@ -76,6 +76,23 @@ def test_price_report_levels(spark):
             assert r.mean_nox == pytest.approx(np.mean([x["essai_nox"] for x in own])) and r.mean_pgr_cumul == pytest.approx(102.5)
 
 
+def test_comparable_scores_same_as_least_squares(spark, odd):
+    stages = v.clean_stages(v.vehicles_typed_read(spark, odd), carried=("masse_om_min", "puissance_maximale"))
+    got = {r.marque: r for r in v.comparable_scores(stages[10]).collect()}
+    rows = stages[10].select("marque", "energie", "PGR_cumul", "masse_om_min", "puissance_maximale").na.drop().toPandas()
+    one_hot = np.hstack([(rows[c].to_numpy()[:, None] == np.unique(rows[c])) for c in ("energie", "marque")]).astype(float)
+    x = np.hstack([np.ones((len(rows), 1)), one_hot, rows[["masse_om_min", "puissance_maximale"]].to_numpy(float) / [1000, 100]])
+    penalty = np.diag([0.0] + [1.0] * (x.shape[1] - 1))  # rows that pull every coefficient but the constant towards zero
+    found = np.linalg.lstsq(np.vstack([x, penalty]), np.concatenate([rows["PGR_cumul"], np.zeros(x.shape[1])]), rcond=None)[0]
+    brands, fuels = np.unique(rows["marque"]), rows["energie"].nunique()
+    usual = (x @ np.where((np.arange(x.shape[1]) > fuels) & (np.arange(x.shape[1]) < x.shape[1] - 2), 0, found)).mean()
+    assert set(got) == set(brands)
+    for brand, own in zip(brands, found[1 + fuels : -2]):
+        of_brand = rows[rows["marque"] == brand]["PGR_cumul"]
+        assert (got[brand].n_vehicles, got[brand].mean_pgr_cumul) == (len(of_brand), pytest.approx(of_brand.mean()))
+        assert got[brand].comparable_pgr_cumul == pytest.approx(usual + own, rel=1e-6)
+
+
 def test_least_polluting_vehicles(spark, odd):
     cleaned = v.vehicles_clean(spark, odd)
     got = v.least_polluting(cleaned).collect()
