@@ -77,12 +77,13 @@ def _to_long(c: Column) -> Column:
     return F.when(c.rlike(r"^[+-]?\d+$"), c.try_cast("long"))
 
 
-def finisher_rows(pages: DataFrame, spread: bool | None = None) -> DataFrame:
+def finisher_rows(pages: DataFrame, spread: bool | None = None, cells: dict[str, str] | None = None) -> DataFrame:
     """Typed finishers of the given pages, with their document position ``row_idx``.
 
     The header is the first row holding every name of ``RESULTS_HEADER``;
     fields are read by name from later rows with as many cells as the header.
-    Finishers are rows whose time is ``h:m:s`` in digits.
+    Finishers are rows whose time is ``h:m:s`` in digits.  ``cells`` maps further
+    header names to columns that hold their cells.
     """
     rows = extract_rows(pages.select("page_id", "url", "html"), drop_empty=False, keep=["url"],
                         spread=spread)
@@ -104,6 +105,7 @@ def finisher_rows(pages: DataFrame, spread: bool | None = None) -> DataFrame:
                  F.coalesce(_field("Club"), F.lit(""))).alias("nom_prenom"),
         temps.alias("temps"),
         _to_long(_field("Dossard")).alias("dossard"),
+        *[_field(header).alias(name) for header, name in (cells or {}).items()],
     ).where(F.col("temps").rlike(HMS_PATTERN))
     return typed.withColumn("temps_min", hms_to_minutes("temps")).withColumn(
         "groupe", threshold_label("temps_min", FAST_LIMIT_MINUTES, FAST_LABEL, SLOW_LABEL))
@@ -276,6 +278,17 @@ def category_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked.withColumn("matches", F.coalesce(F.col("classement") == F.col("rank"), F.lit(False)))
 
 
+def event_of(url: str) -> Column:
+    """The text after the first ``EventID=`` of an address, up to the next ``&``; empty without one."""
+    return F.regexp_extract(url, r"(?s)^.*?EventID=([^&]*)", 1)
+
+
+def finish_seconds(temps: str) -> Column:
+    """``h:m:s`` as seconds."""
+    parts = F.split(temps, ":")
+    return sum(cast_long_strict(F.get(parts, F.lit(i)), temps) * k for i, k in enumerate((3600, 60, 1)))
+
+
 def overall_ranking(results_df: DataFrame) -> DataFrame:
     """All finishers of an event in one ranking by full finish time, whatever their category.
 
@@ -283,10 +296,7 @@ def overall_ranking(results_df: DataFrame) -> DataFrame:
     the next ``&``; pages without one are left out.  Equal times share the
     lowest rank.  ``gap_s`` is the time behind the event's fastest finisher.
     """
-    parts = F.split("temps", ":")
-    seconds = sum(cast_long_strict(F.get(parts, F.lit(i)), "temps") * k for i, k in enumerate((3600, 60, 1)))
-    event = F.regexp_extract("url", r"(?s)^.*?EventID=([^&]*)", 1)
-    runs = results_df.select(event.alias("event_id"), "page_id", "nom_prenom", "dossard", seconds.alias("finish_s")).where("event_id <> ''")
+    runs = results_df.select(event_of("url").alias("event_id"), "page_id", "nom_prenom", "dossard", finish_seconds("temps").alias("finish_s")).where("event_id <> ''")
     runs = materialize(runs, "event_finishers")
     fastest = runs.groupBy("event_id").agg(F.min("finish_s").alias("fastest"))
     return rank_in_group(runs, ["event_id"], "finish_s", "overall_rank").join(fastest, "event_id").select(
