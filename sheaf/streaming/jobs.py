@@ -7,34 +7,39 @@ from pyspark.sql import functions as F
 
 from sheaf.plans import race, reimbursement
 from sheaf.session import fresh_output_dir
+from sheaf.sources.tables import needs_spread
 from sheaf.streaming.upkeep import read_target, run_available
 
-# Result rows are grouped into this many address buckets; a micro-batch
-# recomputes only the buckets of the addresses it brings.
+# Result rows are grouped into this many address buckets; a run recomputes
+# only the buckets of the addresses it brings.
 RACE_BUCKETS = 64
+# Files of a micro-batch for each core, unless a number of files is given.
+FILES_PER_CORE = 4
 
 
 def url_bucket(buckets: int = RACE_BUCKETS):
     return F.pmod(F.xxhash64("url"), F.lit(buckets)).cast("int")
 
 
-def parquet_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def parquet_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files at ``source`` (a folder, or a single file) as a stream.
 
     A file stream watches a folder; a single file is read as its folder
-    filtered to that file name.
+    filtered to that file name.  A micro-batch takes ``files_per_batch`` files,
+    or as many as keep all cores busy.
     """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(source)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    files = files_per_batch or FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files)
     if fs.getFileStatus(path).isDirectory():
         return reader.parquet(source)
     return reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
 
 
-def race_pages_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def race_pages_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Fetched pages as a stream of the Parquet files found at ``source``."""
     return parquet_stream(spark, source, files_per_batch)
 
@@ -45,8 +50,8 @@ FETCH = ["url", "fetched_at", "page_id"]
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """The finishers of every successful fetch; a page without any keeps one row, which has no ``temps``."""
     fetched = pages.where("http_status = 200")
-    runners = race.finisher_rows(fetched, spread=False).drop("row_idx", "url")
-    return fetched.select(*FETCH, "_bucket").join(runners, "page_id", "left")
+    runners = race.finisher_rows(fetched, needs_spread(pages)).drop("row_idx", "url")
+    return fetched.select(*FETCH, "_bucket").join(runners, "page_id", "left").repartition("_bucket")
 
 
 def latest_results(parsed: DataFrame) -> DataFrame:
@@ -55,7 +60,7 @@ def latest_results(parsed: DataFrame) -> DataFrame:
     return parsed.join(latest, FETCH, "left_semi").where("temps is not null").select(*race.RESULT_COLUMNS, "_bucket")
 
 
-def maintain_race_results(spark: SparkSession, source: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def maintain_race_results(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Keep ``{root}/target`` equal to the clean race results of all pages seen so far.
 
     Every page is parsed once, in the batch that brings it; what lands are its
@@ -75,7 +80,7 @@ def race_results_incremental(spark: SparkSession, tables_dir: str, root: str | N
     return maintain_race_results(spark, f"{tables_dir.rstrip('/')}/race_pages.parquet", root)
 
 
-def sheet_rows_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def sheet_rows_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Decoded sheet rows as a stream of the Parquet files found at ``source``."""
     return parquet_stream(spark, source, files_per_batch)
 
@@ -99,11 +104,11 @@ def _facts_compute(rows: DataFrame) -> DataFrame:
     return facts.withColumnRenamed("year", "_year").withColumns({"_fund": F.col("fund"), "_level": F.col("level")})
 
 
-def maintain_class_facts(spark: SparkSession, source: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def maintain_class_facts(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Keep ``{root}/target`` equal to the class monthly facts of all sheet rows seen so far.
 
     A fund, year and level is recomputed from all its landed rows whenever a
-    batch brings rows for it, so it contributes once both halves are present
+    run brings rows for it, so it contributes once both halves are present
     and later rows replace its earlier facts.  Years are those of the sheets;
     facts that two years' sheets give for one month are added up on reading.
     """

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -98,3 +99,26 @@ def test_a_batch_touches_only_what_it_brings(spark, data_root, tmp_path, monkeyp
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "_bucket" in plan.split("PartitionFilters: [")[1].split("]")[0]
     assert {r[0] for r in rows.select("_bucket").distinct().collect()} <= {3}
+
+
+def test_a_group_of_many_batches_is_recomputed_once(spark, tmp_path, monkeypatch):
+    source, computed = str(tmp_path / "source"), []
+    for day in range(3):
+        spark.range(10).selectExpr("id % 2 AS g", f"id + {day} AS v").coalesce(1).write.mode("append").parquet(source)
+
+    def total(rows):
+        computed.append({r.g for r in rows.select("g").distinct().collect()})
+        return rows.groupBy("g").agg(F.sum("v").alias("v"))
+
+    def run():
+        upkeep.run_available(jobs.parquet_stream(spark, source, 1), str(tmp_path / "landing"), str(tmp_path / "target"),
+                             str(tmp_path / "checkpoint"), ["g"], total)
+        return {r.g: r.v for r in upkeep.read_target(spark, str(tmp_path / "target"), ["g", "v"]).collect()}
+
+    with monkeypatch.context() as stopped:  # after the last batch, before the target is written
+        stopped.setattr(upkeep, "refresh_target", lambda *a: (_ for _ in ()).throw(InterruptedError))
+        with pytest.raises(InterruptedError):
+            run()
+    assert run() == {0: 75, 1: 90} and computed == [{0, 1}]
+    spark.createDataFrame([(1, 10)], "g bigint, v bigint").coalesce(1).write.mode("append").parquet(source)
+    assert run() == {0: 75, 1: 100} and computed == [{0, 1}, {1}]
