@@ -19,8 +19,10 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sheaf.operators.ranking import running_counts
 from sheaf.session import materialize
@@ -31,6 +33,10 @@ QUARTILE_NAMES = ("q25", "q50", "q75")
 GROUPS_HELD = 1000
 #: Values that it weighs at once.
 VALUES_AT_ONCE = 128
+#: Values whose kernels a density task holds at once.
+KERNELS_AT_ONCE = 1024
+#: A group of more values is dealt over several density tasks.
+VALUES_TOGETHER = 1 << 16
 
 
 def value_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -180,13 +186,35 @@ def shared_bin_histogram(df: DataFrame, keys: list[str], group_col: str, value:
     )
 
 
+def _kernel_sums(batches: Iterator[pa.RecordBatch], keys: list[str], points: int) -> Iterator[pa.RecordBatch]:
+    """Kernels of weighted values added up on their group's grid, for each run of rows of one group."""
+    steps = np.arange(points) / (points - 1)
+    for batch in batches:
+        for at in range(0, batch.num_rows, KERNELS_AT_ONCE):
+            some = batch.slice(at, KERNELS_AT_ONCE)
+            x, w, h, low, high = (some[c].to_numpy()[:, None] for c in ("_x", "w", "_h", "_vmin", "_vmax"))
+            kernels = w * np.exp(-0.5 * ((low + steps * (high - low) - x) / h) ** 2)
+            new = np.zeros(some.num_rows, bool)
+            new[0] = True
+            for k in keys:
+                new[1:] |= pc.not_equal(some[k][1:], some[k][:-1]).to_numpy(zero_copy_only=False)
+            first = np.flatnonzero(new)
+            sums = np.add.reduceat(kernels, first)
+            bounds = pa.array(np.arange(len(first) + 1) * points, pa.int32())
+            own = some.select([*keys, "_n", "_h", "_vmin", "_vmax"]).take(pa.array(first))
+            yield pa.RecordBatch.from_arrays([*own.columns, pa.ListArray.from_arrays(bounds, pa.array(sums.ravel()))],
+                                             [*own.schema.names, "sums"])
+
+
 def gaussian_kde(df: DataFrame, keys: list[str], value: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density on ``points`` equally spaced points over each group's range.
 
     Bandwidth follows Scott's rule, ``h = s * n^(-1/5)`` with ``s`` the sample
     standard deviation.  Values are counted per distinct value first; each
-    distinct value then contributes to every grid point of its group.  Groups
-    with fewer than two values or no spread give no rows.
+    distinct value then contributes to every grid point of its group.  The
+    values of a group lie together, those of a large one in several tasks, so
+    that one row with all its grid points is shuffled instead of a row for each
+    value and point.  Groups with fewer than two values or no spread give no rows.
     """
     vals = df.where(F.col(value).isNotNull())
     stats = vals.groupBy(*keys).agg(
@@ -195,21 +223,20 @@ def gaussian_kde(df: DataFrame, keys: list[str], value: str, points: int = 200)
         F.min(value).cast("double").alias("_vmin"),
         F.max(value).cast("double").alias("_vmax"),
     ).where((F.col("_n") >= 2) & (F.col("_s") > 0))
-    stats = stats.withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
-    vc = value_counts(vals, keys, value)
-    spread = vc.join(stats, keys).select(
-        *keys, F.col(value).cast("double").alias("_x"), "w", "_n", "_h", "_vmin", "_vmax",
-        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-    g = F.col("_vmin") + F.col("point") * (F.col("_vmax") - F.col("_vmin")) / F.lit(float(points - 1))
-    z = (g - F.col("_x")) / F.col("_h")
-    contrib = spread.select(*keys, "point", g.alias("x"), "_n", "_h",
-                            (F.col("w") * F.exp(F.lit(-0.5) * z * z)).alias("_k"))
-    dens = contrib.groupBy(*keys, "point").agg(
-        F.first("x").alias("x"), F.first("_n").alias("_n"), F.first("_h").alias("_h"),
-        F.sum("_k").alias("_sum"))
+    stats = stats.select(*keys, "_n", (F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))).alias("_h"), "_vmin", "_vmax")
+    part = F.pmod(F.xxhash64("_x"), F.lit(1) + F.floor(F.col("_n") / VALUES_TOGETHER))
+    together = value_counts(vals, keys, value).join(stats, keys).select(
+        *keys, F.col(value).cast("double").alias("_x"), "w", "_n", "_h", "_vmin", "_vmax").withColumn("_part", part)
+    together = together.repartition(*keys, "_part").sortWithinPartitions(*keys)
+    schema = T.StructType([*together.select(*keys, "_n", "_h", "_vmin", "_vmax").schema, T.StructField("sums", T.ArrayType(T.DoubleType()))])
+    sums = together.mapInArrow(partial(_kernel_sums, keys=keys, points=points), schema)
+    grids = sums.groupBy(*keys, "_n", "_h", "_vmin", "_vmax").agg(F.collect_list("sums").alias("parts"))
+    added = F.when(F.size("parts") == 1, F.get("parts", F.lit(0))).otherwise(F.aggregate(
+        "parts", F.array_repeat(F.lit(0.0), points), lambda total, part: F.zip_with(total, part, lambda a, b: a + b)))
     norm = F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi))
-    return dens.select(*keys, F.col("point").cast("int").alias("point"), "x",
-                       (F.col("_sum") / norm).alias("density"))
+    return grids.select(*keys, "_vmin", "_vmax", norm.alias("_norm"), F.posexplode(added).alias("point", "_sum")).select(
+        *keys, "point", (F.col("_vmin") + F.col("point") * (F.col("_vmax") - F.col("_vmin")) / F.lit(float(points - 1))).alias("x"),
+        (F.col("_sum") / F.col("_norm")).alias("density"))
 
 
 def normal_mean_ci(df: DataFrame, keys: list[str], value: str, z: float = 1.96) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import statistics
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -348,3 +349,21 @@ def test_bootstrap_interval_has_the_normal_width(spark):
     widths = [r.hi - r.lo for seed in (1, 2, 3)
               for r in stats.bootstrap_mean_ci(df, ["g"], "x", seed=seed).collect()]
     assert abs(np.mean(widths) / (2 * 1.96 * se) - 1) < 0.08
+
+
+def test_density_shuffles_groups_not_points(spark, monkeypatch):
+    """The values of one group lie in several tasks, and no row for a value and point is ever grouped."""
+    monkeypatch.setattr(stats, "VALUES_TOGETHER", 50)
+    df = spark.range(300).selectExpr("if(id < 290, 'large', 'small') AS g", "id * id % 97 AS x")
+    dens = stats.gaussian_kde(df, ["g"], "x", 20)
+    plan = dens._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan.split("Generate")[0]
+    got = {(r.g, r.point): r.density for r in dens.collect()}
+    assert len(got) == 40
+    for g, ids in (("large", range(290)), ("small", range(290, 300))):
+        xs = [i * i % 97 for i in ids]
+        h = statistics.stdev(xs) * len(xs) ** -0.2
+        for j in range(20):
+            at = min(xs) + j * (max(xs) - min(xs)) / 19
+            want = sum(math.exp(-(((at - x) / h) ** 2) / 2) for x in xs) / (len(xs) * h * math.sqrt(2 * math.pi))
+            assert math.isclose(got[g, j], want, rel_tol=1e-9)
