@@ -128,3 +128,13 @@ def test_rejected_sheets_and_skipped_halves_are_written(spark, data_root, tmp_pa
     assert skipped == {k for k, v in halves.items() if v != {"head", "tail"}}
     levels = sorted(p.name for p in (tmp_path / "facts" / "csv").iterdir() if p.is_dir())
     assert levels == ["atc2", "atc3", "atc4", "atc5"]
+
+
+def test_measure_places_are_found_for_each_sheet(spark):
+    header = ["CIP13", "Montant remboursé 2021-02", "Base de remboursement 2021-01", "Montant remboursé 2020-01"]
+    cells = [["banner"]] * 5 + [header, ["1", "2", "3", "4"], ["Total"]]
+    rows = spark.createDataFrame([("f/2021_head.xlsx", "2021_cip13_100_non_100", i, c) for i, c in enumerate(cells)],
+                                 "workbook string, sheet string, row_num bigint, cells array<string>")
+    (row,) = rb.distinct_product_rows(rows).collect()
+    found = dict(zip(rb.WIDE_MEASURE_COLUMNS, row.places))
+    assert {name: at for name, at in found.items() if at is not None} == {"base_m01": 2, "amount_m02": 1}
