@@ -1,6 +1,7 @@
 """Facts of a delivery of workbooks, some of which are broken."""
 
 from sheaf.plans.deliveries import load_delivery
+from sheaf.plans.reimbursement import read_level_csv, write_level_csv
 from tests.test_xlsx import MAIN, workbook
 
 FILES = "file_id bigint, path string, content binary"
@@ -51,3 +52,12 @@ def test_faults_stay_where_they_are(spark, tmp_path):
 
 def test_empty_delivery(spark, tmp_path):
     assert report(spark, [], tmp_path / "none") == {}
+
+
+def test_csv_has_one_file_for_each_small_fund(spark, tmp_path):
+    facts = spark.range(400).repartition(8).selectExpr(
+        "concat('f', id % 20) AS fund", "'atc2' AS level", "'A01' AS code", "'x' AS label", "'65%' AS rate",
+        "DATE'2021-01-01' AS month", "1D AS base", "1D AS boxes", "1D AS amount")
+    write_level_csv(facts, str(tmp_path), ["atc2"])
+    assert len(list(tmp_path.glob("atc2/fund=*/*.csv"))) == 20
+    assert read_level_csv(spark, str(tmp_path), ["atc2"]).count() == 400
