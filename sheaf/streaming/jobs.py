@@ -13,6 +13,11 @@ from sheaf.streaming.upkeep import read_target, run_available
 # Result rows are grouped into this many address buckets; a run recomputes
 # only the buckets of the addresses it brings.
 RACE_BUCKETS = 64
+# Sheets are grouped into this many buckets by fund, year and level; a run
+# recomputes only the buckets of the sheets it brings.
+SHEET_BUCKETS = 64
+# Parts that the rows of a large sheet are dealt to on landing.
+SHEET_PARTS = 4
 # Files of a micro-batch for each core, unless a number of files is given.
 FILES_PER_CORE = 4
 
@@ -85,23 +90,30 @@ def sheet_rows_stream(spark: SparkSession, source: str, files_per_batch: int | N
     return parquet_stream(spark, source, files_per_batch)
 
 
-_GROUP = ["_fund", "_year", "_level"]
+def sheet_bucket(fund: str, year: str, level: str, buckets: int = SHEET_BUCKETS):
+    return F.pmod(F.xxhash64(fund, year, level), F.lit(buckets)).cast("int")
 
 
-def _with_group(rows: DataFrame) -> DataFrame:
+def _class_sheets(rows: DataFrame) -> DataFrame:
+    """The rows of class sheets, with their bucket."""
     r = reimbursement.with_sheet_attributes(rows)
-    return r.select(*rows.columns, F.col("fund").alias("_fund"), F.col("year").alias("_year"),
-                    F.col("kind").alias("_level"))
+    return (r.where(F.col("kind").isin(*reimbursement.CLASS_LEVELS) & F.col("year").isin(*reimbursement.YEARS))
+            .select(*rows.columns, sheet_bucket("fund", "year", "kind").alias("_bucket")))
+
+
+def _few_files(rows: DataFrame) -> DataFrame:
+    """Rows of a bucket in few tasks, and so in few files, however many sheets every input file has."""
+    return rows.repartition("_bucket", F.pmod("row_num", F.lit(SHEET_PARTS)))
 
 
 def _facts_compute(rows: DataFrame) -> DataFrame:
     # a row sent again later replaces its earlier copy
     latest = rows.groupBy("workbook", "sheet", "row_num").agg(F.max("_batch").alias("_batch"))
     current = rows.join(latest, ["workbook", "sheet", "row_num", "_batch"], "left_semi")
-    # landed rows are spread over one folder per group and batch, so no extra spreading
+    # landed rows are spread over one folder per bucket and batch, so no extra spreading
     facts = reimbursement.class_facts(current.select("workbook", "sheet", "row_num", "cells"), spread=False,
                                       by_year=True)
-    return facts.withColumnRenamed("year", "_year").withColumns({"_fund": F.col("fund"), "_level": F.col("level")})
+    return facts.withColumn("_bucket", sheet_bucket("fund", "year", "level")).drop("year")
 
 
 def maintain_class_facts(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None) -> DataFrame:
@@ -109,13 +121,14 @@ def maintain_class_facts(spark: SparkSession, source: str, root: str, files_per_
 
     A fund, year and level is recomputed from all its landed rows whenever a
     run brings rows for it, so it contributes once both halves are present
-    and later rows replace its earlier facts.  Years are those of the sheets;
-    facts that two years' sheets give for one month are added up on reading.
+    and later rows replace its earlier facts.  Landed rows and facts lie in a
+    fixed number of buckets, so the number of files does not grow with that of
+    the funds.  Years are those of the sheets; facts that two years' sheets
+    give for one month are added up on reading.
     """
-    stream = _with_group(sheet_rows_stream(spark, source, files_per_batch)) \
-        .where(F.col("_level").isin(*reimbursement.CLASS_LEVELS) & F.col("_year").isin(*reimbursement.YEARS))
-    run_available(stream, f"{root}/landing", f"{root}/target", f"{root}/checkpoint", _GROUP,
-                  _facts_compute)
+    stream = _class_sheets(sheet_rows_stream(spark, source, files_per_batch))
+    run_available(stream, f"{root}/landing", f"{root}/target", f"{root}/checkpoint", ["_bucket"],
+                  _facts_compute, prepare=_few_files)
     target = read_target(spark, f"{root}/target", reimbursement.FACT_COLUMNS)
     return target.groupBy(*reimbursement.FACT_KEYS).agg(*[F.sum(m).alias(m) for m in ("base", "boxes", "amount")])
 

@@ -122,3 +122,22 @@ def test_a_group_of_many_batches_is_recomputed_once(spark, tmp_path, monkeypatch
     assert run() == {0: 75, 1: 90} and computed == [{0, 1}]
     spark.createDataFrame([(1, 10)], "g bigint, v bigint").coalesce(1).write.mode("append").parquet(source)
     assert run() == {0: 75, 1: 100} and computed == [{0, 1}, {1}]
+
+
+def test_landed_files_do_not_grow_with_the_funds(spark, tmp_path):
+    # made-up sheets of many funds, each spread over both input files
+    cells = {5: ["Code ATC2", "Libellé ATC2", "Taux de remboursement"], 6: ["A01", "x", "65%", "1.5"], 7: ["Total"]}
+    rows = []
+    for fund in range(100):
+        for half, month in (("head", "2021-01"), ("tail", "2021-07")):
+            for i in range(8):
+                row = cells.get(i, ["banner"]) + ([f"Montant remboursé {month}"] if i == 5 else [])
+                rows.append((f"fund{fund}/2021_{half}.xlsx", "2021_atc2_100_non_100", i, row))
+    table = spark.createDataFrame(rows, "workbook string, sheet string, row_num bigint, cells array<string>")
+    source = str(tmp_path / "source")
+    for part in range(2):
+        table.where(F.col("row_num") % 2 == part).coalesce(1).write.mode("append").parquet(source)
+    got = jobs.maintain_class_facts(spark, source, str(tmp_path / "run"), files_per_batch=1)
+    assert got.count() == 200 and got.exceptAll(reimbursement.class_facts(table)).count() == 0
+    folders = {f for f, _, files in os.walk(tmp_path / "run" / "landing") if any(x.endswith(".parquet") for x in files)}
+    assert len(folders) <= 2 * jobs.SHEET_BUCKETS
