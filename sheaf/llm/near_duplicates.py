@@ -11,8 +11,9 @@ The join uses relations between sets to skip work:
   over its group, so entries of one group need not be compared with each
   other.
 * Entries that are then still in different groups are compared through a
-  central set, which stands for the members of a large group: how much a set
-  has in common with it bounds what it can share with any of them.
+  central set, which stands for the members of a large group.  A set first
+  meets the member closest to it.  How much a set has in common with the
+  central set then bounds what it can share with any other member.
 """
 
 from __future__ import annotations
@@ -62,7 +63,7 @@ def _shingle_sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.
     shingles, text = shingles[new], text[new]
     size = np.bincount(text, minlength=len(words.counts))
     bounds = np.concatenate([[0], np.cumsum(size)])
-    sums = np.concatenate([[0], np.cumsum(mixed(shingles), dtype=np.uint64)]).astype(np.uint64)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(shingles), dtype=np.uint64)])
     return text, shingles, size, mixed(sums[bounds[1:]] - sums[bounds[:-1]] + size.astype(np.uint64)).view(np.int64)
 
 
@@ -186,8 +187,10 @@ def _similar_sets(sets: DataFrame, similarity: int) -> DataFrame:
             .where(_may_match("a", "b", similarity)).select(*ids))
     links = links.union(_links(some, sets, similarity))
 
-    open_ = _open_entries(entries, links)
-    return connected_components(links.union(_links(_outside_pairs(open_, sets, similarity), sets, similarity)))
+    around = _central_entries(_open_entries(entries, links), sets, similarity)
+    central = _links(_closest_member_pairs(around), sets, similarity)
+    around = _joined_groups(around, central)
+    return connected_components(links.union(central).union(_links(_outside_pairs(around, similarity), sets, similarity)))
 
 
 def _central_set(members: pa.Table) -> pa.Table:
@@ -213,24 +216,49 @@ def _entries_around(batches: Iterator[pa.RecordBatch], similarity: int) -> Itera
                 ["main", "group", "shingle", "set_id", "size", "left", "inside", "common"])
 
 
-def _outside_pairs(open_: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """Pairs of sets of different groups that may still be similar, from lists that most members of a large group fill.
+def _central_entries(open_: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Index entries of open lists, ordered by the central set of each list's largest group.
 
-    Entries are compared through the central set of the list's largest group.
-    Its shingles come last in every entry's order.  If the first shingle that
-    two sets share lies outside it, they meet there, in a short list.  If not,
-    they share central shingles only, so no more of them than either has; sets
-    with too few are not compared at all.  This holds for any central set, so a
-    few members are enough to find one.
+    Any central set gives right results, so a few members are enough to find one.
     """
     around = open_.select("main", "set_id", "group").distinct()
     sample = around.where("group = main").groupBy("main", F.pmod(F.xxhash64("set_id"), F.lit(CENTRAL_MEMBERS))).agg(
         F.min_by("set_id", F.xxhash64("set_id")).alias("set_id")).select("main", "set_id")
     central = sample.join(sets.select("set_id", "shingles"), "set_id").groupBy("main").applyInArrow(_central_set, "main bigint, central binary")
-    entries = materialize(around.join(central, "main").join(sets, "set_id").mapInArrow(
+    return materialize(around.join(central, "main").join(sets, "set_id").mapInArrow(
         partial(_entries_around, similarity=similarity),
         "main bigint, `group` bigint, shingle bigint, set_id bigint, size bigint, left bigint, inside boolean, common bigint"), "central_entries")
 
+
+def _closest_member_pairs(entries: DataFrame) -> DataFrame:
+    """Each set outside a large group with the member that differs least from the group's central set.
+
+    A set that is similar to many members is most often similar to this one.
+    """
+    apart = F.struct(F.col("size") - 2 * F.col("common"), "set_id")
+    closest = entries.where("group = main").groupBy("main").agg(F.min_by("set_id", apart).alias("b"))
+    return entries.where("group <> main").select("main", F.col("set_id").alias("a")).distinct().join(closest, "main").select("a", "b")
+
+
+def _joined_groups(entries: DataFrame, links: DataFrame) -> DataFrame:
+    """The entries, with groups that a link ties to a list's largest group as part of it."""
+    group_of = entries.select("main", "set_id", "group").distinct()
+    ends = links.select("a", "b").union(links.select("b", "a"))
+    inside = group_of.where("group = main").select("main", F.col("set_id").alias("b"))
+    joined = (group_of.where("group <> main").join(ends, F.col("set_id") == F.col("a")).join(inside, ["main", "b"])
+              .select("main", "group", F.lit(True).alias("joined")).distinct())
+    return materialize(entries.join(joined, ["main", "group"], "left").withColumn(
+        "group", F.when(F.col("joined"), F.col("main")).otherwise(F.col("group"))).drop("joined"), "central_entries")
+
+
+def _outside_pairs(entries: DataFrame, similarity: int) -> DataFrame:
+    """Pairs of sets of different groups that may still be similar, from lists that most members of a large group fill.
+
+    The shingles of the largest group's central set come last in every entry's
+    order.  If the first shingle that two sets share lies outside it, they meet
+    there, in a short list.  If not, they share central shingles only, so no
+    more of them than either has; sets with too few are not compared at all.
+    """
     def enough(common: Column, sizes: Column) -> Column:
         return F.lit(100 + similarity) * common >= F.lit(similarity) * sizes
 

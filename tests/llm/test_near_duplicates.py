@@ -3,6 +3,7 @@
 import random
 import re
 
+from sheaf.llm import near_duplicates
 from sheaf.llm.near_duplicates import near_duplicate_groups
 
 SCHEMA = "doc_id bigint, text string, set_key string, component string"
@@ -74,6 +75,35 @@ def test_large_group_around_the_limit(spark):
     assert sorted(map(tuple, got)) == expected
 
 
+def test_few_pairs_around_a_large_group(spark, monkeypatch):
+    """Copies changed in different places are not all compared with each other."""
+    rng = random.Random(5)
+    original = [f"w{i}" for i in range(150)]
+    texts = [original] + [changed(rng, original, rng.choice([1, 2, 3, 4])) for _ in range(700)]
+    find_pairs, found = near_duplicates._outside_pairs, []
+
+    def counted(*args):
+        pairs = find_pairs(*args)
+        found.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near_duplicates, "_outside_pairs", counted)
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    got = near_duplicate_groups(spark.createDataFrame([(*r, None, "x") for r in rows], SCHEMA).repartition(5)).collect()
+    assert sorted(map(tuple, got)) == brute_force(rows)
+    assert found[0] < 2 * len(texts)
+
+
+def test_links_beside_rows_without_an_id(spark):
+    rng = random.Random(6)
+    rows = [(None, "a text without an id")]
+    for i in range(0, 60, 2):
+        words = [f"w{rng.random()}" for _ in range(80)]
+        rows += [(i, " ".join(words)), (i + 1, " ".join(changed(rng, words, 1)))]
+    got = near_duplicate_groups(spark.createDataFrame([(*r, None, "x") for r in rows], SCHEMA).coalesce(1)).where("doc_id is not null").collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(i, i - i % 2) for i in range(60)]
+
+
 def test_odd_rows(spark):
     assert near_duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = [(None, "a b c d e f", "", ""), (4, "a b c d e f", "", ""), (4, "g h", "", ""), (7, "A b c d e f", "", "")]
